@@ -1,0 +1,615 @@
+"""Seasonal ARIMA for one short series, in NumPy, run inside Spark tasks.
+
+Spark partitions the series by key and calls the group functions at the end
+of this module once per series (``groupBy(key).applyInPandas``); this module
+only does the per-series arithmetic. It imports nothing but NumPy and pandas,
+so Spark can ship it to executors by value.
+
+Model. ``w`` is the series after ``d`` ordinary and ``D`` seasonal differences;
+``w - mu`` follows a stationary ARMA whose AR and MA polynomials are the
+products of a non-seasonal and a seasonal factor (season length ``m``).
+
+Likelihood. The exact Gaussian likelihood of the observed ``w`` comes from the
+ARMA autocovariances (solved from their linear equations, no truncation) and a
+Cholesky factor of their Toeplitz matrix; missing values drop out of that
+matrix. The constant ``mu`` is profiled by generalised least squares and the
+innovation variance is concentrated out, so the optimiser only sees the ARMA
+coefficients. With no coefficients the fit is closed-form: a white-noise mean
+is the sample mean, a random-walk drift the mean step.
+
+Order selection follows the stepwise procedure of Hyndman and Khandakar
+(2008): seasonal differencing by seasonal strength, ordinary differencing by
+repeated KPSS tests, then a neighbourhood search on corrected AIC, rejecting
+fits with a root of modulus below 1.01.
+
+Forecasts are the exact conditional means given the observed past, with the
+differencing undone recursively.
+"""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+
+SEASONAL_STRENGTH_THRESHOLD = 0.64
+KPSS_CRITICAL_5PCT = 0.463
+MAX_P, MAX_Q, MAX_SEASONAL, MAX_D = 5, 5, 2, 2
+MAX_MODELS = 94
+ROOT_MARGIN = 1.01
+
+
+class Spec(NamedTuple):
+    """Orders of a seasonal ARIMA ``(p,d,q)(P,D,Q)[m]`` and whether it has a constant."""
+
+    p: int
+    d: int
+    q: int
+    P: int
+    D: int
+    Q: int
+    m: int
+    constant: bool
+
+    @property
+    def n_coef(self) -> int:
+        return self.p + self.q + self.P + self.Q
+
+
+class Fit(NamedTuple):
+    spec: Spec
+    coef: np.ndarray
+    mu: float
+    sigma2: float
+    loglik: float
+    aicc: float
+
+
+# ---------------------------------------------------------------- polynomials
+
+
+def _seasonal_factor(coefs: np.ndarray, m: int, sign: float) -> np.ndarray:
+    out = np.zeros(len(coefs) * m + 1)
+    out[0] = 1.0
+    for i, c in enumerate(coefs, start=1):
+        out[i * m] = sign * c
+    return out
+
+
+def ar_polynomial(phi: np.ndarray, sphi: np.ndarray, m: int) -> np.ndarray:
+    """``1 - a_1 B - ...`` of the full AR operator; returns ``a_1..a_r``."""
+    non_seasonal = np.concatenate([[1.0], -phi])
+    full = np.convolve(non_seasonal, _seasonal_factor(sphi, m, -1.0))
+    return -full[1:]
+
+
+def ma_polynomial(theta: np.ndarray, stheta: np.ndarray, m: int) -> np.ndarray:
+    """``1 + b_1 B + ...`` of the full MA operator; returns ``1, b_1..b_s``."""
+    non_seasonal = np.concatenate([[1.0], theta])
+    return np.convolve(non_seasonal, _seasonal_factor(stheta, m, 1.0))
+
+
+def _split(coef: np.ndarray, spec: Spec):
+    p, q, P = spec.p, spec.q, spec.P
+    return coef[:p], coef[p:p + q], coef[p + q:p + q + P], coef[p + q + P:]
+
+
+def _roots_outside(poly_tail: np.ndarray, sign: float, margin: float = 1.0) -> bool:
+    """True when ``1 + sign * (c_1 z + c_2 z^2 + ...)`` has all roots beyond ``margin``."""
+    c = np.asarray(poly_tail, dtype=float)
+    end = len(c)
+    while end and c[end - 1] == 0.0:
+        end -= 1
+    if end == 0:
+        return True
+    c = c[:end]
+    if end == 1:
+        return abs(c[0]) < 1.0 / margin
+    if end == 2 and margin == 1.0:
+        # Stationarity triangle of 1 - u1 z - u2 z^2.
+        u1, u2 = -sign * c[0], -sign * c[1]
+        return u1 + u2 < 1.0 and u2 - u1 < 1.0 and abs(u2) < 1.0
+    coeffs = np.concatenate([(sign * c)[::-1], [1.0]])
+    roots = np.roots(coeffs)
+    return bool(np.all(np.abs(roots) > margin))
+
+
+def admissible(coef: np.ndarray, spec: Spec, margin: float = 1.0) -> bool:
+    """Stationary AR and invertible MA factors (roots beyond ``margin``)."""
+    phi, theta, sphi, stheta = _split(coef, spec)
+    return (
+        _roots_outside(phi, -1.0, margin)
+        and _roots_outside(sphi, -1.0, margin)
+        and _roots_outside(theta, 1.0, margin)
+        and _roots_outside(stheta, 1.0, margin)
+    )
+
+
+def full_roots_ok(coef: np.ndarray, spec: Spec) -> bool:
+    """All roots of the expanded AR and MA polynomials have modulus >= 1.01."""
+    phi, theta, sphi, stheta = _split(coef, spec)
+    a = ar_polynomial(phi, sphi, spec.m)
+    b = ma_polynomial(theta, stheta, spec.m)[1:]
+    return _roots_outside(a, -1.0, ROOT_MARGIN) and _roots_outside(b, 1.0, ROOT_MARGIN)
+
+
+# ---------------------------------------------------------------- autocovariance
+
+_INDEX_CACHE: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+
+
+def _ar_index(n: int, r: int):
+    key = (n, r)
+    if key not in _INDEX_CACHE:
+        k = np.arange(n)[:, None]
+        i = np.arange(1, r + 1)[None, :]
+        rows = np.repeat(np.arange(n), r)
+        cols = np.abs(k - i).ravel()
+        _INDEX_CACHE[key] = (rows, cols)
+    return _INDEX_CACHE[key]
+
+
+def arma_autocovariance(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """Autocovariances ``gamma_0..gamma_{n-1}`` of ARMA(a, b) with unit innovation variance.
+
+    Solves ``gamma_k - sum_i a_i gamma_|k-i| = sum_{j>=k} b_j psi_{j-k}`` for all
+    lags at once, which is exact for a stationary model.
+    """
+    r, s = len(a), len(b) - 1
+    size = max(n, r + 1)
+    psi = np.zeros(s + 1)
+    psi[0] = 1.0
+    for j in range(1, s + 1):
+        upto = min(j, r)
+        psi[j] = b[j] + (np.dot(a[:upto], psi[j - 1::-1][:upto]) if upto else 0.0)
+    rhs = np.zeros(size)
+    for k in range(min(s, size - 1) + 1):
+        rhs[k] = np.dot(b[k:], psi[: s + 1 - k])
+    if r == 0:
+        return rhs[:n]
+    rows, cols = _ar_index(size, r)
+    mat = np.eye(size)
+    np.add.at(mat, (rows, cols), -np.tile(a, size))
+    return np.linalg.solve(mat, rhs)[:n]
+
+
+# ---------------------------------------------------------------- likelihood
+
+
+def difference(y: np.ndarray, d: int, D: int, m: int) -> np.ndarray:
+    """Apply ``D`` seasonal and ``d`` ordinary differences; NaN propagates."""
+    w = np.asarray(y, dtype=float)
+    for _ in range(D):
+        w = w[m:] - w[:-m]
+    for _ in range(d):
+        w = w[1:] - w[:-1]
+    return w
+
+
+class _Problem:
+    """The differenced series of one spec with its observed positions."""
+
+    def __init__(self, y: np.ndarray, spec: Spec):
+        self.spec = spec
+        self.w = difference(y, spec.d, spec.D, spec.m)
+        self.obs = np.flatnonzero(~np.isnan(self.w))
+        self.wo = self.w[self.obs]
+        self.n = len(self.w)
+        self.lag = np.abs(self.obs[:, None] - self.obs[None, :])
+
+    def evaluate(self, coef: np.ndarray):
+        """Profile log-likelihood and the profiled constant and variance."""
+        spec = self.spec
+        phi, theta, sphi, stheta = _split(coef, spec)
+        a = ar_polynomial(phi, sphi, spec.m)
+        b = ma_polynomial(theta, stheta, spec.m)
+        gamma = arma_autocovariance(a, b, self.n)
+        cov = gamma[self.lag]
+        try:
+            chol = np.linalg.cholesky(cov)
+        except np.linalg.LinAlgError:
+            return None
+        k = len(self.wo)
+        rhs = np.column_stack([self.wo, np.ones(k)])
+        z = np.linalg.solve(chol, rhs)
+        zy, zx = z[:, 0], z[:, 1]
+        mu = float(np.dot(zx, zy) / np.dot(zx, zx)) if spec.constant else 0.0
+        resid = zy - mu * zx
+        ssq = float(np.dot(resid, resid))
+        if not np.isfinite(ssq) or ssq <= 0.0:
+            return None
+        sigma2 = ssq / k
+        logdet = 2.0 * float(np.sum(np.log(np.diag(chol))))
+        loglik = -0.5 * (k * math.log(2.0 * math.pi * sigma2) + logdet + k)
+        return loglik, mu, sigma2
+
+    def objective(self, coef: np.ndarray) -> float:
+        if not admissible(coef, self.spec):
+            return math.inf
+        out = self.evaluate(coef)
+        return math.inf if out is None else -out[0]
+
+
+# ---------------------------------------------------------------- optimisation
+
+
+def nelder_mead(f, x0: np.ndarray, step: float = 0.1, max_eval: int = 2000, xtol: float = 1e-4, ftol: float = 1e-7):
+    """Minimise ``f`` from ``x0`` by the Nelder-Mead simplex method."""
+    n = len(x0)
+    pts = [np.array(x0, dtype=float)]
+    for i in range(n):
+        x = np.array(x0, dtype=float)
+        x[i] += step
+        pts.append(x)
+    vals = [f(x) for x in pts]
+    evals = n + 1
+    while evals < max_eval:
+        order = np.argsort(vals)
+        pts = [pts[i] for i in order]
+        vals = [vals[i] for i in order]
+        spread = max(np.max(np.abs(p - pts[0])) for p in pts[1:])
+        if spread <= xtol and abs(vals[-1] - vals[0]) <= ftol:
+            break
+        centroid = np.mean(pts[:-1], axis=0)
+        worst = pts[-1]
+        xr = centroid + (centroid - worst)
+        fr = f(xr)
+        evals += 1
+        if fr < vals[0]:
+            xe = centroid + 2.0 * (centroid - worst)
+            fe = f(xe)
+            evals += 1
+            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
+            continue
+        if fr < vals[-2]:
+            pts[-1], vals[-1] = xr, fr
+            continue
+        if fr < vals[-1]:
+            xc = centroid + 0.5 * (xr - centroid)
+        else:
+            xc = centroid + 0.5 * (worst - centroid)
+        fc = f(xc)
+        evals += 1
+        if fc < min(fr, vals[-1]):
+            pts[-1], vals[-1] = xc, fc
+            continue
+        best = pts[0]
+        pts = [best] + [best + 0.5 * (p - best) for p in pts[1:]]
+        vals = [vals[0]] + [f(p) for p in pts[1:]]
+        evals += n
+    i = int(np.argmin(vals))
+    return pts[i], vals[i]
+
+
+def _golden(f, lo: float, hi: float, tol: float = 1e-7):
+    """Minimise a one-dimensional function on ``[lo, hi]`` (grid, then golden section)."""
+    grid = np.linspace(lo, hi, 41)
+    vals = [f(np.array([g])) for g in grid]
+    i = int(np.argmin(vals))
+    a, b = grid[max(i - 1, 0)], grid[min(i + 1, len(grid) - 1)]
+    ratio = (math.sqrt(5.0) - 1.0) / 2.0
+    c, d = b - ratio * (b - a), a + ratio * (b - a)
+    fc, fd = f(np.array([c])), f(np.array([d]))
+    while b - a > tol:
+        if fc < fd:
+            b, d, fd = d, c, fc
+            c = b - ratio * (b - a)
+            fc = f(np.array([c]))
+        else:
+            a, c, fc = c, d, fd
+            d = a + ratio * (b - a)
+            fd = f(np.array([d]))
+    x = np.array([(a + b) / 2.0])
+    return x, f(x)
+
+
+def _closed_form(prob: _Problem, spec: Spec) -> Fit | None:
+    """Fit of a spec without ARMA coefficients: white noise around a constant."""
+    k = len(prob.wo)
+    if spec.constant and k == 0:
+        return None
+    mu = float(np.mean(prob.wo)) if spec.constant else 0.0
+    resid = prob.wo - mu
+    sigma2 = float(np.dot(resid, resid)) / k if k else 0.0
+    n_par = int(spec.constant) + 1
+    if sigma2 > 0.0:
+        loglik = -0.5 * k * (math.log(2.0 * math.pi * sigma2) + 1.0)
+        denom = k - n_par - 1
+        aic = -2.0 * loglik + 2.0 * n_par
+        aicc = aic + 2.0 * n_par * (n_par + 1) / denom if denom > 0 else math.inf
+    else:
+        loglik, aicc = math.nan, math.inf
+    return Fit(spec, np.zeros(0), mu, sigma2, loglik, aicc)
+
+
+def fit(y: np.ndarray, spec: Spec) -> Fit | None:
+    """Maximum-likelihood fit of one spec; None when it cannot be fitted."""
+    prob = _Problem(y, spec)
+    if spec.n_coef == 0:
+        return _closed_form(prob, spec)
+    n_used = len(prob.wo)
+    n_par = spec.n_coef + int(spec.constant) + 1
+    if n_used < max(3, n_par + 1):
+        return None
+    if spec.n_coef == 1 and spec.p + spec.q == 1:
+        coef, _ = _golden(prob.objective, -0.999, 0.999)
+    else:
+        coef, val = nelder_mead(prob.objective, np.zeros(spec.n_coef))
+        if not math.isfinite(val):
+            return None
+    out = prob.evaluate(coef)
+    if out is None or not admissible(coef, spec):
+        return None
+    loglik, mu, sigma2 = out
+    denom = n_used - n_par - 1
+    aic = -2.0 * loglik + 2.0 * n_par
+    aicc = aic + 2.0 * n_par * (n_par + 1) / denom if denom > 0 else math.inf
+    return Fit(spec, coef, mu, sigma2, loglik, aicc)
+
+
+# ---------------------------------------------------------------- differencing choice
+
+
+def _interpolate(y: np.ndarray) -> np.ndarray:
+    y = np.asarray(y, dtype=float)
+    ok = ~np.isnan(y)
+    if ok.all() or not ok.any():
+        return y
+    idx = np.arange(len(y))
+    return np.interp(idx, idx[ok], y[ok])
+
+
+def seasonal_strength(y: np.ndarray, m: int) -> float:
+    """Strength of the seasonal component, ``max(0, 1 - var(R) / var(S + R))``.
+
+    Uses a classical additive decomposition: a centred moving average of
+    length ``m`` for the trend and mean detrended values per season position.
+    """
+    x = _interpolate(y)
+    n = len(x)
+    if n < 2 * m or np.isnan(x).any():
+        return 0.0
+    if m % 2 == 0:
+        weights = np.concatenate([[0.5], np.ones(m - 1), [0.5]]) / m
+    else:
+        weights = np.ones(m) / m
+    half = len(weights) // 2
+    trend = np.full(n, np.nan)
+    trend[half:n - half] = np.convolve(x, weights, mode="valid")
+    detrended = x - trend
+    pos = np.arange(n) % m
+    season_means = np.array([np.nanmean(detrended[pos == k]) for k in range(m)])
+    season_means -= season_means.mean()
+    seasonal = season_means[pos]
+    remainder = detrended - seasonal
+    ok = ~np.isnan(remainder)
+    var_sr = np.var(detrended[ok])
+    if var_sr <= 0:
+        return 0.0
+    return float(max(0.0, 1.0 - np.var(remainder[ok]) / var_sr))
+
+
+def kpss_statistic(x: np.ndarray) -> float:
+    """KPSS level-stationarity statistic with ``trunc(3 sqrt(n) / 13)`` Bartlett lags."""
+    x = np.asarray(x, dtype=float)
+    x = x[~np.isnan(x)]
+    n = len(x)
+    e = x - x.mean()
+    s = np.cumsum(e)
+    lags = int(3.0 * math.sqrt(n) / 13.0)
+    lrv = float(np.dot(e, e)) / n
+    for lag in range(1, lags + 1):
+        lrv += 2.0 * (1.0 - lag / (lags + 1.0)) * float(np.dot(e[lag:], e[:-lag])) / n
+    if lrv <= 0:
+        return 0.0
+    return float(np.dot(s, s)) / (n * n * lrv)
+
+
+def _is_constant(x: np.ndarray) -> bool:
+    v = x[~np.isnan(x)]
+    return len(v) == 0 or bool(np.all(v == v[0]))
+
+
+def choose_differencing(y: np.ndarray, m: int) -> tuple[int, int, float]:
+    """Seasonal ``D`` by seasonal strength, then ``d`` by repeated KPSS tests at 5%."""
+    strength = seasonal_strength(y, m) if m > 1 else 0.0
+    D = 1 if m > 1 and strength > SEASONAL_STRENGTH_THRESHOLD else 0
+    x = difference(_interpolate(y), 0, D, m)
+    d = 0
+    while d < MAX_D and len(x[~np.isnan(x)]) > 3 and not _is_constant(x):
+        if kpss_statistic(x) <= KPSS_CRITICAL_5PCT:
+            break
+        x = x[1:] - x[:-1]
+        d += 1
+    return d, D, strength
+
+
+# ---------------------------------------------------------------- stepwise search
+
+
+def auto_fit(y: np.ndarray, m: int = 12) -> Fit | None:
+    """Stepwise search for the seasonal ARIMA with the smallest AICc."""
+    n = int(np.sum(~np.isnan(y)))
+    d, D, _ = choose_differencing(y, m)
+    seasonal = m > 1
+    max_sp = min(MAX_SEASONAL, len(y) // (3 * m)) if seasonal else 0
+    max_p = min(MAX_P, max(len(y) // 3, 0))
+    allow_const = d + D <= 1
+    tried: dict[tuple, Fit | None] = {}
+
+    def attempt(p, q, P, Q, const):
+        key = (p, q, P, Q, const)
+        if key in tried:
+            return None
+        if not (0 <= p <= max_p and 0 <= q <= MAX_Q and 0 <= P <= max_sp and 0 <= Q <= max_sp):
+            return None
+        if const and not allow_const:
+            return None
+        if len(tried) >= MAX_MODELS:
+            return None
+        spec = Spec(p, d, q, P, D, Q, m, const)
+        try:
+            result = fit(y, spec)
+        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+            result = None
+        if result is not None and (not math.isfinite(result.aicc) or not full_roots_ok(result.coef, spec)):
+            result = None
+        tried[key] = result
+        return result
+
+    best: Fit | None = None
+
+    def better(cand):
+        return cand is not None and (best is None or cand.aicc < best.aicc)
+
+    starts = [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)]
+    for p, q, P, Q in starts:
+        if not seasonal:
+            P = Q = 0
+        cand = attempt(min(p, max_p), q, min(P, max_sp), min(Q, max_sp), allow_const)
+        if better(cand):
+            best = cand
+    if allow_const:
+        cand = attempt(0, 0, 0, 0, False)
+        if better(cand):
+            best = cand
+    if best is None or n < 3:
+        return best
+
+    improved = True
+    while improved and len(tried) < MAX_MODELS:
+        improved = False
+        s = best.spec
+        moves = []
+        if seasonal:
+            moves += [(0, 0, -1, 0), (0, 0, 0, -1), (0, 0, 1, 0), (0, 0, 0, 1),
+                      (0, 0, -1, -1), (0, 0, -1, 1), (0, 0, 1, -1), (0, 0, 1, 1)]
+        moves += [(-1, 0, 0, 0), (0, -1, 0, 0), (1, 0, 0, 0), (0, 1, 0, 0),
+                  (-1, -1, 0, 0), (-1, 1, 0, 0), (1, -1, 0, 0), (1, 1, 0, 0)]
+        candidates = [(s.p + dp, s.q + dq, s.P + dP, s.Q + dQ, s.constant) for dp, dq, dP, dQ in moves]
+        if allow_const:
+            candidates.append((s.p, s.q, s.P, s.Q, not s.constant))
+        for p, q, P, Q, const in candidates:
+            cand = attempt(p, q, P, Q, const)
+            if better(cand):
+                best = cand
+                improved = True
+                break
+    return best
+
+
+# ---------------------------------------------------------------- forecasting
+
+
+def forecast(y: np.ndarray, result: Fit, horizon: int) -> np.ndarray:
+    """Point forecasts for steps 1..horizon: conditional means, differencing undone."""
+    spec = result.spec
+    w = difference(y, spec.d, spec.D, spec.m)
+    obs = np.flatnonzero(~np.isnan(w))
+    n = len(w)
+    phi, theta, sphi, stheta = _split(result.coef, spec)
+    a = ar_polynomial(phi, sphi, spec.m)
+    b = ma_polynomial(theta, stheta, spec.m)
+    gamma = arma_autocovariance(a, b, n + horizon)
+    cov_oo = gamma[np.abs(obs[:, None] - obs[None, :])]
+    future = np.arange(n, n + horizon)
+    cov_fo = gamma[np.abs(future[:, None] - obs[None, :])]
+    centred = w[obs] - result.mu
+    w_future = result.mu + cov_fo @ np.linalg.solve(cov_oo, centred) if len(obs) else np.full(horizon, result.mu)
+    delta = np.array([1.0])
+    for _ in range(spec.D):
+        delta = np.convolve(delta, _seasonal_factor(np.array([1.0]), spec.m, -1.0))
+    for _ in range(spec.d):
+        delta = np.convolve(delta, np.array([1.0, -1.0]))
+    path = list(np.asarray(y, dtype=float))
+    out = np.empty(horizon)
+    for h in range(horizon):
+        value = w_future[h]
+        for k in range(1, len(delta)):
+            value -= delta[k] * path[-k]
+        path.append(value)
+        out[h] = value
+    return out
+
+
+# ---------------------------------------------------------------- Spark group functions
+
+
+def _series(pdf: pd.DataFrame, order_col: str, value_col: str) -> np.ndarray:
+    ordered = pdf.sort_values(order_col)
+    return ordered[value_col].astype("float64").to_numpy()
+
+
+def _model_row(key, result: Fit | None, n_obs: int, status: str, fc) -> dict:
+    if result is None:
+        return {
+            "key": key, "p": None, "d": None, "q": None, "seasonal_p": None, "seasonal_d": None,
+            "seasonal_q": None, "with_constant": None, "coefficients": None, "aicc": None,
+            "sigma2": None, "n_obs": n_obs, "status": status, "forecast": None,
+        }
+    s = result.spec
+    coefs = [float(c) for c in result.coef] + ([float(result.mu)] if s.constant else [])
+    return {
+        "key": key, "p": s.p, "d": s.d, "q": s.q, "seasonal_p": s.P, "seasonal_d": s.D, "seasonal_q": s.Q,
+        "with_constant": bool(s.constant), "coefficients": coefs,
+        "aicc": float(result.aicc) if math.isfinite(result.aicc) else None,
+        "sigma2": float(result.sigma2), "n_obs": n_obs, "status": status,
+        "forecast": None if fc is None else [None if not np.isfinite(v) else float(v) for v in fc],
+    }
+
+
+def model_rows(pdf: pd.DataFrame, key_col: str, order_col: str, value_col: str,
+               spec: Spec | None, horizon: int, season: int) -> pd.DataFrame:
+    """Fit one series (automatic search when ``spec`` is None) and forecast it.
+
+    Returns one row with the orders, coefficients (AR, MA, seasonal AR,
+    seasonal MA, then the constant), AICc, innovation variance, a status and
+    the forecast path. A series that cannot be fitted gets status 'failed'.
+    """
+    key = pdf[key_col].iloc[0]
+    y = _series(pdf, order_col, value_col)
+    n_obs = len(y)
+    values = y[~np.isnan(y)]
+    row = None
+    if spec is None:
+        if len(values) < 3:
+            row = _model_row(key, None, n_obs, "failed", None)
+        elif np.all(values == values[0]):
+            const = Fit(Spec(0, 0, 0, 0, 0, 0, season, True), np.zeros(0), float(values[0]), 0.0, math.nan, math.inf)
+            row = _model_row(key, const, n_obs, "constant", np.full(horizon, float(values[0])))
+        else:
+            try:
+                result = auto_fit(y, season)
+            except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+                result = None
+            if result is None:
+                row = _model_row(key, None, n_obs, "failed", None)
+            else:
+                row = _model_row(key, result, n_obs, "ok", forecast(y, result, horizon))
+    else:
+        try:
+            result = fit(y, spec)
+        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+            result = None
+        if result is None:
+            row = _model_row(key, None, n_obs, "failed", None)
+        else:
+            row = _model_row(key, result, n_obs, "ok", forecast(y, result, horizon) if horizon else None)
+    out = pd.DataFrame([row])
+    return out.rename(columns={"key": key_col})
+
+
+def differencing_row(pdf: pd.DataFrame, key_col: str, order_col: str, value_col: str, season: int) -> pd.DataFrame:
+    """Seasonal strength and the chosen seasonal and ordinary differencing of one series."""
+    key = pdf[key_col].iloc[0]
+    y = _series(pdf, order_col, value_col)
+    values = y[~np.isnan(y)]
+    if len(values) < 3 or np.all(values == values[0]):
+        d, D, strength = 0, 0, 0.0
+    else:
+        d, D, strength = choose_differencing(y, season)
+    return pd.DataFrame(
+        [{key_col: key, "n_obs": len(y), "seasonal_strength": float(strength), "seasonal_d": D, "d": d}]
+    )
