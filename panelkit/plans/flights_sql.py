@@ -220,3 +220,28 @@ LEFT JOIN training t ON t.apt_name = s.apt_name AND t.flt_date > s.last_m - INTE
   AND month(t.flt_date) = month(s.flt_date)
 WHERE s.n >= 12
 """
+
+_COUNTED_CURRENT = """,
+counted AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY apt_icao, flt_date
+      ORDER BY reported_at DESC, flt_tot_1 DESC NULLS LAST, flt_dep_1 DESC NULLS LAST, flt_arr_1 DESC NULLS LAST) AS rn
+    FROM valid WHERE reported_at < {close})
+  WHERE rn = 1)
+"""
+
+FLIGHT_STREAM_MONTHLY_SQL = _BASE + _COUNTED_CURRENT.format(
+    close="CAST(date_trunc('month', flt_date) + INTERVAL 1 MONTH + INTERVAL 45 DAY AS TIMESTAMP)"
+) + """
+SELECT apt_icao, CAST(date_trunc('month', flt_date) AS DATE) AS month,
+       CAST(sum(flt_tot_1) AS BIGINT) AS flights, count(*) AS days
+FROM counted GROUP BY 1, 2
+"""
+
+STATE_DAILY_STREAM_TOTALS_SQL = _BASE + _COUNTED_CURRENT.format(
+    close="CAST(flt_date + INTERVAL 8 DAY AS TIMESTAMP)"
+) + """
+SELECT state_name, flt_date, CAST(sum(flt_tot_1) AS BIGINT) AS flights, count(*) AS airports
+FROM counted GROUP BY 1, 2
+"""

@@ -111,3 +111,63 @@ def replace_table(
 def has_committed_version(spark: SparkSession, root: str) -> bool:
     """True when the table at ``root`` has at least one committed version."""
     return bool(_committed_versions(spark, root))
+
+
+# ---------------------------------------------------------------- batch logs
+#
+# A batch log is an append-only table fed by a stream: each micro-batch
+# writes its rows under ``<root>/batch=<id>/attempt-<uuid>``. A batch whose
+# folder already holds a committed attempt is skipped, so replays after a
+# restart add nothing; a half-written attempt (no ``_SUCCESS``) is ignored by
+# readers and superseded by the retry.
+
+
+def _batch_dir(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch={batch_id:012d}"
+
+
+def _committed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    fs, hfolder = _fs(spark, folder)
+    if not fs.exists(hfolder):
+        return []
+    found = []
+    for status in fs.listStatus(hfolder):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("attempt-"):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append(status.getPath().toString())
+    return sorted(found)
+
+
+def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """True when micro-batch ``batch_id`` already has a committed attempt under ``root``."""
+    return bool(_committed_attempts(spark, _batch_dir(root, batch_id)))
+
+
+def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
+    """Append ``df`` as micro-batch ``batch_id`` unless that batch is already committed."""
+    spark = df.sparkSession
+    if batch_committed(spark, root, batch_id):
+        return False
+    path = f"{_batch_dir(root, batch_id)}/attempt-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+    return True
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All committed micro-batches of the log at ``root`` (one attempt per batch)."""
+    fs, hroot = _fs(spark, root)
+    paths = []
+    if fs.exists(hroot):
+        for status in fs.listStatus(hroot):
+            if status.isDirectory() and status.getPath().getName().startswith("batch="):
+                attempts = _committed_attempts(spark, status.getPath().toString())
+                if attempts:
+                    paths.append(attempts[0])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
