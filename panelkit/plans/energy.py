@@ -35,6 +35,8 @@ from panelkit.operators.panel import (
     stack_extents,
     stepped_range,
 )
+from panelkit.session import work_root
+from panelkit.sources.sinks import replace_table
 from panelkit.sources.tables import read_table
 
 # Electricity indicator codes in level order 1..9 (the last is the total).
@@ -394,12 +396,31 @@ def energy_common_start_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return common_start_frame(energy_ingest_frame(technology), countries)
 
 
-def energy_composition_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flagship composition table: production and share per region, year, source."""
+def _composition(spark: SparkSession, base_dir: str) -> DataFrame:
     ingest, enriched = _ingest_and_enriched(spark, base_dir)
     return composition_by_region_frame(enriched, ingest)
 
 
+def energy_composition_by_region(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
+    """Flagship composition table: production and share per region, year, source.
+
+    Stored partitioned by region as a new version of ``table_root`` (default:
+    under the session's checkpoint location) and returned as read back.
+    """
+    root = table_root or f"{work_root(spark)}/tables/energy_composition_by_region"
+    return replace_table(_composition(spark, base_dir), root, partition_by=["region"])
+
+
+def composition_sink(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
+    """Store the regional composition as one folder per region and read it back.
+
+    A rerun writes a new version that replaces the visible one; region texts
+    keep their exact values whatever characters they hold.
+    """
+    root = table_root or f"{work_root(spark)}/tables/composition_sink"
+    return replace_table(_composition(spark, base_dir), root, partition_by=["region"])
+
+
 def energy_composition_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Composition per country instead of per region."""
     return composition_by_country_frame(_ingest_and_enriched(spark, base_dir)[1])
@@ -431,22 +452,22 @@ def share_shift(spark: SparkSession, base_dir: str, base: int = 2000, end: int =
 
 def stacked_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stacked segments per region every fifth year from 2000 to 2020."""
-    return stacked_snapshots_frame(energy_composition_by_region(spark, base_dir))
+    return stacked_snapshots_frame(_composition(spark, base_dir))
 
 
 def snapshot_total_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Printed totals above each stacked bar."""
-    return snapshot_labels_frame(energy_composition_by_region(spark, base_dir))
+    return snapshot_labels_frame(_composition(spark, base_dir))
 
 
 def energy_display_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense levels and reversed display positions of the sources present."""
-    return display_positions_frame(energy_composition_by_region(spark, base_dir))
+    return display_positions_frame(_composition(spark, base_dir))
 
 
 def region_leading_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leading source per region and year and its lead over the runner-up."""
-    return leading_source_frame(energy_composition_by_region(spark, base_dir))
+    return leading_source_frame(_composition(spark, base_dir))
 
 
 def energy_orphan_entities(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -345,6 +345,16 @@ def airport_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_by_name_frame(_current(spark, base_dir))
 
 
+def monthly_totals_sink(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
+    """Write monthly airport totals as Parquet, one folder per airport name, and read back.
+
+    Each run writes a new version that replaces the job's earlier output;
+    names with spaces, accents, commas or slashes come back exactly.
+    """
+    root = table_root or f"{work_root(spark)}/tables/monthly_totals_sink"
+    return replace_table(monthly_by_name_frame(_current(spark, base_dir)), root, partition_by=["apt_name"])
+
+
 def airport_common_start_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly panel trimmed to the common start month."""
     return common_start_panel_frame(_current(spark, base_dir))

@@ -158,13 +158,20 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: Sequ
     return True
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed micro-batches of the log at ``root`` (one attempt per batch)."""
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, exclude: int | None = None) -> DataFrame:
+    """All committed micro-batches of the log at ``root`` (one attempt per batch).
+
+    ``exclude`` leaves out one batch, so that a replayed batch can read what
+    earlier batches wrote without seeing its own earlier attempt.
+    """
     fs, hroot = _fs(spark, root)
     paths = []
     if fs.exists(hroot):
         for status in fs.listStatus(hroot):
-            if status.isDirectory() and status.getPath().getName().startswith("batch="):
+            name = status.getPath().getName()
+            if exclude is not None and name == f"batch={exclude:012d}":
+                continue
+            if status.isDirectory() and name.startswith("batch="):
                 attempts = _committed_attempts(spark, status.getPath().toString())
                 if attempts:
                     paths.append(attempts[0])
