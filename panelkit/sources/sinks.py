@@ -116,14 +116,14 @@ def has_committed_version(spark: SparkSession, root: str) -> bool:
 # ---------------------------------------------------------------- batch logs
 #
 # A batch log is an append-only table fed by a stream: each micro-batch
-# writes its rows under ``<root>/batch=<id>/attempt-<uuid>``. A batch whose
+# writes its rows under ``<root>/batch-<id>/attempt-<uuid>``. A batch whose
 # folder already holds a committed attempt is skipped, so replays after a
 # restart add nothing; a half-written attempt (no ``_SUCCESS``) is ignored by
 # readers and superseded by the retry.
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id:012d}"
+    return f"{root.rstrip('/')}/batch-{batch_id:012d}"
 
 
 def _committed_attempts(spark: SparkSession, folder: str) -> list[str]:
@@ -146,35 +146,56 @@ def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
-    """Append ``df`` as micro-batch ``batch_id`` unless that batch is already committed."""
+    """Append ``df`` as micro-batch ``batch_id`` unless that batch is already committed.
+
+    Partition columns give the folder layout; their exact values are also
+    kept in the data files, which is what :func:`read_batches` reads.
+    """
     spark = df.sparkSession
     if batch_committed(spark, root, batch_id):
         return False
     path = f"{_batch_dir(root, batch_id)}/attempt-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists").format("parquet")
+    out = df
+    for col in partition_by:
+        out = out.withColumn(_EXACT + col, F.col(col))
+    writer = out.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return True
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType, exclude: int | None = None) -> DataFrame:
+def read_batches(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    exclude: int | None = None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     """All committed micro-batches of the log at ``root`` (one attempt per batch).
 
     ``exclude`` leaves out one batch, so that a replayed batch can read what
-    earlier batches wrote without seeing its own earlier attempt.
+    earlier batches wrote without seeing its own earlier attempt. Files are
+    listed recursively, without partition inference across batches; the
+    values of ``partition_by`` columns come from their copies in the files.
     """
     fs, hroot = _fs(spark, root)
     paths = []
     if fs.exists(hroot):
         for status in fs.listStatus(hroot):
             name = status.getPath().getName()
-            if exclude is not None and name == f"batch={exclude:012d}":
+            if exclude is not None and name == f"batch-{exclude:012d}":
                 continue
-            if status.isDirectory() and name.startswith("batch="):
+            if status.isDirectory() and name.startswith("batch-"):
                 attempts = _committed_attempts(spark, status.getPath().toString())
                 if attempts:
                     paths.append(attempts[0])
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    stored = T.StructType(
+        [T.StructField(_EXACT + f.name, f.dataType, True) if f.name in partition_by else f for f in schema.fields]
+    )
+    raw = spark.read.schema(stored).option("recursiveFileLookup", "true").parquet(*paths)
+    for col in partition_by:
+        raw = raw.withColumnRenamed(_EXACT + col, col)
+    return raw

@@ -103,7 +103,7 @@ def _ingest_batch(clean_root: str, reject_root: str) -> Callable[[DataFrame, int
             month_start(F.col("_day")).alias("month"),
         )
         months = rows.select("month").distinct()
-        stored = read_batches(spark, clean_root, CLEAN_STORED_SCHEMA).select("month", ROW_KEY)
+        stored = read_batches(spark, clean_root, CLEAN_STORED_SCHEMA, partition_by=["month"]).select("month", ROW_KEY)
         seen = stored.join(months, "month", "left_semi")
         fresh = rows.join(seen, ["month", ROW_KEY], "left_anti")
         write_batch_once(fresh, clean_root, batch_id, partition_by=["month"])
@@ -132,7 +132,7 @@ def ingest_stream(
 
 def read_clean(spark: SparkSession, work_dir: str) -> DataFrame:
     """The clean table written by :func:`ingest_stream`, in the clean layout."""
-    return read_batches(spark, f"{work_dir}/clean", CLEAN_STORED_SCHEMA).select(*CLEAN_COLUMNS)
+    return read_batches(spark, f"{work_dir}/clean", CLEAN_STORED_SCHEMA, partition_by=["month"]).select(*CLEAN_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, work_dir: str) -> DataFrame:
