@@ -561,12 +561,13 @@ def _model_row(key, result: Fit | None, n_obs: int, status: str, fc) -> dict:
 
 
 def model_rows(pdf: pd.DataFrame, key_col: str, order_col: str, value_col: str,
-               spec: Spec | None, horizon: int, season: int) -> pd.DataFrame:
+               spec: Spec | None, horizon: int, season: int, period_col: str | None = None) -> pd.DataFrame:
     """Fit one series (automatic search when ``spec`` is None) and forecast it.
 
     Returns one row with the orders, coefficients (AR, MA, seasonal AR,
-    seasonal MA, then the constant), AICc, innovation variance, a status and
-    the forecast path. A series that cannot be fitted gets status 'failed'.
+    seasonal MA, then the constant), AICc, innovation variance, a status,
+    the forecast path and, given ``period_col``, the series' last period.
+    A series that cannot be fitted gets status 'failed'.
     """
     key = pdf[key_col].iloc[0]
     y = _series(pdf, order_col, value_col)
@@ -597,6 +598,8 @@ def model_rows(pdf: pd.DataFrame, key_col: str, order_col: str, value_col: str,
             row = _model_row(key, None, n_obs, "failed", None)
         else:
             row = _model_row(key, result, n_obs, "ok", forecast(y, result, horizon) if horizon else None)
+    if period_col is not None:
+        row["last_period"] = pdf[period_col].max()
     out = pd.DataFrame([row])
     return out.rename(columns={"key": key_col})
 

@@ -10,8 +10,6 @@ through ``groupBy(key).applyInPandas`` over the NumPy code in
 
 from __future__ import annotations
 
-import functools
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +79,18 @@ def _partitions(spark: SparkSession) -> int:
     return max(8, 2 * spark.sparkContext.defaultParallelism)
 
 
+def _spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Materialise ``df`` and hash-partition it by ``key`` into a fixed number of tasks.
+
+    The checkpoint (in the session's checkpoint folder) cuts the lineage: the
+    costly per-key work that follows never recomputes the upstream plan when a
+    task is retried, and adaptive execution cannot fold the repartition into
+    the upstream stages (which otherwise put all keys into one task).
+    """
+    spark = df.sparkSession
+    return df.checkpoint(eager=True).repartition(_partitions(spark), key)
+
+
 def fit_series(
     series: DataFrame,
     key: str,
@@ -97,21 +107,16 @@ def fit_series(
     orders are fitted. ``last_period`` is the key's last period, from which
     forecast dates count. The series is hash-partitioned by key into an
     explicit number of partitions first: the rows are few but each fit is
-    costly, and without it adaptive execution would merge all keys into one
-    task.
+    costly, so they must spread over many tasks.
     """
-    spark = series.sparkSession
-    rows = series.select(key, order_col, value, period).repartition(_partitions(spark), key)
-    schema = T.StructType([series.schema[key]] + MODEL_FIELDS)
-    fn = functools.partial(
-        arima.model_rows, key_col=key, order_col=order_col, value_col=value,
-        spec=spec, horizon=horizon, season=season,
-    )
-    models = rows.groupBy(key).applyInPandas(
-        lambda pdf: fn(pdf.drop(columns=[period])), schema
+    rows = _spread_by_key(series.select(key, order_col, value, period), key)
+    schema = T.StructType(
+        [series.schema[key]] + MODEL_FIELDS + [T.StructField("last_period", series.schema[period].dataType)]
     )
-    last = rows.groupBy(key).agg(F.max(period).alias("last_period"))
-    return models.join(last, key, "inner")
+    def fit_one(pdf, fit=arima.model_rows):
+        return fit(pdf, key, order_col, value, spec, horizon, season, period)
+
+    return rows.groupBy(key).applyInPandas(fit_one, schema)
 
 
 def forecast_rows(models: DataFrame, key: str, period: str = "flt_date") -> DataFrame:
@@ -130,8 +135,7 @@ def differencing_orders(
     series: DataFrame, key: str, order_col: str, value: str, season: int = 12
 ) -> DataFrame:
     """Per key, the seasonal strength and the chosen ``D`` and ``d``."""
-    spark = series.sparkSession
-    rows = series.select(key, order_col, value).repartition(_partitions(spark), key)
+    rows = _spread_by_key(series.select(key, order_col, value), key)
     schema = T.StructType(
         [
             series.schema[key],
@@ -141,5 +145,7 @@ def differencing_orders(
             T.StructField("d", T.IntegerType()),
         ]
     )
-    fn = functools.partial(arima.differencing_row, key_col=key, order_col=order_col, value_col=value, season=season)
-    return rows.groupBy(key).applyInPandas(fn, schema)
+    def choose_one(pdf, choose=arima.differencing_row):
+        return choose(pdf, key, order_col, value, season)
+
+    return rows.groupBy(key).applyInPandas(choose_one, schema)
