@@ -113,7 +113,9 @@ def fit_series(
     schema = T.StructType(
         [series.schema[key]] + MODEL_FIELDS + [T.StructField("last_period", series.schema[period].dataType)]
     )
-    def fit_one(pdf, fit=arima.model_rows):
+    fit = arima.model_rows
+
+    def fit_one(pdf):
         return fit(pdf, key, order_col, value, spec, horizon, season, period)
 
     return rows.groupBy(key).applyInPandas(fit_one, schema)
@@ -145,7 +147,9 @@ def differencing_orders(
             T.StructField("d", T.IntegerType()),
         ]
     )
-    def choose_one(pdf, choose=arima.differencing_row):
+    choose = arima.differencing_row
+
+    def choose_one(pdf):
         return choose(pdf, key, order_col, value, season)
 
     return rows.groupBy(key).applyInPandas(choose_one, schema)
