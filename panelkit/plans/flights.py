@@ -119,19 +119,29 @@ def _preference() -> list[Column]:
     return keys
 
 
+def current_order() -> list[Column]:
+    """Preference among rows of one airport and day, best first.
+
+    Latest ``reported_at``, then the largest ``flt_tot_1``, ``flt_dep_1`` and
+    ``flt_arr_1`` with NULL lowest; the remaining columns only make the choice
+    deterministic when rows tie on all of these.
+    """
+    keys = [F.col("reported_at").desc()]
+    keys += [F.col(c).desc_nulls_last() for c in ["flt_tot_1", "flt_dep_1", "flt_arr_1"]]
+    keys += [F.col(c).desc_nulls_last() for c in ["apt_name", "state_name", "flt_dep_ifr_2", "flt_arr_ifr_2", "flt_tot_ifr_2"]]
+    return keys
+
+
 def current_rows_frame(valid: DataFrame) -> DataFrame:
-    """One current row per airport and day: latest ``reported_at``, then the
-    largest ``flt_tot_1``, ``flt_dep_1``, ``flt_arr_1`` (NULL lowest).
+    """One current row per airport and day, chosen by :func:`current_order`.
 
-    ``max`` over an ordering struct is associative and idempotent, so the
-    result does not depend on arrival order, batching or replays.
+    A window partitioned by airport and day holds the few deliveries of one
+    day, so it is bounded whatever the skew of states or airports; the choice
+    depends only on the rows, not on their arrival order or batching.
     """
-    rest = [c for c in CLEAN_COLUMNS if c not in ("apt_icao", "flt_date")]
-    best = F.max(F.struct(F.col("reported_at").alias("_r"), *_preference(), F.struct(*rest).alias("_row")))
-    reduced = valid.groupBy("apt_icao", "flt_date").agg(best.alias("_best"))
-    return reduced.select(
-        *[F.col(c) if c in ("apt_icao", "flt_date") else F.col(f"_best._row.{c}").alias(c) for c in CLEAN_COLUMNS]
-    )
+    w = Window.partitionBy("apt_icao", "flt_date").orderBy(*current_order())
+    ranked = valid.withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).select(*CLEAN_COLUMNS)
 
 
 def first_and_current_frame(clean: DataFrame) -> DataFrame:
