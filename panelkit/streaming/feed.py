@@ -17,8 +17,9 @@ nor double rows.
   change the result.
 * :func:`closing_totals_stream` -- rollups that close a period a fixed time
   after it ends (months 45 days after, days 7 days after). A stateful
-  operator keeps the best row per airport and day until the watermark on the
-  publication time passes the period's close, then emits it once; each closed
+  operator keyed by airport keeps the best row of each still-open day (at
+  most the days of the lateness window) until the watermark on the
+  publication time passes the day's close, then emits it once; each closed
   period is aggregated and appended once.
 """
 
@@ -192,14 +193,15 @@ _CLOSED_ROW = T.StructType(
         T.StructField("flt_tot_1", T.LongType()),
     ]
 )
-_BEST_STATE = T.StructType(
+_OPEN_DAYS_STATE = T.StructType(
     [
-        T.StructField("reported", T.LongType()),
-        T.StructField("flt_tot_1", T.LongType()),
-        T.StructField("flt_dep_1", T.LongType()),
-        T.StructField("flt_arr_1", T.LongType()),
-        T.StructField("state_name", T.StringType()),
-        T.StructField("close_ms", T.LongType()),
+        T.StructField("day", T.ArrayType(T.LongType())),
+        T.StructField("reported", T.ArrayType(T.LongType())),
+        T.StructField("flt_tot_1", T.ArrayType(T.LongType())),
+        T.StructField("flt_dep_1", T.ArrayType(T.LongType())),
+        T.StructField("flt_arr_1", T.ArrayType(T.LongType())),
+        T.StructField("state_name", T.ArrayType(T.StringType())),
+        T.StructField("close_ms", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -238,7 +240,7 @@ def closing_totals_stream(
     event = F.col("_event")
     counted = valid.where(event < close).select(
         "apt_icao",
-        F.col("_day").alias("flt_date"),
+        F.datediff(F.col("_day"), F.lit("1970-01-01").cast("date")).cast("long").alias("day"),
         "state_name",
         "flt_tot_1",
         "flt_dep_1",
@@ -247,9 +249,8 @@ def closing_totals_stream(
         F.unix_micros(event).alias("reported"),
         F.unix_millis(close).alias("close_ms"),
     )
-    closed = (
-        counted.groupBy("apt_icao", "flt_date")
-        .applyInPandasWithState(state_fns.keep_best, _CLOSED_ROW, _BEST_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    closed = counted.groupBy("apt_icao").applyInPandasWithState(
+        state_fns.keep_open_days, _CLOSED_ROW, _OPEN_DAYS_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     out_root = f"{work_dir}/closed"
     _run(closed.writeStream.foreachBatch(_closing_batch(out_root, rollup)), f"{work_dir}/checkpoint")

@@ -40,3 +40,64 @@ def keep_best(key, batches, state):
         state.update(best)
         watermark = state.getCurrentWatermarkMs()
         state.setTimeoutTimestamp(max(best[5], watermark + 1))
+
+
+_DAY_COLUMNS = ["day", "reported", "flt_tot_1", "flt_dep_1", "flt_arr_1", "state_name", "close_ms"]
+
+
+def _best_per_day(rows: pd.DataFrame) -> pd.DataFrame:
+    """The current row of each day: latest publication, then larger counts (NULL lowest)."""
+    ordered = rows.sort_values(
+        ["day", "reported", "flt_tot_1", "flt_dep_1", "flt_arr_1", "state_name"],
+        ascending=[True, False, False, False, False, False],
+        na_position="last",
+        kind="mergesort",
+    )
+    return ordered.drop_duplicates("day", keep="first")
+
+
+def keep_open_days(key, batches, state):
+    """Hold the current row of each open day of one airport; emit days whose period closed.
+
+    A day's period is closed once the watermark has passed its close time;
+    every airport sees the same watermark in a micro-batch, so all days of a
+    period are emitted in the same batch. The state holds only open days.
+    """
+    watermark = state.getCurrentWatermarkMs()
+    parts = []
+    if state.exists:
+        held = state.get
+        parts.append(pd.DataFrame({c: list(v) for c, v in zip(_DAY_COLUMNS, held)}))
+    if not state.hasTimedOut:
+        for pdf in batches:
+            parts.append(pdf[_DAY_COLUMNS])
+    parts = [p for p in parts if len(p)]
+    if not parts:
+        if state.exists:
+            state.remove()
+        return
+    rows = pd.concat(parts, ignore_index=True).astype(
+        {"day": "int64", "reported": "int64", "close_ms": "int64",
+         "flt_tot_1": "Int64", "flt_dep_1": "Int64", "flt_arr_1": "Int64"}
+    )
+    best = _best_per_day(rows)
+    closed = best[best["close_ms"] < watermark]
+    still_open = best[best["close_ms"] >= watermark]
+    if len(still_open):
+        state.update(tuple(
+            [None if pd.isna(x) else x for x in still_open[c].tolist()] if c in ("flt_tot_1", "flt_dep_1", "flt_arr_1")
+            else still_open[c].tolist()
+            for c in _DAY_COLUMNS
+        ))
+        state.setTimeoutTimestamp(int(still_open["close_ms"].min()))
+    else:
+        state.remove()
+    if len(closed):
+        yield pd.DataFrame(
+            {
+                "apt_icao": key[0],
+                "flt_date": pd.to_datetime(closed["day"], unit="D").dt.date.to_numpy(),
+                "state_name": closed["state_name"].to_numpy(),
+                "flt_tot_1": closed["flt_tot_1"].to_numpy(),
+            }
+        )
