@@ -137,18 +137,23 @@ def full_roots_ok(coef: np.ndarray, spec: Spec) -> bool:
 
 # ---------------------------------------------------------------- autocovariance
 
-_INDEX_CACHE: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+_SYSTEM_CACHE: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
 
-def _ar_index(n: int, r: int):
-    key = (n, r)
-    if key not in _INDEX_CACHE:
-        k = np.arange(n)[:, None]
+def _ar_system(size: int, r: int):
+    """Flat matrix positions and AR coefficient indices of the lag equations.
+
+    Row ``k`` of the system holds ``-a_i`` at column ``|k - i|`` for
+    ``i = 1..r``; two terms of a row can share a column, so they are summed.
+    """
+    key = (size, r)
+    if key not in _SYSTEM_CACHE:
+        k = np.arange(size)[:, None]
         i = np.arange(1, r + 1)[None, :]
-        rows = np.repeat(np.arange(n), r)
-        cols = np.abs(k - i).ravel()
-        _INDEX_CACHE[key] = (rows, cols)
-    return _INDEX_CACHE[key]
+        flat = (k * size + np.abs(k - i)).ravel()
+        coef_index = np.broadcast_to(i - 1, (size, r)).ravel().copy()
+        _SYSTEM_CACHE[key] = (flat, coef_index, np.eye(size).ravel())
+    return _SYSTEM_CACHE[key]
 
 
 def arma_autocovariance(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -159,20 +164,24 @@ def arma_autocovariance(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """
     r, s = len(a), len(b) - 1
     size = max(n, r + 1)
-    psi = np.zeros(s + 1)
-    psi[0] = 1.0
-    for j in range(1, s + 1):
-        upto = min(j, r)
-        psi[j] = b[j] + (np.dot(a[:upto], psi[j - 1::-1][:upto]) if upto else 0.0)
+    if r == 0:
+        psi = np.asarray(b, dtype=float)
+    else:
+        psi = np.zeros(s + 1)
+        psi[0] = 1.0
+        for j in range(1, s + 1):
+            upto = min(j, r)
+            psi[j] = b[j] + np.dot(a[:upto], psi[j - 1::-1][:upto])
+    # sum_{j>=k} b_j psi_{j-k} is entry s-k of the convolution of reversed b with psi.
+    tail = np.convolve(b[::-1], psi)[s::-1]
     rhs = np.zeros(size)
-    for k in range(min(s, size - 1) + 1):
-        rhs[k] = np.dot(b[k:], psi[: s + 1 - k])
+    top = min(s, size - 1) + 1
+    rhs[:top] = tail[:top]
     if r == 0:
         return rhs[:n]
-    rows, cols = _ar_index(size, r)
-    mat = np.eye(size)
-    np.add.at(mat, (rows, cols), -np.tile(a, size))
-    return np.linalg.solve(mat, rhs)[:n]
+    flat, coef_index, eye = _ar_system(size, r)
+    mat = eye - np.bincount(flat, weights=a[coef_index], minlength=size * size)
+    return np.linalg.solve(mat.reshape(size, size), rhs)[:n]
 
 
 # ---------------------------------------------------------------- likelihood
@@ -198,6 +207,7 @@ class _Problem:
         self.wo = self.w[self.obs]
         self.n = len(self.w)
         self.lag = np.abs(self.obs[:, None] - self.obs[None, :])
+        self.rhs = np.column_stack([self.wo, np.ones(len(self.wo))])
 
     def evaluate(self, coef: np.ndarray):
         """Profile log-likelihood and the profiled constant and variance."""
@@ -212,8 +222,7 @@ class _Problem:
         except np.linalg.LinAlgError:
             return None
         k = len(self.wo)
-        rhs = np.column_stack([self.wo, np.ones(k)])
-        z = np.linalg.solve(chol, rhs)
+        z = np.linalg.solve(chol, self.rhs)
         zy, zx = z[:, 0], z[:, 1]
         mu = float(np.dot(zx, zy) / np.dot(zx, zx)) if spec.constant else 0.0
         resid = zy - mu * zx
