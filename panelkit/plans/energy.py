@@ -172,6 +172,22 @@ def composition_by_country_frame(enriched: DataFrame) -> DataFrame:
     )
 
 
+def composition_by_sub_region_frame(enriched: DataFrame, ingest: DataFrame) -> DataFrame:
+    """Production and share per sub-region, year and source; blank sub-regions dropped.
+
+    Sub-regions nest in regions, so the region is carried along as a grouping
+    column without widening the groups.
+    """
+    parts = enriched.where(F.col("variable_ord") != TOTAL_LEVEL)
+    summed = parts.groupBy("region", "sub_region", "year", "variable", "variable_ord").agg(
+        F.sum("value").alias("total_prod")
+    )
+    shared = share_of_group(summed, "total_prod", ["region", "sub_region", "year"])
+    kept = shared.where((F.col("sub_region") != "") & F.col("share").isNotNull())
+    labelled = kept.join(variable_labels_frame(ingest), "variable", "inner")
+    return labelled.select("region", "sub_region", "year", "variable", "variable_ord", "label", "total_prod", "share")
+
+
 def cumulative_frame(production: DataFrame, year: int = 2020) -> DataFrame:
     """One year's production per source, accumulated from the last level to the first."""
     one_year = production.where(F.col("year") == year).select(
@@ -426,6 +442,12 @@ def energy_composition_by_country(spark: SparkSession, base_dir: str) -> DataFra
     return composition_by_country_frame(_ingest_and_enriched(spark, base_dir)[1])
 
 
+def energy_composition_by_sub_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Composition per sub-region, the level below region, for the same sources and years."""
+    ingest, enriched = _ingest_and_enriched(spark, base_dir)
+    return composition_by_sub_region_frame(enriched, ingest)
+
+
 def _production(spark: SparkSession, base_dir: str) -> DataFrame:
     return regional_production_frame(_ingest_and_enriched(spark, base_dir)[1])
 

@@ -83,6 +83,16 @@ SELECT CAST(max(f) AS INTEGER) AS common_start FROM (SELECT min(year) AS f FROM
 
 ENERGY_COMPOSITION_BY_REGION_SQL = _BASE + "SELECT * FROM composition"
 
+ENERGY_COMPOSITION_BY_SUB_REGION_SQL = _BASE + """
+SELECT s.region, s.sub_region, s.year, s.variable, s.variable_ord, v.label, s.total_prod, s.share FROM (
+  SELECT *, total_prod / nullif(sum(total_prod) OVER (PARTITION BY region, sub_region, year), 0) * 100 AS share
+  FROM (SELECT region, sub_region, year, variable, variable_ord, sum(value) AS total_prod
+        FROM enriched WHERE variable_ord <> 9
+        GROUP BY region, sub_region, year, variable, variable_ord)) s
+JOIN (SELECT DISTINCT variable, label FROM ingest) v ON s.variable = v.variable
+WHERE s.sub_region <> '' AND s.share IS NOT NULL
+"""
+
 ENERGY_COMPOSITION_BY_COUNTRY_SQL = _BASE + """
 SELECT iso3c, country, year, variable, variable_ord, total_prod, share FROM (
   SELECT *, total_prod / nullif(sum(total_prod) OVER (PARTITION BY iso3c, year), 0) * 100 AS share

@@ -207,16 +207,37 @@ def feed_quality_frame(feed: DataFrame, late_days: int = 30) -> DataFrame:
     )
 
 
-def recovery_frame(current: DataFrame, base_year: int = 2019, from_year: int = 2020) -> DataFrame:
-    """Monthly flights from ``from_year`` on against the same month of ``base_year``."""
-    monthly = _monthly_by_code(current).withColumnRenamed("flights", "tot")
+def _against_base_year(monthly: DataFrame, key: str, base_year: int, from_year: int) -> DataFrame:
+    """Monthly ``tot`` per ``key`` from ``from_year`` on beside the same calendar month of ``base_year``.
+
+    Both sides are monthly rollups (keys x months), so the self-join on key and
+    calendar month joins reduced rows only.
+    """
     recent = monthly.where(F.year("month") >= from_year)
     base = monthly.where(F.year("month") == base_year).select(
-        F.col("apt_icao").alias("_code"), F.month("month").alias("_m"), F.col("tot").alias("base")
+        F.col(key).alias("_key"), F.month("month").alias("_m"), F.col("tot").alias("base")
     )
-    on = (F.col("apt_icao") == F.col("_code")) & (F.month(F.col("month")) == F.col("_m"))
+    on = (F.col(key) == F.col("_key")) & (F.month(F.col("month")) == F.col("_m"))
     joined = recent.join(base, on, "left")
-    return joined.select("apt_icao", "month", "tot", "base", percent(F.col("tot"), F.col("base")).alias("recovery"))
+    return joined.select(key, "month", "tot", "base", percent(F.col("tot"), F.col("base")).alias("recovery"))
+
+
+def recovery_frame(current: DataFrame, base_year: int = 2019, from_year: int = 2020) -> DataFrame:
+    """Monthly flights per airport from ``from_year`` on against the same month of ``base_year``."""
+    monthly = _monthly_by_code(current).withColumnRenamed("flights", "tot")
+    return _against_base_year(monthly, "apt_icao", base_year, from_year)
+
+
+def state_recovery_frame(current: DataFrame, base_year: int = 2019, from_year: int = 2020) -> DataFrame:
+    """Monthly flights per state from ``from_year`` on against the same month of ``base_year``.
+
+    A state's month sums the current rows of all its airports, so airports
+    that stopped or started reporting move the state figure as they do traffic.
+    """
+    monthly = current.groupBy("state_name", month_start(F.col("flt_date")).alias("month")).agg(
+        F.sum("flt_tot_1").alias("tot")
+    )
+    return _against_base_year(monthly, "state_name", base_year, from_year)
 
 
 def ifr_share_frame(current: DataFrame) -> DataFrame:
@@ -385,6 +406,11 @@ def airport_recovery_vs_2019(spark: SparkSession, base_dir: str) -> DataFrame:
     return recovery_frame(_current(spark, base_dir))
 
 
+def state_monthly_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly state flights from 2020 on as a percentage of the same month of 2019."""
+    return state_recovery_frame(_current(spark, base_dir))
+
+
 def airport_ifr_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly instrument-flight share per airport."""
     return ifr_share_frame(_current(spark, base_dir))

@@ -88,6 +88,16 @@ FROM monthly_code r LEFT JOIN monthly_code b
 WHERE year(r.month) >= 2020
 """
 
+STATE_MONTHLY_RECOVERY_SQL = _BASE + """,
+monthly_state AS (
+  SELECT state_name, CAST(date_trunc('month', flt_date) AS DATE) AS month, CAST(sum(flt_tot_1) AS BIGINT) AS flights
+  FROM current GROUP BY ALL)
+SELECT r.state_name, r.month, r.flights AS tot, b.flights AS base, r.flights * 100.0 / nullif(b.flights, 0) AS recovery
+FROM monthly_state r LEFT JOIN monthly_state b
+  ON b.state_name = r.state_name AND year(b.month) = 2019 AND month(b.month) = month(r.month)
+WHERE year(r.month) >= 2020
+"""
+
 AIRPORT_IFR_SHARE_SQL = _BASE + """
 SELECT apt_icao, CAST(date_trunc('month', flt_date) AS DATE) AS month, count(*) AS days,
        CAST(sum(flt_tot_ifr_2) AS BIGINT) AS ifr, CAST(sum(flt_tot_1) AS BIGINT) AS tot,

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.numbers import percent
@@ -29,6 +29,7 @@ from panelkit.sources.sinks import replace_table
 
 CUTOFF = dt.date(2020, 2, 1)
 HORIZON = 28
+HOLDOUT = 12
 SEASON = 12
 KEY = "apt_name"
 
@@ -139,40 +140,99 @@ def airport_lost_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     return lost_flights_frame(actual_vs_forecast_frame(monthly, points))
 
 
-def _fixed(spark: SparkSession, base_dir: str, spec: Spec, eligible) -> DataFrame:
-    training = _training(spark, base_dir)
+def _eligible(name: str):
+    """Series-length rules under which each fixed-order model is defined."""
+    n, nn, distinct = F.col("_n"), F.col("_nn"), F.col("_distinct")
+    return {
+        "mean": nn >= 1,
+        "drift": (n >= 2) & (nn == n),
+        "seasonal_naive": n >= SEASON,
+        "ar1": (n >= 24) & (nn == n) & (distinct > 1),
+    }[name]
+
+
+# Fixed orders of the baseline models: white noise with mean, random walk with
+# drift, seasonal random walk, AR(1) with mean.
+FIXED_SPECS = {
+    "mean": Spec(0, 0, 0, 0, 0, 0, SEASON, True),
+    "drift": Spec(0, 1, 0, 0, 0, 0, SEASON, True),
+    "seasonal_naive": Spec(0, 0, 0, 0, 1, 0, SEASON, False),
+    "ar1": Spec(1, 0, 0, 0, 0, 0, SEASON, True),
+}
+
+
+def fixed_models_frame(training: DataFrame, name: str, horizon: int = HORIZON) -> DataFrame:
+    """Fit the fixed-order model ``name`` to every series long enough for it."""
     stats = training.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("_n"), F.count("tot").alias("_nn"),
         F.countDistinct("tot").alias("_distinct"),
     )
-    keep = stats.where(eligible).select(KEY)
-    models = models_frame(training.join(keep, KEY, "left_semi"), spec=spec)
-    return models
+    keep = stats.where(_eligible(name)).select(KEY)
+    return models_frame(training.join(keep, KEY, "left_semi"), spec=FIXED_SPECS[name], horizon=horizon)
+
+
+def holdout_split(training: DataFrame, holdout: int = HOLDOUT) -> tuple[DataFrame, DataFrame]:
+    """Each series without its last ``holdout`` months, and those months' observed values.
+
+    Months filled in by the grid are not observations, so they are left out
+    of the held-out side. The window per series holds one series (a few
+    dozen months), whatever the number of series.
+    """
+    sized = training.withColumn("_n", F.max("t").over(Window.partitionBy(KEY)))
+    fit_part = sized.where(F.col("t") <= F.col("_n") - holdout).drop("_n")
+    held = sized.where((F.col("t") > F.col("_n") - holdout) & ~F.col("filled")).select(
+        KEY, "flt_date", F.col("tot").alias("actual")
+    )
+    return fit_part, held
+
+
+def forecast_accuracy_frame(training: DataFrame, holdout: int = HOLDOUT) -> DataFrame:
+    """Held-out error per series and method: the automatic model against fixed baselines.
+
+    Every method is fitted on the series less its last ``holdout`` months and
+    forecasts those months; errors are taken on the observed held-out months.
+    MAPE leaves out months with zero actual flights.
+    """
+    fit_part, held = holdout_split(training, holdout)
+    fitted = [("auto", models_frame(fit_part, horizon=holdout))] + [
+        (name, fixed_models_frame(fit_part, name, holdout)) for name in ("mean", "drift", "seasonal_naive")
+    ]
+    points = None
+    for name, models in fitted:
+        dated = forecast_points_frame(models).select(KEY, "flt_date", F.lit(name).alias("method"), "prediction")
+        points = dated if points is None else points.unionByName(dated)
+    error = F.col("prediction") - F.col("actual")
+    matched = points.join(held, [KEY, "flt_date"], "inner").where(F.col("prediction").isNotNull() & F.col("actual").isNotNull())
+    return matched.groupBy(KEY, "method").agg(
+        F.count(F.lit(1)).cast("int").alias("months_compared"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(percent(error, F.col("actual")))).alias("mape"),
+    )
+
+
+def _fixed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return fixed_models_frame(_training(spark, base_dir), name)
 
 
 def airport_mean_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fixed white noise with mean: every step forecasts the series mean."""
-    models = _fixed(spark, base_dir, Spec(0, 0, 0, 0, 0, 0, SEASON, True), F.col("_nn") >= 1)
-    return forecast_points_frame(models)
+    return forecast_points_frame(_fixed(spark, base_dir, "mean"))
 
 
 def airport_drift_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fixed random walk with drift: the last value plus h mean steps."""
-    models = _fixed(spark, base_dir, Spec(0, 1, 0, 0, 0, 0, SEASON, True), (F.col("_n") >= 2) & (F.col("_nn") == F.col("_n")))
-    return forecast_points_frame(models)
+    return forecast_points_frame(_fixed(spark, base_dir, "drift"))
 
 
 def airport_seasonal_naive_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fixed seasonal random walk: each month repeats its value of the last year."""
-    models = _fixed(spark, base_dir, Spec(0, 0, 0, 0, 1, 0, SEASON, False), F.col("_n") >= SEASON)
-    return forecast_points_frame(models)
+    return forecast_points_frame(_fixed(spark, base_dir, "seasonal_naive"))
 
 
 def airport_ar1_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fixed AR(1) with mean fitted by exact maximum likelihood per series."""
-    eligible = (F.col("_n") >= 24) & (F.col("_nn") == F.col("_n")) & (F.col("_distinct") > 1)
-    models = _fixed(spark, base_dir, Spec(1, 0, 0, 0, 0, 0, SEASON, True), eligible)
-    fitted = models.where(F.col("status") == "ok")
+    fitted = _fixed(spark, base_dir, "ar1").where(F.col("status") == "ok")
     return fitted.select(
         KEY,
         F.col("coefficients")[0].alias("ar1"),
@@ -180,3 +240,13 @@ def airport_ar1_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
         "sigma2",
         "n_obs",
     )
+
+
+def airport_forecast_accuracy(spark: SparkSession, base_dir: str, holdout: int = HOLDOUT) -> DataFrame:
+    """Held-out MAE, RMSE and MAPE of each airport's automatic model and fixed baselines.
+
+    The last ``holdout`` pre-pandemic months of every training series are kept
+    back, so the comparison says how far the counterfactual forecast can be
+    trusted before it is used to count lost flights.
+    """
+    return forecast_accuracy_frame(_training(spark, base_dir), holdout)

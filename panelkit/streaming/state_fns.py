@@ -8,40 +8,6 @@ from __future__ import annotations
 import pandas as pd
 
 
-def _rank(reported, tot, dep, arr):
-    def part(v):
-        missing = v is None or (isinstance(v, float) and pd.isna(v))
-        return (0, 0) if missing else (1, int(v))
-
-    return (int(reported), *part(tot), *part(dep), *part(arr))
-
-
-def _none_if_na(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def keep_best(key, batches, state):
-    """Keep the current row of one airport and day; emit it when its period closes."""
-    if state.hasTimedOut:
-        reported, tot, dep, arr, state_name, close_ms = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {"apt_icao": [key[0]], "flt_date": [key[1]], "state_name": [state_name], "flt_tot_1": [tot]}
-        ).astype({"flt_tot_1": "Int64"})
-        return
-    best = state.get if state.exists else None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            cand = (int(row.reported), _none_if_na(row.flt_tot_1), _none_if_na(row.flt_dep_1),
-                    _none_if_na(row.flt_arr_1), row.state_name, int(row.close_ms))
-            if best is None or _rank(*cand[:4]) > _rank(*best[:4]):
-                best = cand
-    if best is not None:
-        state.update(best)
-        watermark = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(best[5], watermark + 1))
-
-
 _DAY_COLUMNS = ["day", "reported", "flt_tot_1", "flt_dep_1", "flt_arr_1", "state_name", "close_ms"]
 
 

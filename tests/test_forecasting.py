@@ -111,3 +111,64 @@ def test_fixed_forecasts_have_28_steps_per_series(spark, data_root, name):
     out = getattr(fc, name)(spark, base)
     counts = {r["apt_name"]: r["n"] for r in out.groupBy("apt_name").count().withColumnRenamed("count", "n").collect()}
     assert counts and set(counts.values()) == {28}
+
+
+def _held_out_errors(values, skip_positions, holdout, method):
+    """Brute-force MAE and MAPE of a closed-form baseline on one gap-free-grid series."""
+    y = [0 if i in skip_positions else v for i, v in enumerate(values)]
+    train, test = y[: len(y) - holdout], y[len(y) - holdout :]
+    if method == "mean":
+        preds = [sum(train) / len(train)] * holdout
+    else:
+        preds = [train[len(train) - 12 + (h % 12)] for h in range(holdout)]
+    observed = [
+        (p, a) for i, (p, a) in enumerate(zip(preds, test)) if len(train) + i not in skip_positions
+    ]
+    mae = sum(abs(p - a) for p, a in observed) / len(observed)
+    pct = [abs(p - a) / abs(a) * 100 for p, a in observed if a != 0]
+    return len(observed), mae, (sum(pct) / len(pct) if pct else None)
+
+
+def test_forecast_accuracy_against_brute_force(spark):
+    """Baseline errors equal a direct computation; filled and zero months are handled.
+
+    The series are made up for the test: a seasonal one, one with a month
+    missing inside the held-out year, one with a zero month there, and one
+    too short to keep anything for fitting.
+    """
+    y = [int(v) for v in _seasonal(49)]
+    start = dt.date(2016, 1, 1)
+    missing = dt.date(2019, 6, 1)
+    zero_y = list(y)
+    zero_y[44] = 0
+    rows = _monthly(spark, "plain", start, y)
+    rows += _monthly(spark, "holey", start, y, skip={missing})
+    rows += _monthly(spark, "zero", start, zero_y)
+    rows += _monthly(spark, "short", dt.date(2019, 4, 1), y[:10])
+    monthly = spark.createDataFrame(rows, "apt_name string, flt_date date, tot bigint")
+    out = {(r["apt_name"], r["method"]): r for r in fc.forecast_accuracy_frame(fc.training_frame(monthly), 12).collect()}
+
+    assert not any(name == "short" for name, _ in out)
+    assert {m for name, m in out if name == "plain"} == {"auto", "mean", "drift", "seasonal_naive"}
+    cases = {"plain": (y, set()), "holey": (y, {41}), "zero": (zero_y, set())}
+    for name, (values, skipped) in cases.items():
+        for method in ("mean", "seasonal_naive"):
+            n, mae, mape = _held_out_errors(values, skipped, 12, method)
+            row = out[(name, method)]
+            assert row["months_compared"] == n
+            assert row["mae"] == pytest.approx(mae, rel=1e-6)
+            assert row["mape"] == pytest.approx(mape, rel=1e-6)
+    assert out[("holey", "auto")]["months_compared"] == 11
+    assert out[("plain", "auto")]["mae"] < out[("plain", "mean")]["mae"]
+
+
+def test_forecast_accuracy_job_covers_every_long_series(spark, data_root):
+    base = str(data_root / "sf0.001")
+    training = fc.airport_training_series(spark, base)
+    long_enough = {
+        r["apt_name"] for r in training.groupBy("apt_name").count().where("count > 24").collect()
+    }
+    out = fc.airport_forecast_accuracy(spark, base)
+    seen = {r["apt_name"] for r in out.where("method = 'mean'").select("apt_name").collect()}
+    assert long_enough and long_enough <= seen
+    assert out.where("mae < 0 or rmse < mae - 1e-9").count() == 0
