@@ -210,16 +210,15 @@ def feed_quality_frame(feed: DataFrame, late_days: int = 30) -> DataFrame:
 def _against_base_year(monthly: DataFrame, key: str, base_year: int, from_year: int) -> DataFrame:
     """Monthly ``tot`` per ``key`` from ``from_year`` on beside the same calendar month of ``base_year``.
 
-    Both sides are monthly rollups (keys x months), so the self-join on key and
-    calendar month joins reduced rows only.
+    The base value comes from a window over the rollup partitioned by key and
+    calendar month (one row per year in each partition), so the feed behind
+    the rollup is read once rather than once per side of a self-join.
     """
-    recent = monthly.where(F.year("month") >= from_year)
-    base = monthly.where(F.year("month") == base_year).select(
-        F.col(key).alias("_key"), F.month("month").alias("_m"), F.col("tot").alias("base")
-    )
-    on = (F.col(key) == F.col("_key")) & (F.month(F.col("month")) == F.col("_m"))
-    joined = recent.join(base, on, "left")
-    return joined.select(key, "month", "tot", "base", percent(F.col("tot"), F.col("base")).alias("recovery"))
+    same_month = Window.partitionBy(key, F.month("month"))
+    in_base = (F.year("month") == base_year) & F.col(key).isNotNull()
+    with_base = monthly.withColumn("base", F.max(F.when(in_base, F.col("tot"))).over(same_month))
+    recent = with_base.where(F.year("month") >= from_year)
+    return recent.select(key, "month", "tot", "base", percent(F.col("tot"), F.col("base")).alias("recovery"))
 
 
 def recovery_frame(current: DataFrame, base_year: int = 2019, from_year: int = 2020) -> DataFrame:

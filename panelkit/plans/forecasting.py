@@ -93,6 +93,15 @@ def _monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_by_name_frame(current_rows_frame(valid_rows_frame(read_feed(spark, base_dir))))
 
 
+def _monthly_materialised(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly totals checkpointed once, for jobs that read them for both fits and actuals.
+
+    The rollup is small (names x months) next to the feed it comes from, so
+    storing it once saves a second pass over the feed.
+    """
+    return _monthly(spark, base_dir).checkpoint(eager=True)
+
+
 def _training(spark: SparkSession, base_dir: str) -> DataFrame:
     return training_frame(_monthly(spark, base_dir))
 
@@ -126,7 +135,7 @@ def flights_actual_vs_forecast(
     spark: SparkSession, base_dir: str, airports: Sequence[str] | None = None, table_root: str | None = None
 ) -> DataFrame:
     """Actuals beside the counterfactual forecast, stored partitioned by airport name."""
-    monthly = _monthly(spark, base_dir)
+    monthly = _monthly_materialised(spark, base_dir)
     points = forecast_points_frame(models_frame(training_frame(monthly)))
     matched = actual_vs_forecast_frame(monthly, points, airports)
     root = table_root or f"{work_root(spark)}/tables/flights_actual_vs_forecast"
@@ -135,7 +144,7 @@ def flights_actual_vs_forecast(
 
 def airport_lost_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flights lost against the counterfactual forecast, February 2020 to May 2022."""
-    monthly = _monthly(spark, base_dir)
+    monthly = _monthly_materialised(spark, base_dir)
     points = forecast_points_frame(models_frame(training_frame(monthly)))
     return lost_flights_frame(actual_vs_forecast_frame(monthly, points))
 
@@ -193,7 +202,9 @@ def forecast_accuracy_frame(training: DataFrame, holdout: int = HOLDOUT) -> Data
     forecasts those months; errors are taken on the observed held-out months.
     MAPE leaves out months with zero actual flights.
     """
-    fit_part, held = holdout_split(training, holdout)
+    # Four fitting passes and the held-out side read the series: materialise
+    # it once (session checkpoint folder) instead of rebuilding it from the feed.
+    fit_part, held = holdout_split(training.checkpoint(eager=True), holdout)
     fitted = [("auto", models_frame(fit_part, horizon=holdout))] + [
         (name, fixed_models_frame(fit_part, name, holdout)) for name in ("mean", "drift", "seasonal_naive")
     ]
