@@ -172,9 +172,16 @@ def _monthly_by_code(current: DataFrame) -> DataFrame:
     )
 
 
-def common_start_panel_frame(current: DataFrame) -> DataFrame:
-    """Monthly airport panel from the latest first month of any airport."""
+def common_start_panel_frame(current: DataFrame, materialise: bool = True) -> DataFrame:
+    """Monthly airport panel from the latest first month of any airport.
+
+    The panel is read twice, by the scalar start and by the trim; with
+    ``materialise`` the rollup (airports x months) is checkpointed once so the
+    feed behind it is read once.
+    """
     monthly = _monthly_by_code(current)
+    if materialise:
+        monthly = monthly.checkpoint(eager=True)
     start = monthly.groupBy("apt_icao").agg(F.min("month").alias("_first")).agg(F.max("_first")).scalar()
     return monthly.where(F.col("month") >= start).withColumn("common_start", start)
 

@@ -113,7 +113,7 @@ def airport_training_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def airport_series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Months missing inside each airport name's monthly series."""
-    return series_gaps(_monthly(spark, base_dir), KEY, "flt_date")
+    return series_gaps(_monthly_materialised(spark, base_dir), KEY, "flt_date")
 
 
 def airport_differencing_orders(spark: SparkSession, base_dir: str) -> DataFrame:
