@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,7 +92,7 @@ REJECT_SCHEMA = T.StructType(
 )
 
 
-def _ingest_batch(clean_root: str, reject_root: str) -> Callable[[DataFrame, int], None]:
+def _ingest_batch(clean_root: str, reject_root: str, files_per_month: int = 4) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch_once(rejects_frame(batch), reject_root, batch_id)
@@ -103,11 +103,21 @@ def _ingest_batch(clean_root: str, reject_root: str) -> Callable[[DataFrame, int
             ROW_KEY,
             month_start(F.col("_day")).alias("month"),
         )
-        months = rows.select("month").distinct()
-        stored = read_batches(spark, clean_root, CLEAN_STORED_SCHEMA, partition_by=["month"]).select("month", ROW_KEY)
-        seen = stored.join(months, "month", "left_semi")
-        fresh = rows.join(seen, ["month", ROW_KEY], "left_anti")
-        write_batch_once(fresh, clean_root, batch_id, partition_by=["month"])
+        # The batch's rows feed both the month list and the anti-join; keep
+        # them (one micro-batch, bounded by the trigger) instead of parsing,
+        # hashing and deduplicating the files twice. A lost block is rebuilt
+        # from the batch's source files.
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            months = rows.select("month").distinct()
+            stored = read_batches(spark, clean_root, CLEAN_STORED_SCHEMA, partition_by=["month"]).select("month", ROW_KEY)
+            seen = stored.join(months, "month", "left_semi")
+            fresh = rows.join(seen, ["month", ROW_KEY], "left_anti")
+            # A few files per month (hash buckets of the row key), as in the batch ingest.
+            bucket = F.pmod(F.xxhash64(F.col(ROW_KEY)), F.lit(files_per_month))
+            write_batch_once(fresh.repartition("month", bucket), clean_root, batch_id, partition_by=["month"])
+        finally:
+            rows.unpersist()
 
     return handle
 
