@@ -177,12 +177,16 @@ def gender_share_frame(appended: DataFrame) -> DataFrame:
     return sides.withColumn("women_share", percent(F.col("women"), F.col("men") + F.col("women")))
 
 
-def growth_class_frame(appended: DataFrame, base: int = 2015, end: int = 2021) -> DataFrame:
-    """Growing or shrinking occupations by men and women employed in two years."""
+def _two_year_sums(appended: DataFrame, base: int, end: int) -> DataFrame:
+    """Men and women employed per occupation, year and group in the two years."""
     years = _men_women(appended).where(F.col("year").isin(base, end))
-    totals = years.groupBy("minor_occupation").agg(
-        (F.sum(F.when(F.col("year") == base, F.col("employ_n"))) / 1000.0).alias("total_base"),
-        (F.sum(F.when(F.col("year") == end, F.col("employ_n"))) / 1000.0).alias("total_end"),
+    return years.groupBy("minor_occupation", "year", "race_gender").agg(F.sum("employ_n").alias("_n"))
+
+
+def _classes_from_sums(sums: DataFrame, base: int, end: int) -> DataFrame:
+    totals = sums.groupBy("minor_occupation").agg(
+        (F.sum(F.when(F.col("year") == base, F.col("_n"))) / 1000.0).alias("total_base"),
+        (F.sum(F.when(F.col("year") == end, F.col("_n"))) / 1000.0).alias("total_end"),
         F.max(F.col("year") == base).alias("_has_base"),
         F.max(F.col("year") == end).alias("_has_end"),
     )
@@ -197,10 +201,18 @@ def growth_class_frame(appended: DataFrame, base: int = 2015, end: int = 2021) -
     )
 
 
+def growth_class_frame(appended: DataFrame, base: int = 2015, end: int = 2021) -> DataFrame:
+    """Growing or shrinking occupations by men and women employed in two years."""
+    return _classes_from_sums(_two_year_sums(appended, base, end), base, end)
+
+
 def trend_pyramid_frame(appended: DataFrame, base: int = 2015, end: int = 2021) -> DataFrame:
-    """Men positive and women negative per occupation and year, with the class."""
-    years = _men_women(appended).where(F.col("year").isin(base, end))
-    sums = years.groupBy("minor_occupation", "year", "race_gender").agg(F.sum("employ_n").alias("_n"))
+    """Men positive and women negative per occupation and year, with the class.
+
+    The class is derived from the same per-group sums, so the employment
+    table is read and reduced once.
+    """
+    sums = _two_year_sums(appended, base, end)
     signed = sums.withColumn(
         "employ_n",
         F.when(F.col("race_gender") == "Men", F.col("_n") / 1000.0).when(
@@ -209,7 +221,7 @@ def trend_pyramid_frame(appended: DataFrame, base: int = 2015, end: int = 2021)
     )
     per_year = Window.partitionBy("minor_occupation", "year")
     totals = signed.withColumn("total_employees", F.sum(F.abs(F.col("employ_n"))).over(per_year))
-    classes = growth_class_frame(appended, base, end).select("minor_occupation", "growing_occupation")
+    classes = _classes_from_sums(sums, base, end).select("minor_occupation", "growing_occupation")
     joined = totals.join(classes, "minor_occupation", "inner")
     return joined.select(
         "minor_occupation",
