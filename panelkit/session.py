@@ -9,15 +9,26 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "panelkit", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    app: str = "panelkit",
+    shuffle_partitions: int = 8,
+    driver_memory: str | None = None,
+) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     On a cluster, pass the cluster's master and size ``shuffle_partitions`` so
     that one shuffle partition stays around 128-256 MB at the target scale;
     adaptive execution then coalesces small partitions and splits skewed ones.
+    ``driver_memory`` (such as ``"12g"``) only applies when this call starts
+    the JVM; in local mode that JVM also runs every task, so it is the memory
+    the tasks share.
     """
+    builder = SparkSession.builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
