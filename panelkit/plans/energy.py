@@ -210,19 +210,35 @@ def _two_year_pivot(production: DataFrame, base: int, end: int, value: str) -> D
     )
 
 
+def source_class(name: F.Column) -> F.Column:
+    """Class of a source by its display name: fossil first, then renewables, else NULL."""
+    return F.when(name.rlike(FOSSIL_PATTERN), F.lit("Fossil Energy")).when(
+        name.rlike(RENEWABLE_PATTERN), F.lit("Renewables")
+    )
+
+
 def change_by_class_frame(production: DataFrame, base: int = 2000, end: int = 2020) -> DataFrame:
     """Absolute production change between two years per region and class of source."""
     pivot = _two_year_pivot(production, base, end, "total_prod").where(F.col("_has_end"))
-    name = F.col("variable")
-    classed = pivot.withColumn(
-        "type",
-        F.when(name.rlike(FOSSIL_PATTERN), F.lit("Fossil Energy")).when(
-            name.rlike(RENEWABLE_PATTERN), F.lit("Renewables")
-        ),
-    ).withColumn("change", F.col("_end") - F.col("_base"))
+    classed = pivot.withColumn("type", source_class(F.col("variable"))).withColumn(
+        "change", F.col("_end") - F.col("_base")
+    )
     return classed.groupBy("region", "type").agg(F.sum("change").alias("total_change"))
 
 
+def class_share_by_year_frame(production: DataFrame) -> DataFrame:
+    """Production and percentage share of each class of source per region and year.
+
+    The yearly series behind the two-year class change: the per-source rollup
+    is reduced again by class, and shares are taken within region and year
+    (NULL where the year's production is 0).
+    """
+    classed = production.groupBy("region", "year", source_class(F.col("variable")).alias("type")).agg(
+        F.sum("total_prod").alias("total_prod")
+    )
+    return share_of_group(classed, "total_prod", ["region", "year"]).select("region", "year", "type", "total_prod", "share")
+
+
 def total_growth_frame(production: DataFrame, base: int = 2000, end: int = 2020) -> DataFrame:
     """Percentage growth of the regional total between two years."""
     years = production.where(F.col("year").isin(base, end))
@@ -462,6 +478,11 @@ def change_by_class(spark: SparkSession, base_dir: str, base: int = 2000, end: i
     return change_by_class_frame(_production(spark, base_dir), base, end)
 
 
+def energy_class_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fossil and renewable shares of production per region and year."""
+    return class_share_by_year_frame(_production(spark, base_dir))
+
+
 def total_growth(spark: SparkSession, base_dir: str, base: int = 2000, end: int = 2020) -> DataFrame:
     """Growth of the regional total between two years."""
     return total_growth_frame(_production(spark, base_dir), base, end)

@@ -125,6 +125,17 @@ SELECT region, type, sum(change) AS total_change FROM (
 GROUP BY region, type
 """
 
+ENERGY_CLASS_SHARE_BY_YEAR_SQL = _BASE + """
+SELECT region, year, type, total_prod,
+       total_prod / nullif(sum(total_prod) OVER (PARTITION BY region, year), 0) * 100 AS share
+FROM (
+  SELECT region, year,
+         CASE WHEN regexp_matches(variable, 'coal|gas|oil') THEN 'Fossil Energy'
+              WHEN regexp_matches(variable, 'hydro|renewables|solar|wind|nuclear') THEN 'Renewables' END AS type,
+         sum(total_prod) AS total_prod
+  FROM production GROUP BY ALL)
+"""
+
 TOTAL_GROWTH_SQL = _BASE + """
 SELECT region, total_base, total_end, (total_end - total_base) / total_base * 100 AS growth_pct FROM (
   SELECT region,
