@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.categorical import recode
+from panelkit.functions.labels import signed_points
 from panelkit.functions.numbers import is_plain_decimal, pct_change, percent, plain_decimal_value, truncated_thousands
 from panelkit.functions.text import breaks_to_spaces, remove_all
 from panelkit.operators.reshape import flatten_header, sections_to_column
@@ -177,6 +178,23 @@ def gender_share_frame(appended: DataFrame) -> DataFrame:
     return sides.withColumn("women_share", percent(F.col("women"), F.col("men") + F.col("women")))
 
 
+def women_share_shift_frame(appended: DataFrame, base: int = 2015, end: int = 2021) -> DataFrame:
+    """Change of the women's share per occupation between two years, in percentage points.
+
+    Occupations need a share in both years; the change carries a signed
+    ``+1.2 pp`` label like the electricity share shifts.
+    """
+    shares = gender_share_frame(appended.where(F.col("year").isin(base, end)))
+    both = shares.groupBy("minor_occupation").agg(
+        F.max(F.when(F.col("year") == base, F.col("women_share"))).alias("share_base"),
+        F.max(F.when(F.col("year") == end, F.col("women_share"))).alias("share_end"),
+    ).where(F.col("share_base").isNotNull() & F.col("share_end").isNotNull())
+    shift = F.col("share_end") - F.col("share_base")
+    return both.select(
+        "minor_occupation", "share_base", "share_end", shift.alias("pp_change"), signed_points(shift).alias("pp_label")
+    )
+
+
 def _two_year_sums(appended: DataFrame, base: int, end: int) -> DataFrame:
     """Men and women employed per occupation, year and group in the two years."""
     years = _men_women(appended).where(F.col("year").isin(base, end))
@@ -338,6 +356,11 @@ def occupation_display_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return display_labels_frame(_appended(spark, base_dir))
 
 
+def occupation_women_share_shift(spark: SparkSession, base_dir: str, base: int = 2015, end: int = 2021) -> DataFrame:
+    """Percentage-point change in the women's share of each occupation between two years."""
+    return women_share_shift_frame(_appended(spark, base_dir), base, end)
+
+
 def occupation_gender_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of women per occupation and year."""
     return gender_share_frame(_appended(spark, base_dir))

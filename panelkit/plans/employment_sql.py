@@ -140,6 +140,28 @@ SELECT minor_occupation, year, men, women, women / nullif(men + women, 0) * 100.
   FROM appended WHERE race_gender IN ('Men', 'Women') GROUP BY minor_occupation, year)
 """
 
+OCCUPATION_WOMEN_SHARE_SHIFT_SQL = _ALL + """,
+shares AS (
+  SELECT minor_occupation, year, women / nullif(men + women, 0) * 100.0 AS women_share FROM (
+    SELECT minor_occupation, year,
+           sum(CASE WHEN race_gender = 'Men' THEN employ_n END) AS men,
+           sum(CASE WHEN race_gender = 'Women' THEN employ_n END) AS women
+    FROM appended WHERE race_gender IN ('Men', 'Women') AND year IN (2015, 2021)
+    GROUP BY minor_occupation, year)),
+both_years AS (
+  SELECT minor_occupation,
+         max(CASE WHEN year = 2015 THEN women_share END) AS share_base,
+         max(CASE WHEN year = 2021 THEN women_share END) AS share_end
+  FROM shares GROUP BY minor_occupation)
+SELECT minor_occupation, share_base, share_end, share_end - share_base AS pp_change,
+       CASE WHEN share_end - share_base >= 0 THEN '+' ELSE '' END
+         || CASE WHEN round_even(share_end - share_base, 1) = 0 THEN '0'
+                 ELSE regexp_replace(regexp_replace(
+                        CAST(CAST(round_even(share_end - share_base, 1) AS DECIMAL(38, 1)) AS VARCHAR), '0+$', ''), '\\.$', '') END
+         || ' pp' AS pp_label
+FROM both_years WHERE share_base IS NOT NULL AND share_end IS NOT NULL
+"""
+
 _GROWTH_CLASS = """,
 growth_class AS (
   SELECT minor_occupation, total_base, total_end,
