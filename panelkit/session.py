@@ -49,8 +49,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can
     reach; jobs put their checkpoints, stream state and written tables under
-    it. Only a session without that setting (a laptop or a test) gets a
-    private temporary folder.
+    it. Only a local session without that setting (a laptop or a test) gets
+    a private temporary folder; a cluster session without it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +58,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder every executor can reach (shared storage); "
+                "checkpoints, stream state and written tables go there"
+            )
         configured = tempfile.mkdtemp(prefix="panelkit-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
