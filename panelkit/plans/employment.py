@@ -94,14 +94,17 @@ def report_long_frame(cells: DataFrame) -> DataFrame:
         truncated_thousands(F.col("value")).alias("employ_n"),
         report_year(F.col("file")).alias("year"),
     )
-    # The industry total sums the TOTAL section of the industry's year. A window
-    # over (year, industry) -- one industry's cells of one year -- attaches it
-    # without a self-join that would build the long rows twice. NULL keys match
-    # nothing, as in a join.
-    keyed = F.col("year").isNotNull() & F.col("industry").isNotNull()
-    in_total = keyed & (F.col("race_gender") == TOTAL_SECTION)
-    total = F.sum(F.when(in_total, F.col("employ_n"))).over(Window.partitionBy("year", "industry"))
-    joined = numeric.withColumn("industry_total", F.when(keyed, total))
+    # Totals are reduced (map-side partial sums) to one row per year and
+    # industry before the join, so a hot industry-year never lands in one
+    # task; the small totals side is broadcast once measured below the
+    # threshold. A window over (year, industry) would read the cells once
+    # but hold a whole industry-year in one partition.
+    totals = (
+        numeric.where(F.col("race_gender") == TOTAL_SECTION)
+        .groupBy("year", "industry")
+        .agg(F.sum("employ_n").alias("industry_total"))
+    )
+    joined = numeric.join(totals, ["year", "industry"], "left")
     return joined.select(
         "file", "row_idx", "col_idx", "industry", "major_occupation", "minor_occupation",
         "race_gender", "industry_total", "employ_n", "year",
