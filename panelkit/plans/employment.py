@@ -172,9 +172,9 @@ def display_labels_frame(appended: DataFrame) -> DataFrame:
     return names.withColumn("occupation_label", recode(F.col("minor_occupation"), OCCUPATION_LABELS))
 
 
-def gender_share_frame(appended: DataFrame) -> DataFrame:
-    """Share of women among men and women per occupation and year."""
-    sides = _men_women(appended).groupBy("minor_occupation", "year").agg(
+def gender_share_frame(appended: DataFrame, by: str = "minor_occupation") -> DataFrame:
+    """Share of women among men and women per ``by`` (occupation by default) and year."""
+    sides = _men_women(appended).groupBy(by, "year").agg(
         F.sum(F.when(F.col("race_gender") == "Men", F.col("employ_n"))).alias("men"),
         F.sum(F.when(F.col("race_gender") == "Women", F.col("employ_n"))).alias("women"),
     )
@@ -364,6 +364,11 @@ def occupation_women_share_shift(spark: SparkSession, base_dir: str, base: int =
     return women_share_shift_frame(_appended(spark, base_dir), base, end)
 
 
+def industry_women_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of women among men and women employed per industry and year."""
+    return gender_share_frame(_appended(spark, base_dir), by="industry")
+
+
 def occupation_gender_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of women per occupation and year."""
     return gender_share_frame(_appended(spark, base_dir))

@@ -140,6 +140,14 @@ SELECT minor_occupation, year, men, women, women / nullif(men + women, 0) * 100.
   FROM appended WHERE race_gender IN ('Men', 'Women') GROUP BY minor_occupation, year)
 """
 
+INDUSTRY_WOMEN_SHARE_SQL = _ALL + """
+SELECT industry, year, men, women, women / nullif(men + women, 0) * 100.0 AS women_share FROM (
+  SELECT industry, year,
+         CAST(sum(CASE WHEN race_gender = 'Men' THEN employ_n END) AS BIGINT) AS men,
+         CAST(sum(CASE WHEN race_gender = 'Women' THEN employ_n END) AS BIGINT) AS women
+  FROM appended WHERE race_gender IN ('Men', 'Women') GROUP BY industry, year)
+"""
+
 OCCUPATION_WOMEN_SHARE_SHIFT_SQL = _ALL + """,
 shares AS (
   SELECT minor_occupation, year, women / nullif(men + women, 0) * 100.0 AS women_share FROM (
