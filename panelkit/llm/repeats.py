@@ -112,7 +112,7 @@ def show_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def repeated_windows(surroundings: DataFrame) -> DataFrame:
-    """Runs (``start``, ``stop``) of window starts in each document whose windows occur elsewhere too.
+    """The bytes (from ``start`` to before ``stop``) of each document that are in windows which occur elsewhere too.
 
     Cores with equal surroundings are one form. If a form occurs twice, all its
     windows are repeated. The windows of a form that occurs once are
@@ -125,30 +125,30 @@ def repeated_windows(surroundings: DataFrame) -> DataFrame:
         F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("near", "far", "before", "after"))
     )
     forms = store(forms, "passage-forms")
-    mixed = forms.groupBy("core").agg(F.count("*").alias("forms")).where("forms > 1")
+    mixed = store(forms.groupBy("core").agg(F.count("*").alias("forms")).where("forms > 1"), "passage-mixed")
     windows = forms.join(mixed, "core", "left_semi").withColumn("reach", F.explode(F.sequence("near", "far")))
     inside = F.xxhash64(
         "core", "reach", F.expr("substring(before, far - reach + 1, reach)"), F.expr(f"substring(after, 1, {STEP - 1} - reach)")
     )
     windows = store(windows.select("form", "n", "reach", inside.alias("window")), "passage-windows")
-    shared = windows.groupBy("window").agg(F.count("*").alias("forms")).where("forms > 1")
-    partly = windows.where("n = 1").join(shared, "window", "left_semi").groupBy("form").agg(F.collect_set("reach").alias("reaches"))
-    wholly = forms.where("n > 1").select("form", F.sequence("near", "far").alias("reaches"))
-    found = placed.select(*KEY, "at", "form").join(wholly.unionByName(partly), "form")
-    return found.groupBy(*KEY).agg(F.collect_list(F.struct("at", "reaches")).alias("windows"))
+    shared = store(windows.groupBy("window").agg(F.count("*").alias("forms")).where("forms > 1"), "passage-shared")
+    partly = windows.where("n = 1").join(shared, "window", "left_semi").select("form", F.col("reach").alias("near"), F.col("reach").alias("far"))
+    repeated = store(forms.where("n > 1").select("form", "near", "far").unionByName(partly), "passage-windows")
+    found = placed.select(*KEY, "at", "form").join(repeated, "form")
+    span = F.struct((F.col("at") - F.col("far")).alias("start"), (F.col("at") - F.col("near") + LENGTH).alias("stop"))
+    return found.groupBy(*KEY).agg(F.collect_list(span).alias("spans"))
 
 
-def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove every byte of the repeated windows; the kept bytes are given as well."""
+def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Remove every byte of the spans, which may overlap; the kept bytes are given as well."""
     for batch in batches:
-        columns = (batch.column(c).to_pylist() for c in (*KEY, "text", "windows"))
-        rows = []
-        for doc_id, text_hash, text, windows in zip(*columns, strict=True):
-            data = np.frombuffer(text.encode(), np.uint8)
-            edges = np.zeros(len(data) + 1, np.int64)
-            starts = np.concatenate([w["at"] - np.array(w["reaches"]) for w in windows])
-            np.add.at(edges, starts, 1)
-            np.add.at(edges, starts + LENGTH, -1)
+        lists = batch.column("spans")
+        starts, stops = (lists.values.field(side).to_numpy() for side in ("start", "stop"))
+        offsets, rows = lists.offsets.to_numpy(), []
+        keys = (batch.column(c).to_pylist() for c in KEY)
+        for doc_id, text_hash, text, a, b in zip(*keys, batch.column("text"), offsets[:-1], offsets[1:], strict=True):
+            data = np.frombuffer(text.as_py().encode(), np.uint8)
+            edges = np.bincount(starts[a:b], minlength=len(data) + 1) - np.bincount(stops[a:b], minlength=len(data) + 1)
             covered = np.cumsum(edges[:-1]) > 0
             spans = int(np.count_nonzero(np.diff(covered.astype(np.int8), prepend=0) == 1))
             rows.append((doc_id, text_hash, int(covered.sum()), spans, data[~covered].tobytes()))
@@ -170,16 +170,16 @@ def remove_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     schema = f"doc_id long, text_hash long, n_bytes long, sha256 string, places {PLACES}"
     described = store(map_batches(keyed, describe_texts, schema), "passage-cores")
     places = described.select(*KEY, F.explode("places").alias("place"))
-    repeated = places.groupBy(F.col("place.core").alias("core")).count().where("count > 1")
+    repeated = store(places.groupBy(F.col("place.core").alias("core")).count().where("count > 1"), "passage-repeated")
     wanted = places.join(repeated, F.col("place.core") == F.col("core"), "left_semi")
     wanted = wanted.groupBy(*KEY).agg(F.collect_list("place").alias("places"))
     same = [F.col(f"texts.{c}").eqNullSafe(F.col(f"found.{c}")) for c in KEY]
     distinct = keyed.alias("texts").join(wanted.alias("found"), same).select("texts.*", "places")
     candidates = store(distinct, "passage-texts")
     schema = "doc_id long, text_hash long, core long, at int, near int, far int, before binary, after binary"
-    windows = repeated_windows(store(map_batches(candidates, show_surroundings, schema), "passage-surroundings"))
-    joined = candidates.drop("places").alias("texts").join(windows.alias("found"), same).select("texts.*", "windows")
-    changed = map_batches(joined, cut_windows, "doc_id long, text_hash long, n_removed long, n_spans long, kept binary")
+    spans = repeated_windows(store(map_batches(candidates, show_surroundings, schema), "passage-surroundings"))
+    joined = candidates.drop("places").alias("texts").join(spans.alias("found"), same).select("texts.*", "spans")
+    changed = map_batches(joined, cut_spans, "doc_id long, text_hash long, n_removed long, n_spans long, kept binary")
     return described.drop("places"), changed
 
 
