@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 WORDS_PER_STEP = 8_000
 DOCUMENTS_PER_STEP = 1_000
+HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def count_words(text: str | None) -> Counter[str]:
@@ -36,6 +37,14 @@ def count_words(text: str | None) -> Counter[str]:
     return found
 
 
+def hash_piece(piece: str) -> int:
+    """A 64-bit hash of the letters, which grows letter by letter."""
+    value = 0
+    for letter in piece:
+        value = (value * int(HASH_BASE) + ord(letter)) % (1 << 64)
+    return value
+
+
 class PieceModel:
     """Piece probabilities per language over a fixed vocabulary."""
 
@@ -43,17 +52,24 @@ class PieceModel:
         self.pieces, self.languages = pieces, languages
         self.probabilities = np.vstack([probabilities, np.full(len(languages), UNKNOWN), np.zeros(len(languages))])
         self.key = uuid.uuid4().hex
+        self.by_length = {}
+        for n in range(1, LONGEST_PIECE + 1):
+            own = sorted((hash_piece(piece), k) for piece, k in pieces.items() if len(piece) == n) or [(0, 0)]
+            self.by_length[n] = np.array([h for h, _ in own], np.uint64), np.array([k for _, k in own], np.int32)
 
     def lattice(self, words: list[str]) -> dict[tuple[int, int], np.ndarray]:
         """Piece between each two places of words of one length, nearest places first."""
-        length, nothing, find = len(words[0]), len(self.pieces) + 1, self.pieces.get
-        spans = [(end - n, end) for end in range(1, length + 1) for n in range(1, min(end, LONGEST_PIECE) + 1)]
-        found = np.array([find(word[start:end], nothing) for start, end in spans for word in words], np.int32)
-        found = found.reshape(len(spans), len(words))
-        for row, (start, end) in zip(found, spans, strict=True):
-            if end - start == 1:
-                row[row == nothing] = len(self.pieces)
-        return dict(zip(spans, found, strict=True))
+        length, found = len(words[0]), {}
+        letters = np.array(words, f"<U{length}").view("<u4").reshape(-1, length).T.astype(np.uint64)
+        for start in range(length):
+            hashed = np.zeros(len(words), np.uint64)
+            for n in range(1, min(length - start, LONGEST_PIECE) + 1):
+                hashed = hashed * HASH_BASE + letters[start + n - 1]
+                hashes, pieces = self.by_length[n]
+                at = np.minimum(np.searchsorted(hashes, hashed), len(hashes) - 1)
+                missing = len(self.pieces) + (n > 1)
+                found[start, start + n] = np.where(hashes[at] == hashed, pieces[at], missing)
+        return dict(sorted(found.items(), key=lambda item: item[0][1]))
 
     def forward(self, lattice: dict[tuple[int, int], np.ndarray], words: int, length: int) -> np.ndarray:
         """Probability of every beginning of every word, summed over its segmentations."""

@@ -30,8 +30,9 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
         cache, end = token_cache(tokenizer_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = cache.encode(text.as_py()) + end
+            encoded = cache.encode(batch.column("text").to_pylist())
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
+                ids += end
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):

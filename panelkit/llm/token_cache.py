@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -14,6 +16,13 @@ CHUNK = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
 RARE_SPACE = re.compile(r"[^\S \t\r\n]")
 END_OF_TEXT = "<|endoftext|>"
 CHUNKS_PER_CALL = 2_000
+TEXTS_PER_STEP = 500
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it prints, else the next one from 256 on."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {b: chr(b) for b in prints} | {b: chr(256 + n) for n, b in enumerate(b for b in range(256) if b not in prints)}
 
 
 class TokenCache:
@@ -23,34 +32,53 @@ class TokenCache:
     in one piece, since tokenizers differ on what they count as white space.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 400_000) -> None:
+    def __init__(self, tokenizer_file: str, most: int = 900_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.separator = self.tokenizer.token_to_id(END_OF_TEXT)
         self.most = most
+        self.letters = byte_letters()
+        before = self.tokenizer.pre_tokenizer.pre_tokenize_str(" é") if self.tokenizer.pre_tokenizer else []
+        #: What a blank before a word adds to it, or None if words are not written byte by byte.
+        self.blank = before[0][0][:-2] if len(before) == 1 and before[0][0].endswith("Ã©") else None
         self.known: dict[str, bytes | None] = {}
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; NULL counts as empty."""
-        chunks = CHUNK.findall(text or "")
-        if len(self.known) > self.most:
-            self.known.clear()
-        if new := list(set(chunks).difference(self.known)):
-            self._learn(new)
-        try:
-            return b"".join(map(self.known.__getitem__, chunks))
-        except TypeError:  # a chunk with rare white space has no ids of its own
-            return self.encode_whole(text)
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; NULL counts as empty."""
+        for at in range(0, len(texts), TEXTS_PER_STEP):
+            some = [text or "" for text in texts[at : at + TEXTS_PER_STEP]]
+            chunks = [CHUNK.findall(text) for text in some]
+            if len(self.known) > self.most:
+                self.known.clear()
+            self._learn(list(set().union(*chunks).difference(self.known)))
+            for text, own in zip(some, chunks, strict=True):
+                try:
+                    yield b"".join(map(self.known.__getitem__, own))
+                except TypeError:  # a chunk with rare white space has no ids of its own
+                    yield self.encode_whole(text)
+
+    def _encode_word(self, word: str, after_blank: bool) -> bytes:
+        """Ids of a run of letters, which is never split before the merges; several times faster than a whole call."""
+        if self.tokenizer.normalizer:
+            word = self.tokenizer.normalizer.normalize_str(word)
+            if not word.isalpha():
+                return self.encode_whole(" " * after_blank + word)
+        written = self.blank * after_blank + word.encode().decode("latin-1").translate(self.letters)
+        tokens = self.tokenizer.model.tokenize(written)
+        return struct.pack(f"<{len(tokens)}I", *(token.id for token in tokens))
 
     def _learn(self, chunks: list[str]) -> None:
         plain = []
         for chunk in chunks:
-            if RARE_SPACE.search(chunk):
+            word = chunk.removeprefix(" ")
+            if word.isalpha() and self.blank is not None:
+                self.known[chunk] = self._encode_word(word, len(word) < len(chunk))
+            elif RARE_SPACE.search(chunk):
                 self.known[chunk] = None
             elif self.separator is None or "<|" in chunk:
                 self.known[chunk] = self.encode_whole(chunk)

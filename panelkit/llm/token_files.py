@@ -51,7 +51,7 @@ def write_token_files(
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_PER_BATCH):
                 batch = whole.slice(at, ROWS_PER_BATCH)
-                encoded = [cache.encode(text) + end for text in batch.column("text").to_pylist()]
+                encoded = [ids + end for ids in cache.encode(batch.column("text").to_pylist())]
                 sizes = np.array([len(ids) // 4 for ids in encoded], np.int64)
                 ends = np.cumsum(sizes)
                 offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
