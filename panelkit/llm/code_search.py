@@ -15,12 +15,22 @@ PATTERNS = np.array(sorted(range(256), key=lambda x: (x.bit_count(), x)), np.uin
 PATTERNS_WITHIN = np.cumsum(np.bincount([x.bit_count() for x in range(256)]))
 
 
+def lift(vectors: np.ndarray) -> np.ndarray:
+    """Vectors scaled to the longest, with one more component that gives all of them length 1.
+
+    Their angle to a query, which gets a zero there, then orders them by inner product.
+    """
+    lengths = np.sqrt((vectors**2).sum(axis=1))
+    scaled = lengths / max(lengths.max(initial=0), 1e-300)
+    return np.column_stack([vectors / max(lengths.max(initial=0), 1e-300), np.sqrt(np.maximum(0, 1 - scaled**2))])
+
+
 def learn_rotations(sample: np.ndarray, codes: int, rounds: int = 20, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """Centre and rotations whose signs keep the most of the sampled vectors.
 
     Each of the ``codes`` rotations starts at random and is fitted in turns:
     take the signs, then the rotation that brings the vectors nearest to them.
-    One rotation gives a bit per component.
+    One rotation gives a bit per component, so narrow vectors need more of them.
     """
     centre, random = sample.mean(axis=0), np.random.default_rng(seed)
     centred, fitted = sample - centre, []
@@ -47,7 +57,8 @@ def nearest_by_codes(k: int, centre: np.ndarray, rotations: np.ndarray, least: i
         return np.packbits((vectors - centre) @ rotations > 0, axis=1)
 
     def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray):
-        codes, query_codes = encode(vectors), encode(queries)
+        codes = encode(lift(vectors))
+        query_codes = encode(np.column_stack([queries / np.sqrt((queries**2).sum(axis=1, keepdims=True)), np.zeros(len(queries))]))
         n, tables = codes.shape
         lists = np.argsort(codes, axis=0, kind="stable").T.ravel()
         keys = (codes + 256 * np.arange(tables)).T.ravel()
@@ -97,7 +108,7 @@ def near_vectors(
     sample = candidates.where(draw < fit_rows).select("embedding").toPandas()["embedding"]
     if not len(sample):
         return best_matches(queries.select(F.col("vec_id").alias("query_id"), "vec_id", F.lit(0.0).alias("score")).where("false"), k)
-    search = nearest_by_codes(k, *learn_rotations(np.stack(sample), codes), least, share)
+    search = nearest_by_codes(k, *learn_rotations(lift(np.stack(sample)), codes), least, share)
     return best_matches(search_blocks(*(to_blocks(side, BLOCK_ROWS) for side in (queries, candidates)), search), k)
 
 

@@ -125,6 +125,10 @@ def redact_secrets(docs: DataFrame, most_owners: int = 3, mark: str = "[SECRET]"
     return found.where(F.size("secret_spans") == 0).select(*names).unionByName(map_batches(flagged, redact, docs.schema))
 
 
+def count_kind(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def describe(spans: Column) -> Column:
     """Spans as ``kind:start:end``, comma-joined."""
     kind = F.array(*map(F.lit, KINDS))
@@ -136,7 +140,7 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     found = find_secrets(read_table(spark, base_dir, "documents"))
     spans = F.col("secret_spans")
     by_form = F.filter(spans, lambda s: s["kind"] < BY_FORM)
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(BY_FORM)]
+    counts = [count_kind(spans, k).alias(f"n_{KINDS[k]}") for k in range(BY_FORM)]
     shown = F.filter(spans, lambda s: (s["kind"] < BY_FORM) | F.array_contains(F.col("live"), s["secret"]))
     live = F.filter(spans, lambda s: F.array_contains(F.col("live"), s["secret"]))
     return found.select(
