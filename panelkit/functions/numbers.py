@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text of a plain non-negative decimal: digits, optionally a point and digits.
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def is_plain_decimal(text: Column) -> Column:

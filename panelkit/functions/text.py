@@ -30,4 +30,4 @@ def remove_all(text: Column, pattern: str) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for NULL, the empty string and text of only white space."""
-    return text.isNull() | (F.trim(text) == "")
+    return text.isNull() | text.rlike(r"^\s*\z")

@@ -1,41 +1,13 @@
-"""Many short time series in one DataFrame: regular grids, gaps, fits, forecasts.
+"""Many short monthly time series in one DataFrame: regular grids and gaps.
 
 A series is the rows of one key in a long table ``(key, period DATE, value)``
-with periods on the first day of a month. Regularising, gap finding and
-forecast dating are built-in expressions (``sequence``, ``explode``,
-``add_months``) and joins; only the model fit runs Python, once per series,
-through ``groupBy(key).applyInPandas`` over the NumPy code in
-:mod:`panelkit.operators.arima`.
+with periods on the first day of a month.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from panelkit.operators import arima
-from panelkit.operators.arima import Spec
-
-MODEL_FIELDS = [
-    T.StructField("p", T.IntegerType()),
-    T.StructField("d", T.IntegerType()),
-    T.StructField("q", T.IntegerType()),
-    T.StructField("seasonal_p", T.IntegerType()),
-    T.StructField("seasonal_d", T.IntegerType()),
-    T.StructField("seasonal_q", T.IntegerType()),
-    T.StructField("with_constant", T.BooleanType()),
-    T.StructField("coefficients", T.ArrayType(T.DoubleType())),
-    T.StructField("aicc", T.DoubleType()),
-    T.StructField("sigma2", T.DoubleType()),
-    T.StructField("n_obs", T.IntegerType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("forecast", T.ArrayType(T.DoubleType())),
-]
-
-# Executors import the fitting code from the pickled function itself.
-cloudpickle.register_pickle_by_value(arima)
 
 
 def spans(df: DataFrame, key: str, period: str) -> DataFrame:
@@ -73,83 +45,3 @@ def series_gaps(df: DataFrame, key: str, period: str) -> DataFrame:
     """Months inside each key's span that have no row."""
     grid = month_grid(df, key, period).select(key, period)
     return grid.join(df.select(key, period), [key, period], "left_anti")
-
-
-def _partitions(spark: SparkSession) -> int:
-    return max(8, 2 * spark.sparkContext.defaultParallelism)
-
-
-def _spread_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Materialise ``df`` and hash-partition it by ``key`` into a fixed number of tasks.
-
-    The checkpoint (in the session's checkpoint folder) cuts the lineage: the
-    costly per-key work that follows never recomputes the upstream plan when a
-    task is retried, and adaptive execution cannot fold the repartition into
-    the upstream stages (which otherwise put all keys into one task).
-    """
-    spark = df.sparkSession
-    return df.checkpoint(eager=True).repartition(_partitions(spark), key)
-
-
-def fit_series(
-    series: DataFrame,
-    key: str,
-    order_col: str,
-    value: str,
-    period: str,
-    spec: Spec | None = None,
-    horizon: int = 28,
-    season: int = 12,
-) -> DataFrame:
-    """One model row per key: orders, coefficients, AICc, status and forecast path.
-
-    ``spec=None`` runs the automatic stepwise search; otherwise the given
-    orders are fitted. ``last_period`` is the key's last period, from which
-    forecast dates count. The series is hash-partitioned by key into an
-    explicit number of partitions first: the rows are few but each fit is
-    costly, so they must spread over many tasks.
-    """
-    rows = _spread_by_key(series.select(key, order_col, value, period), key)
-    schema = T.StructType(
-        [series.schema[key]] + MODEL_FIELDS + [T.StructField("last_period", series.schema[period].dataType)]
-    )
-    fit = arima.model_rows
-
-    def fit_one(pdf):
-        return fit(pdf, key, order_col, value, spec, horizon, season, period)
-
-    return rows.groupBy(key).applyInPandas(fit_one, schema)
-
-
-def forecast_rows(models: DataFrame, key: str, period: str = "flt_date") -> DataFrame:
-    """Expand each model's forecast path into dated rows ``h = 1..horizon``."""
-    usable = models.where(F.col("forecast").isNotNull())
-    exploded = usable.select(key, "last_period", F.posexplode("forecast").alias("_pos", "prediction"))
-    return exploded.select(
-        key,
-        F.add_months(F.col("last_period"), F.col("_pos") + 1).alias(period),
-        (F.col("_pos") + 1).cast("int").alias("h"),
-        "prediction",
-    )
-
-
-def differencing_orders(
-    series: DataFrame, key: str, order_col: str, value: str, season: int = 12
-) -> DataFrame:
-    """Per key, the seasonal strength and the chosen ``D`` and ``d``."""
-    rows = _spread_by_key(series.select(key, order_col, value), key)
-    schema = T.StructType(
-        [
-            series.schema[key],
-            T.StructField("n_obs", T.IntegerType()),
-            T.StructField("seasonal_strength", T.DoubleType()),
-            T.StructField("seasonal_d", T.IntegerType()),
-            T.StructField("d", T.IntegerType()),
-        ]
-    )
-    choose = arima.differencing_row
-
-    def choose_one(pdf):
-        return choose(pdf, key, order_col, value, season)
-
-    return rows.groupBy(key).applyInPandas(choose_one, schema)

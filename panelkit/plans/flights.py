@@ -407,7 +407,7 @@ def airport_common_start_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def airport_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Name history of each airport code."""
-    return name_history_frame(clean_frame(read_feed(spark, base_dir)))
+    return name_history_frame(valid_rows_frame(read_feed(spark, base_dir)))
 
 
 def feed_quality_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -437,7 +437,7 @@ def state_top_airports(spark: SparkSession, base_dir: str, k: int = 5) -> DataFr
 
 def state_airport_count_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct reporting airports per state and month."""
-    return airport_count_approx_frame(clean_frame(read_feed(spark, base_dir)))
+    return airport_count_approx_frame(valid_rows_frame(read_feed(spark, base_dir)))
 
 
 def state_daily_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -447,7 +447,7 @@ def state_daily_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFram
 
 def airport_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Months whose totals changed between first publication and now."""
-    return restatements_frame(clean_frame(read_feed(spark, base_dir)))
+    return restatements_frame(valid_rows_frame(read_feed(spark, base_dir)))
 
 
 def state_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:

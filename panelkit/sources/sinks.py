@@ -59,7 +59,8 @@ def write_version(
 ) -> str:
     """Write ``df`` as the newest version of the table at ``root``; return its path."""
     path = f"{root.rstrip('/')}/{new_version_name()}"
-    out = df
+    # Rows of a partition meet in as few files as their size asks for; large partitions are split.
+    out = df.hint("rebalance", *partition_by) if partition_by else df
     for col in partition_by:
         out = out.withColumn(_EXACT + col, F.col(col))
     writer = out.write.mode("errorifexists").format(fmt)
@@ -155,7 +156,8 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: Sequ
     if batch_committed(spark, root, batch_id):
         return False
     path = f"{_batch_dir(root, batch_id)}/attempt-{uuid.uuid4().hex}"
-    out = df
+    # Rows of a partition meet in as few files as their size asks for; large partitions are split.
+    out = df.hint("rebalance", *partition_by) if partition_by else df
     for col in partition_by:
         out = out.withColumn(_EXACT + col, F.col(col))
     writer = out.write.mode("errorifexists").format("parquet")

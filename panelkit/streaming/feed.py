@@ -311,7 +311,9 @@ def state_daily_rollup(closed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-FEED_FILE = "flight_counts.parquet"
+def _feed_path(base_dir: str) -> str:
+    """The feed table, be it one file or a folder of them."""
+    return f"{base_dir}/flight_counts.parquet*"
 
 
 def _work_dir(spark: SparkSession, job: str, work_dir: str | None) -> str:
@@ -326,25 +328,25 @@ def flight_stream_ingest(spark: SparkSession, base_dir: str, work_dir: str | Non
     Without ``work_dir`` each call starts a fresh run under the session's
     checkpoint location; pass the same ``work_dir`` to resume a stopped run.
     """
-    return ingest_stream(spark, base_dir, _work_dir(spark, "flight_stream_ingest", work_dir), glob=FEED_FILE)
+    return ingest_stream(spark, _feed_path(base_dir), _work_dir(spark, "flight_stream_ingest", work_dir))
 
 
 def flight_latest_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the feed's deliveries into the table of current rows per airport and day."""
-    return upsert_stream(spark, base_dir, _work_dir(spark, "flight_latest_upsert", work_dir), glob=FEED_FILE)
+    return upsert_stream(spark, _feed_path(base_dir), _work_dir(spark, "flight_latest_upsert", work_dir))
 
 
 def flight_stream_monthly(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Streaming monthly flights per airport code; a month closes 45 days after it ends."""
     return closing_totals_stream(
-        spark, base_dir, _work_dir(spark, "flight_stream_monthly", work_dir), month_close(45),
-        monthly_rollup, MONTHLY_SCHEMA, glob=FEED_FILE,
+        spark, _feed_path(base_dir), _work_dir(spark, "flight_stream_monthly", work_dir), month_close(45),
+        monthly_rollup, MONTHLY_SCHEMA,
     )
 
 
 def state_daily_stream_totals(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Streaming daily flights per state; a day closes seven days after it ends."""
     return closing_totals_stream(
-        spark, base_dir, _work_dir(spark, "state_daily_stream_totals", work_dir), day_close(7),
-        state_daily_rollup, STATE_DAILY_SCHEMA, glob=FEED_FILE,
+        spark, _feed_path(base_dir), _work_dir(spark, "state_daily_stream_totals", work_dir), day_close(7),
+        state_daily_rollup, STATE_DAILY_SCHEMA,
     )

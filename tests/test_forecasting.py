@@ -1,174 +1,97 @@
-"""Per-series models: closed forms, seeded series and the Spark forecast job."""
-
-from __future__ import annotations
+"""Forecast models against hand-worked values, brute force and their own rules."""
 
 import datetime as dt
 
 import numpy as np
-import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from panelkit.operators import arima as A
 from panelkit.plans import forecasting as fc
 
 
-def _seasonal(n=49, seed=3):
-    rng = np.random.default_rng(seed)
-    t = np.arange(n)
-    return 1000 + 300 * np.sin(2 * np.pi * t / 12) + 2 * t + rng.normal(0, 20, n)
-
-
-def test_white_noise_mean_is_sample_mean():
-    y = np.random.default_rng(1).normal(100, 5, 49)
-    fit = A.fit(y, A.Spec(0, 0, 0, 0, 0, 0, 12, True))
-    assert np.allclose(A.forecast(y, fit, 28), y.mean())
-
-
-def test_random_walk_with_drift():
-    y = np.cumsum(np.random.default_rng(2).normal(1, 5, 49)) + 50
-    fit = A.fit(y, A.Spec(0, 1, 0, 0, 0, 0, 12, True))
-    h = np.arange(1, 29)
-    assert np.allclose(A.forecast(y, fit, 28), y[-1] + h * (y[-1] - y[0]) / (len(y) - 1))
-
-
-def test_seasonal_random_walk_repeats_last_year():
-    y = _seasonal()
-    fit = A.fit(y, A.Spec(0, 0, 0, 0, 1, 0, 12, False))
-    out = A.forecast(y, fit, 28)
-    last_year = y[-12:]
-    assert np.allclose(out, np.concatenate([last_year, last_year, last_year[:4]]))
-
-
-def test_ar1_coefficient_recovered():
-    rng = np.random.default_rng(5)
-    e = rng.normal(0, 1, 600)
-    x = np.zeros(600)
-    for t in range(1, 600):
-        x[t] = 0.7 * x[t - 1] + e[t]
-    fit = A.fit(x[100:] + 40, A.Spec(1, 0, 0, 0, 0, 0, 12, True))
-    assert abs(fit.coef[0] - 0.7) < 0.1
-    assert abs(fit.mu - 40) < 1.0
-
-
-def test_autocovariance_of_ar1_matches_closed_form():
-    phi = 0.6
-    gamma = A.arma_autocovariance(np.array([phi]), np.array([1.0]), 5)
-    assert np.allclose(gamma, phi ** np.arange(5) / (1 - phi**2))
-
-
-def test_automatic_choice_on_a_seasonal_series_beats_the_mean():
-    y = _seasonal()
-    d, D, strength = A.choose_differencing(y, 12)
-    assert D == 1 and strength > 0.64
-    fit = A.auto_fit(y, 12)
-    t = np.arange(49, 77)
-    truth = 1000 + 300 * np.sin(2 * np.pi * t / 12) + 2 * t
-    model_err = np.sqrt(np.mean((A.forecast(y, fit, 28) - truth) ** 2))
-    mean_err = np.sqrt(np.mean((y.mean() - truth) ** 2))
-    assert model_err < mean_err
-
-
-def test_model_rows_status_for_constant_and_empty_series():
-    const = pd.DataFrame({"k": ["c"] * 30, "t": range(1, 31), "v": [100.0] * 30})
-    row = A.model_rows(const, "k", "t", "v", None, 28, 12).iloc[0]
-    assert row["status"] == "constant" and np.allclose(row["forecast"], 100.0)
-    empty = pd.DataFrame({"k": ["e"] * 30, "t": range(1, 31), "v": [np.nan] * 30})
-    row = A.model_rows(empty, "k", "t", "v", None, 28, 12).iloc[0]
-    assert row["status"] == "failed" and row["p"] is None and row["forecast"] is None
-
-
-def _monthly(spark, name, start: dt.date, values, skip=()):
-    rows, month = [], start
-    for v in values:
-        if month not in skip:
-            rows.append((name, month, v))
-        month = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    return rows
-
-
-def test_forecast_job_dates_and_failures(spark):
-    """A late start and an inner gap still forecast from 2020-02-01; an all-NULL series fails alone."""
-    y = [int(v) for v in _seasonal(60)]
-    rows = _monthly(spark, "late", dt.date(2016, 3, 1), y[:47])
-    rows += _monthly(spark, "gap", dt.date(2016, 1, 1), y[:49], skip={dt.date(2018, 6, 1)})
-    rows += _monthly(spark, "blank", dt.date(2016, 1, 1), [None] * 49)
-    monthly = spark.createDataFrame(rows, "apt_name string, flt_date date, tot bigint")
-    training = fc.training_frame(monthly)
-    gap_row = training.where("apt_name = 'gap' and flt_date = date'2018-06-01'").collect()[0]
-    assert gap_row["filled"] and gap_row["tot"] == 0
-    models = fc.models_frame(training)
-    status = {r["apt_name"]: r["status"] for r in models.collect()}
-    assert status == {"late": "ok", "gap": "ok", "blank": "failed"}
-    points = fc.forecast_points_frame(models)
-    firsts = {r["apt_name"]: r["flt_date"] for r in points.where("h = 1").collect()}
-    assert firsts == {"late": dt.date(2020, 2, 1), "gap": dt.date(2020, 2, 1)}
-    assert points.where("apt_name = 'late'").count() == 28
-
-
-@pytest.mark.parametrize("name", ["airport_mean_forecast", "airport_drift_forecast"])
-def test_fixed_forecasts_have_28_steps_per_series(spark, data_root, name):
+def monthly(spark, series):
+    """Monthly totals; each series is (name, first month, values) and "gap" leaves a month out."""
+    rows = []
+    for name, (year, month), values in series:
+        for k, value in enumerate(values):
+            if value != "gap":
+                at = year * 12 + month - 1 + k
+                rows.append((name, dt.date(at // 12, at % 12 + 1, 1), value))
+    return spark.createDataFrame(rows, "apt_name string, flt_date date, tot bigint")
+
+
+@pytest.fixture()
+def made_up(spark):
+    year = [10 * m for m in range(1, 13)]
+    return monthly(spark, [
+        ("seasonal", (2017, 1), year * 3),
+        ("trend", (2018, 1), [100 + 7 * k for k in range(25)]),
+        ("short", (2019, 10), [5, "gap", 8]),
+        ("nothing", (2019, 10), [None, None]),
+        ("one null", (2018, 1), [3, None] + [4] * 20),
+    ])
+
+
+def test_forecasts_by_hand(spark, made_up):
+    series = fc.series_frame(fc.training_frame(made_up))
+    found = {m: {(r["apt_name"], r["h"]): r for r in fc.forecast_points_frame(series, m).collect()} for m in fc.MODELS}
+    assert found["mean"]["short", 28]["prediction"] == pytest.approx(13 / 3) and found["mean"]["short", 28]["whole"] == 4
+    assert found["mean"]["short", 1]["flt_date"] == dt.date(2020, 1, 1)
+    assert found["drift"]["short", 2]["prediction"] == pytest.approx(8 + 2 * 3 / 2)
+    assert found["drift"]["trend", 28]["prediction"] == pytest.approx(100 + 7 * 52)
+    assert [found["seasonal_naive"]["seasonal", h]["prediction"] for h in (1, 12, 13, 28)] == [10, 120, 10, 40]
+    assert {name for name, _ in found["mean"]} == {"seasonal", "trend", "short", "one null"}
+    assert {name for name, _ in found["drift"]} == {"seasonal", "trend", "short"}
+    assert {name for name, _ in found["seasonal_naive"]} == {"seasonal", "trend", "one null"}
+
+
+def test_held_out_months_choose_the_model(spark, made_up):
+    chosen = {r["apt_name"]: r["model"] for r in fc.choose_models(fc.series_frame(fc.training_frame(made_up))).collect()}
+    assert chosen == {"seasonal": "seasonal_naive", "trend": "drift", "short": "mean", "nothing": "mean", "one null": "mean"}
+
+
+def test_ar1_against_a_dense_search(spark):
+    """The likelihood is computed from its covariance matrix, coefficient by coefficient."""
+    random, series = np.random.default_rng(5), []
+    for name, phi in (("low", -0.4), ("high", 0.9)):
+        y = [0.0]
+        for _ in range(39):
+            y.append(phi * y[-1] + random.normal())
+        series.append((name, (2016, 1), [int(1000 + 50 * v) for v in y]))
+    found = {r["apt_name"]: r for r in fc.ar1_frame(fc.series_frame(fc.training_frame(monthly(spark, series)))).collect()}
+    for name, _, values in series:
+        y, best = np.array(values, float), None
+        for phi in np.linspace(-0.999, 0.999, 1999):
+            shape = phi ** np.abs(np.subtract.outer(range(40), range(40))) / (1 - phi**2)
+            inverse = np.linalg.inv(shape)
+            mean = inverse.sum(axis=0) @ y / inverse.sum()
+            variance = (y - mean) @ inverse @ (y - mean) / 40
+            loss = 40 * np.log(variance) + np.linalg.slogdet(shape)[1]
+            best = min(best or (np.inf,), (loss, phi, mean, variance))
+        row = found[name]
+        assert (row["ar1"], row["n_obs"]) == (pytest.approx(best[1], abs=2e-3), 40)
+        assert (row["mean"], row["sigma2"]) == (pytest.approx(best[2], rel=1e-2), pytest.approx(best[3], rel=1e-2))
+
+
+def test_accuracy_by_hand(spark, made_up):
+    rows = fc.forecast_accuracy_frame(fc.training_frame(made_up)).collect()
+    found = {(r["apt_name"], r["method"]): r for r in rows}
+    assert found["trend", "drift"]["mae"] == pytest.approx(0) and found["trend", "drift"]["months_compared"] == 12
+    assert found["seasonal", "mean"]["mae"] == pytest.approx(30) and found["seasonal", "seasonal_naive"]["rmse"] == 0
+    assert not [key for key in found if key[0] in ("short", "nothing")]
+
+
+def test_states_share_the_lost_flights(spark, data_root):
     base = str(data_root / "sf0.001")
-    out = getattr(fc, name)(spark, base)
-    counts = {r["apt_name"]: r["n"] for r in out.groupBy("apt_name").count().withColumnRenamed("count", "n").collect()}
-    assert counts and set(counts.values()) == {28}
-
-
-def _held_out_errors(values, skip_positions, holdout, method):
-    """Brute-force MAE and MAPE of a closed-form baseline on one gap-free-grid series."""
-    y = [0 if i in skip_positions else v for i, v in enumerate(values)]
-    train, test = y[: len(y) - holdout], y[len(y) - holdout :]
-    if method == "mean":
-        preds = [sum(train) / len(train)] * holdout
-    else:
-        preds = [train[len(train) - 12 + (h % 12)] for h in range(holdout)]
-    observed = [
-        (p, a) for i, (p, a) in enumerate(zip(preds, test)) if len(train) + i not in skip_positions
-    ]
-    mae = sum(abs(p - a) for p, a in observed) / len(observed)
-    pct = [abs(p - a) / abs(a) * 100 for p, a in observed if a != 0]
-    return len(observed), mae, (sum(pct) / len(pct) if pct else None)
-
-
-def test_forecast_accuracy_against_brute_force(spark):
-    """Baseline errors equal a direct computation; filled and zero months are handled.
-
-    The series are made up for the test: a seasonal one, one with a month
-    missing inside the held-out year, one with a zero month there, and one
-    too short to keep anything for fitting.
-    """
-    y = [int(v) for v in _seasonal(49)]
-    start = dt.date(2016, 1, 1)
-    missing = dt.date(2019, 6, 1)
-    zero_y = list(y)
-    zero_y[44] = 0
-    rows = _monthly(spark, "plain", start, y)
-    rows += _monthly(spark, "holey", start, y, skip={missing})
-    rows += _monthly(spark, "zero", start, zero_y)
-    rows += _monthly(spark, "short", dt.date(2019, 4, 1), y[:10])
-    monthly = spark.createDataFrame(rows, "apt_name string, flt_date date, tot bigint")
-    out = {(r["apt_name"], r["method"]): r for r in fc.forecast_accuracy_frame(fc.training_frame(monthly), 12).collect()}
-
-    assert not any(name == "short" for name, _ in out)
-    assert {m for name, m in out if name == "plain"} == {"auto", "mean", "drift", "seasonal_naive"}
-    cases = {"plain": (y, set()), "holey": (y, {41}), "zero": (zero_y, set())}
-    for name, (values, skipped) in cases.items():
-        for method in ("mean", "seasonal_naive"):
-            n, mae, mape = _held_out_errors(values, skipped, 12, method)
-            row = out[(name, method)]
-            assert row["months_compared"] == n
-            assert row["mae"] == pytest.approx(mae, rel=1e-6)
-            assert row["mape"] == pytest.approx(mape, rel=1e-6)
-    assert out[("holey", "auto")]["months_compared"] == 11
-    assert out[("plain", "auto")]["mae"] < out[("plain", "mean")]["mae"]
-
-
-def test_forecast_accuracy_job_covers_every_long_series(spark, data_root):
+    lost = fc.airport_lost_flights(spark, base).agg(F.count("*"), F.sum("lost"), F.sum("actual_total")).first()
+    states = fc.state_lost_flights(spark, base).collect()
+    assert tuple(lost) == tuple(sum(r[c] for r in states) for c in ("airports", "lost", "actual_total"))
+    assert [r["rank"] for r in sorted(states, key=lambda r: (-r["lost"], r["state_name"]))] == list(range(1, len(states) + 1))
+
+
+def test_selected_forecast_covers_actuals(spark, data_root):
     base = str(data_root / "sf0.001")
-    training = fc.airport_training_series(spark, base)
-    long_enough = {
-        r["apt_name"] for r in training.groupBy("apt_name").count().where("count > 24").collect()
-    }
-    out = fc.airport_forecast_accuracy(spark, base)
-    seen = {r["apt_name"] for r in out.where("method = 'mean'").select("apt_name").collect()}
-    assert long_enough and long_enough <= seen
-    assert out.where("mae < 0 or rmse < mae - 1e-9").count() == 0
+    matched = fc.flights_actual_vs_selected_forecast(spark, base)
+    months = fc._monthly(spark, base)
+    assert matched.where("actual is not null").count() == months.where("tot is not null").count()
+    assert matched.where("prediction is not null and model is null").isEmpty()

@@ -119,3 +119,14 @@ def test_report_stream_appends_each_file_once(spark, scratch):
     expected = emp.append_frame(emp.report_long_frame(all_cells), history)
     assert _as_set(final) == _as_set(expected.select(*emp.EMPLOYMENT_COLUMNS))
     assert final.where(F.col("year") == 2022).collect()[0]["industry_total"] == 6000
+
+
+def test_streams_read_a_feed_of_many_files(spark, data_root, scratch):
+    """The same rows arrive from one file and from a folder of three."""
+    base = str(data_root / "sf0.001")
+    read = spark.read.parquet(f"{base}/flight_counts.parquet")
+    read.repartition(3).write.parquet(f"{scratch}/flight_counts.parquet")
+    for job in (feed.flight_stream_ingest, feed.flight_latest_upsert):
+        one, many = job(spark, base), job(spark, scratch)
+        assert one.count() == many.count() > 0
+        assert one.exceptAll(many).isEmpty()
