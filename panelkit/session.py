@@ -12,13 +12,14 @@ from pyspark.sql import SparkSession
 def build_session(
     master: str = "local[*]",
     app: str = "panelkit",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     driver_memory: str | None = None,
 ) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
-    On a cluster, pass the cluster's master and size ``shuffle_partitions`` so
-    that one shuffle partition stays around 128-256 MB at the target scale;
+    A local session gets 8 shuffle partitions unless told otherwise. A cluster
+    keeps its own setting; size it, or ``shuffle_partitions``, so that one
+    partition stays around 128-256 MB at the target scale;
     adaptive execution then coalesces small partitions and splits skewed ones.
     ``driver_memory`` (such as ``"12g"``) only applies when this call starts
     the JVM; in local mode that JVM also runs every task, so it is the memory
@@ -27,12 +28,13 @@ def build_session(
     builder = SparkSession.builder.master(master)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
+    if shuffle_partitions or master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     spark = (
         builder
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
