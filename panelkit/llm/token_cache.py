@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
 import struct
 from collections.abc import Iterator
 
@@ -16,6 +17,7 @@ CHUNK = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
 RARE_SPACE = re.compile(r"[^\S \t\r\n]")
 END_OF_TEXT = "<|endoftext|>"
 CHUNKS_PER_CALL = 2_000
+WORDS_PER_CALL = 200
 TEXTS_PER_STEP = 500
 
 
@@ -62,23 +64,52 @@ class TokenCache:
                 except TypeError:  # a chunk with rare white space has no ids of its own
                     yield self.encode_whole(text)
 
-    def _encode_word(self, word: str, after_blank: bool) -> bytes:
-        """Ids of a run of letters, which is never split before the merges; several times faster than a whole call."""
+    def _encode_mark(self, mark: str) -> bytes:
+        if mark not in self.known:
+            self.known[mark] = self.encode_whole(mark)
+        return self.known[mark]
+
+    def _learn_words(self, chunks: list[str]) -> list[str]:
+        """Learn runs of letters with at most a blank or line break before them and ASCII punctuation after them.
+
+        Pre-tokenizers part letters from punctuation and from line breaks, and never split letters before
+        the merges, so the parts are encoded alone, several times faster than in a whole call. Returns the
+        chunks of other forms.
+        """
+        parts, others = [], []
+        for chunk in chunks:
+            rest = chunk[1:] if chunk[0] in " \n" else chunk
+            word = rest.rstrip(string.punctuation)
+            if word.isalpha():
+                parts.append((chunk, word, rest[len(word) :]))
+            else:
+                others.append(chunk)
+        joined = " ".join(word for _, word, _ in parts)
         if self.tokenizer.normalizer:
-            word = self.tokenizer.normalizer.normalize_str(word)
+            joined = self.tokenizer.normalizer.normalize_str(joined)
+        ids_of: dict[str, bytes] = {}
+        for (chunk, _, tail), word in zip(parts, joined.split(" "), strict=bool(parts)):
             if not word.isalpha():
-                return self.encode_whole(" " * after_blank + word)
-        written = self.blank * after_blank + word.encode().decode("latin-1").translate(self.letters)
-        tokens = self.tokenizer.model.tokenize(written)
-        return struct.pack(f"<{len(tokens)}I", *(token.id for token in tokens))
+                others.append(chunk)
+                continue
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            if chunk[0] == " ":
+                written = self.blank + written
+            if (ids := ids_of.get(written)) is None:
+                tokens = self.tokenizer.model.tokenize(written)
+                ids = ids_of[written] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+            if chunk[0] == "\n":
+                ids = self._encode_mark("\n") + ids
+            self.known[chunk] = ids + self._encode_mark(tail) if tail else ids
+        return others
 
     def _learn(self, chunks: list[str]) -> None:
         plain = []
+        if self.blank is not None:
+            steps = range(0, len(chunks), WORDS_PER_CALL)
+            chunks = [other for at in steps for other in self._learn_words(chunks[at : at + WORDS_PER_CALL])]
         for chunk in chunks:
-            word = chunk.removeprefix(" ")
-            if word.isalpha() and self.blank is not None:
-                self.known[chunk] = self._encode_word(word, len(word) < len(chunk))
-            elif RARE_SPACE.search(chunk):
+            if RARE_SPACE.search(chunk):
                 self.known[chunk] = None
             elif self.separator is None or "<|" in chunk:
                 self.known[chunk] = self.encode_whole(chunk)
