@@ -11,14 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 
-#: A word with the white space before it. Pre-tokenizers never join a word to the white space after it,
-#: so the ids of a text are those of its chunks, one after the other.
-CHUNK = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
+#: Latin and Cyrillic letters, but for the one whose lower case ends in a mark instead of a letter.
+LETTER = "A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ԯ"
+#: A word with the white space before it; ASCII punctuation after letters starts a new chunk. Pre-tokenizers never
+#: join a word to the white space after it, nor letters to such punctuation, so the ids of a text are those of its
+#: chunks, one after the other.
+CHUNK = re.compile(rf"[ \t\r\n]*(?:[{LETTER}]++(?![^ \t\r\n!-/:-@\[-`{{-~])|[^ \t\r\n]+)|[ \t\r\n]+")
 RARE_SPACE = re.compile(r"[^\S \t\r\n]")
-END_OF_TEXT = "<|endoftext|>"
-CHUNKS_PER_CALL = 2_000
-WORDS_PER_CALL = 200
-TEXTS_PER_STEP = 500
 
 
 def byte_letters() -> dict[int, str]:
@@ -27,8 +26,8 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in prints} | {b: chr(256 + n) for n, b in enumerate(b for b in range(256) if b not in prints)}
 
 
-class TokenCache:
-    """Encodes texts with a tokenizer file, remembering the ids of up to ``most`` chunks.
+class TokenCache(dict):
+    """Encodes texts with a tokenizer file; maps up to about ``most`` chunks to their ids.
 
     Texts with white space other than blanks, tabs and line breaks are encoded
     in one piece, since tokenizers differ on what they count as white space.
@@ -39,89 +38,52 @@ class TokenCache:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.separator = self.tokenizer.token_to_id(END_OF_TEXT)
         self.most = most
         self.letters = byte_letters()
         before = self.tokenizer.pre_tokenizer.pre_tokenize_str(" é") if self.tokenizer.pre_tokenizer else []
         #: What a blank before a word adds to it, or None if words are not written byte by byte.
         self.blank = before[0][0][:-2] if len(before) == 1 and before[0][0].endswith("Ã©") else None
-        self.known: dict[str, bytes | None] = {}
+        self.line_break = self.encode_whole("\n")
+        self.model = self.tokenizer.model
+        self.normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        #: The same for ASCII letters, which most normalizers keep or lower.
+        plain = {string.ascii_letters: str, string.ascii_letters.lower(): str.lower}
+        self.normalize_ascii = plain.get(self.normalize(string.ascii_letters), self.normalize)
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; NULL counts as empty."""
-        for at in range(0, len(texts), TEXTS_PER_STEP):
-            some = [text or "" for text in texts[at : at + TEXTS_PER_STEP]]
-            chunks = [CHUNK.findall(text) for text in some]
-            if len(self.known) > self.most:
-                self.known.clear()
-            self._learn(list(set().union(*chunks).difference(self.known)))
-            for text, own in zip(some, chunks, strict=True):
-                try:
-                    yield b"".join(map(self.known.__getitem__, own))
-                except TypeError:  # a chunk with rare white space has no ids of its own
-                    yield self.encode_whole(text)
-
-    def _encode_mark(self, mark: str) -> bytes:
-        if mark not in self.known:
-            self.known[mark] = self.encode_whole(mark)
-        return self.known[mark]
-
-    def _learn_words(self, chunks: list[str]) -> list[str]:
-        """Learn runs of letters with at most a blank or line break before them and ASCII punctuation after them.
-
-        Pre-tokenizers part letters from punctuation and from line breaks, and never split letters before
-        the merges, so the parts are encoded alone, several times faster than in a whole call. Returns the
-        chunks of other forms.
+        for text in texts:
+            if len(self) > self.most:
+                self.clear()
+            try:
+                yield b"".join(map(self.__getitem__, CHUNK.findall(text or "")))
+            except TypeError:  # a chunk with rare white space has no ids of its own
+                yield self.encode_whole(text)
+
+    def __missing__(self, chunk: str) -> bytes | None:
+        """Encode a chunk not met before.
+
+        Pre-tokenizers part letters from line breaks, and never split letters before the merges, so a word with at
+        most a blank or line break before it goes straight to the merges, several times faster than a whole call.
         """
-        parts, others = [], []
-        for chunk in chunks:
-            rest = chunk[1:] if chunk[0] in " \n" else chunk
-            word = rest.rstrip(string.punctuation)
-            if word.isalpha():
-                parts.append((chunk, word, rest[len(word) :]))
+        word = chunk[1:] if chunk[0] in " \n" else chunk
+        if self.blank is not None and word.isalpha():
+            if word.isascii():
+                written = self.normalize_ascii(word)
+            elif (written := self.normalize(word)).isalpha():
+                written = written.encode().decode("latin-1").translate(self.letters)
             else:
-                others.append(chunk)
-        joined = " ".join(word for _, word, _ in parts)
-        if self.tokenizer.normalizer:
-            joined = self.tokenizer.normalizer.normalize_str(joined)
-        ids_of: dict[str, bytes] = {}
-        for (chunk, _, tail), word in zip(parts, joined.split(" "), strict=bool(parts)):
-            if not word.isalpha():
-                others.append(chunk)
-                continue
-            written = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            if chunk[0] == " ":
-                written = self.blank + written
-            if (ids := ids_of.get(written)) is None:
-                tokens = self.tokenizer.model.tokenize(written)
-                ids = ids_of[written] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-            if chunk[0] == "\n":
-                ids = self._encode_mark("\n") + ids
-            self.known[chunk] = ids + self._encode_mark(tail) if tail else ids
-        return others
-
-    def _learn(self, chunks: list[str]) -> None:
-        plain = []
-        if self.blank is not None:
-            steps = range(0, len(chunks), WORDS_PER_CALL)
-            chunks = [other for at in steps for other in self._learn_words(chunks[at : at + WORDS_PER_CALL])]
-        for chunk in chunks:
-            if RARE_SPACE.search(chunk):
-                self.known[chunk] = None
-            elif self.separator is None or "<|" in chunk:
-                self.known[chunk] = self.encode_whole(chunk)
-            else:
-                plain.append(chunk)
-        for at in range(0, len(plain), CHUNKS_PER_CALL):
-            some = plain[at : at + CHUNKS_PER_CALL]
-            ids = np.array(self.tokenizer.encode(END_OF_TEXT.join(some), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(ids == self.separator).tolist()
-            packed = ids.tobytes()
-            for chunk, start, end in zip(some, [-1, *ends], [*ends, len(ids)], strict=True):
-                self.known[chunk] = packed[4 * (start + 1) : 4 * end]
+                written = ""
+            if written:
+                tokens = self.model.tokenize(self.blank + written if chunk[0] == " " else written)
+                ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+                self[chunk] = ids = self.line_break + ids if chunk[0] == "\n" else ids
+                return ids
+        self[chunk] = ids = None if RARE_SPACE.search(chunk) else self.encode_whole(chunk)
+        return ids
 
 
 @functools.lru_cache(maxsize=2)

@@ -11,6 +11,7 @@ TEXTS = [
     None, "", " ", "one two  three\n\nfour\t five ", "it's don't I'LL x's", "a<|endoftext|>b <|endoftext|>", "É tâche ñandú Straße ΟΔΟΣ İx",
     "été e ́", "x y z\x1cw \x85", "12345 a1b2 ,,!! %%% a.b,c", "\r\nline\rbreak", "汉字 かな 한국어", "word " * 500, "²½ Ⅷ _a_",
     "end.\nNext, one;\n\nTwo' x', y'' it's' (a) b's. İ, xİ.%% é̸= e≠ \n.c \nd\n", "\nfirst,\r\nsecond. \n third",
+    "слово, Ещё-раз (да)! état, ÑANDÚ; foo_bar<|endoftext|>.baz word<|endoftext|>, don't.",
 ]
 
 
