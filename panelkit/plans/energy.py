@@ -407,9 +407,16 @@ def _ingest_and_enriched(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
     return ingest, enriched_panel_frame(ingest, countries)
 
 
-def technology_energy_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Electricity facts encoded as ordered levels with display names."""
-    return energy_ingest_frame(read_table(spark, base_dir, "technology"))
+def technology_energy_ingest(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
+    """Electricity facts encoded as ordered levels with display names.
+
+    Rows outside the declared levels are stored as the table
+    ``energy_level_rejects`` under ``table_root`` (default: the session's
+    checkpoint location).
+    """
+    technology = read_table(spark, base_dir, "technology")
+    replace_table(energy_rejects_frame(technology), f"{table_root or f'{work_root(spark)}/tables'}/energy_level_rejects")
+    return energy_ingest_frame(technology)
 
 
 def energy_level_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

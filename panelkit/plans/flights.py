@@ -98,24 +98,6 @@ def rejects_frame(feed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_layout(feed: DataFrame, files_per_month: int = 4) -> DataFrame:
-    """Distinct valid feed rows clustered by month for writing, a few files per month.
-
-    Rows of one month are spread over ``files_per_month`` hash buckets of the
-    whole row, so a busy month never lands in one task and every task writes
-    few files. Exact repeats share their month and bucket, so they are
-    removed inside that one shuffle: the de-duplication keys include the
-    layout columns and need no second exchange.
-    """
-    valid = with_day(feed).where(F.col("_day").isNotNull())
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in FEED_COLUMNS]), F.lit(files_per_month))
-    placed = valid.withColumn("month", month_start(F.col("_day"))).withColumn("_bucket", bucket)
-    distinct = placed.repartition("month", "_bucket").dropDuplicates(["month", "_bucket", *FEED_COLUMNS])
-    return distinct.select(
-        *[F.col("_day").alias("flt_date") if c == "flt_date" else F.col(c) for c in CLEAN_COLUMNS], "month"
-    )
-
-
 # ---------------------------------------------------------------- current rows
 
 
@@ -363,7 +345,7 @@ def _current(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_rows_frame(valid_rows_frame(read_feed(spark, base_dir)))
 
 
-def flight_ingest(spark: SparkSession, base_dir: str, table_root: str | None = None, files_per_month: int = 4) -> DataFrame:
+def flight_ingest(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Parse, deduplicate and store the feed partitioned by month; quarantine bad days.
 
     Writes the clean table and the quarantine as new versions under
@@ -374,8 +356,8 @@ def flight_ingest(spark: SparkSession, base_dir: str, table_root: str | None = N
     root = table_root or f"{work_root(spark)}/tables"
     feed = read_feed(spark, base_dir)
     replace_table(rejects_frame(feed), f"{root}/flight_rejects")
-    laid_out = ingest_layout(feed, files_per_month)
-    stored = replace_table(laid_out, f"{root}/flight_clean", partition_by=["month"])
+    clean = clean_frame(feed).withColumn("month", month_start(F.col("flt_date")))
+    stored = replace_table(clean, f"{root}/flight_clean", partition_by=["month"])
     return stored.drop("month")
 
 

@@ -36,6 +36,8 @@ WRITE_OPTIONS = {
     "header": "true",
     "nullValue": "NA",
     "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
     "timestampNTZFormat": TIMESTAMP_FORMAT,
@@ -56,10 +58,20 @@ EMPLOYMENT_SCHEMA = T.StructType(
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headed CSV files at ``path`` with the publishers' conventions."""
+    """Read headed CSV files at ``path`` with the publishers' conventions.
+
+    Column names are lower-cased. With a ``schema`` (lower-case names) the columns are matched by
+    name, in any order; a missing column is an error, and so is a file whose header differs from the others'.
+    """
     reader = spark.read.options(**READ_OPTIONS)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    if schema is None:
+        inferred = reader.option("inferSchema", "true").csv(path)
+        return inferred.toDF(*[name.lower() for name in inferred.columns])
+    header = [name.lower() for name in reader.csv(path).columns]
+    if missing := [name for name in schema.names if name not in header]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    found = T.StructType([schema[name] if name in schema.names else T.StructField(name, T.StringType()) for name in header])
+    return spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").schema(found).csv(path).select(*schema.names)
 
 
 def read_csv_columns(

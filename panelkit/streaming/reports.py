@@ -26,12 +26,15 @@ TOTALS_SCHEMA = T.StructType(
         T.StructField("total", T.LongType()),
     ]
 )
+#: Reports appended so far, by the name that their cells carry.
+REPORTS_SCHEMA = T.StructType([T.StructField("file", T.StringType())])
 
 
-def _append_batch(totals_root: str, appended_root: str):
+def _append_batch(totals_root: str, appended_root: str, reports_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        long = report_long_frame(batch)
+        known = read_batches(spark, reports_root, REPORTS_SCHEMA, exclude=batch_id)
+        long = report_long_frame(batch.join(known, "file", "left_anti"))
         mine = (
             long.where(F.col("race_gender") == TOTAL_SECTION)
             .groupBy("year", "industry")
@@ -43,6 +46,7 @@ def _append_batch(totals_root: str, appended_root: str):
         kept = rows.where(F.col("race_gender") != TOTAL_SECTION).select(*EMPLOYMENT_COLUMNS)
         write_batch_once(kept, appended_root, batch_id)
         write_batch_once(mine, totals_root, batch_id)
+        write_batch_once(batch.select("file").distinct(), reports_root, batch_id)
 
     return handle
 
@@ -52,7 +56,8 @@ def append_reports_stream(spark: SparkSession, cells_dir: str, history: DataFram
 
     The history (without its TOTAL slice) is stored once as the starting
     table; reruns with the same
-    ``work_dir`` resume from the checkpoint and never append a file twice.
+    ``work_dir`` resume from the checkpoint and never append a file twice,
+    nor a report whose cells arrive again in another file.
     """
     base_root = f"{work_dir}/history"
     if not has_committed_version(spark, base_root):
@@ -61,7 +66,7 @@ def append_reports_stream(spark: SparkSession, cells_dir: str, history: DataFram
     totals_root, appended_root = f"{work_dir}/totals", f"{work_dir}/appended"
     stream = spark.readStream.schema(CELL_SCHEMA).option("maxFilesPerTrigger", "1").parquet(cells_dir)
     query = (
-        stream.writeStream.foreachBatch(_append_batch(totals_root, appended_root))
+        stream.writeStream.foreachBatch(_append_batch(totals_root, appended_root, f"{work_dir}/reports"))
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()

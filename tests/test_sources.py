@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import types as T
 
 from panelkit.sources.csv import read_csv, read_csv_columns, write_csv
@@ -86,6 +87,15 @@ def test_csv_round_trip_keeps_empty_null_and_breaks(spark, scratch):
     assert picked == {"Retail\r\ntrade": "", 'Quote "q", comma': None, "Køføbäøvø (Dera)": "Europe"}
 
 
+def test_csv_columns_are_matched_by_name(spark, scratch):
+    df = spark.createDataFrame([(" padded ", 1, "x")], "NAME string, n long, extra string")
+    write_csv(df.select("extra", "n", "NAME"), f"{scratch}/csv")
+    assert [tuple(r) for r in read_csv(spark, f"{scratch}/csv", T.StructType.fromDDL("name string, n long")).collect()] == [(" padded ", 1)]
+    assert read_csv(spark, f"{scratch}/csv").columns == ["extra", "n", "name"]
+    with pytest.raises(ValueError, match="lacks the columns year"):
+        read_csv(spark, f"{scratch}/csv", T.StructType.fromDDL("name string, year int"))
+
+
 def test_inferred_csv_types(spark, scratch):
     write_csv(spark.createDataFrame(ROWS, SCHEMA).coalesce(1), f"{scratch}/csv")
     inferred = read_csv(spark, f"{scratch}/csv")

@@ -114,6 +114,7 @@ def test_report_stream_appends_each_file_once(spark, scratch):
     append_reports_stream(spark, f"{src}/*", history, work)
     spark.createDataFrame(cells(2022, "6.5"), schema).coalesce(1).write.parquet(f"{src}/f-1")
     append_reports_stream(spark, f"{src}/*", history, work)
+    spark.createDataFrame(cells(2022, "6.5"), schema).coalesce(1).write.parquet(f"{src}/f-2")  # the same report again
     final = append_reports_stream(spark, f"{src}/*", history, work)
     all_cells = spark.createDataFrame(cells(2021, "4") + cells(2022, "6.5"), schema)
     expected = emp.append_frame(emp.report_long_frame(all_cells), history)
