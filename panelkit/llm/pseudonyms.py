@@ -19,7 +19,15 @@ PATTERNS = {
     r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4})(?!\w|-[0-9])",
     "card": r"(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?!\w|[.-][0-9])",
 }
-ANY = "|".join(PATTERNS.values())
+OTHERS = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "card")
+#: A group of digits that no letter, decimal or mixed part follows.
+GROUP = r"[0-9]++(?!\w|\.[0-9]|-[0-9]++(?:\w|\.[0-9]))"
+#: All groups of digits in a row, up to a match of another kind: card numbers may be anywhere in them.
+RUN = rf"(?<![\w.-])(?=[0-9](?:[ -]?[0-9]){{12}}){GROUP}(?:[ -](?!{OTHERS}){GROUP})*+"
+ANY = f"{OTHERS}|{RUN}"
+#: How card numbers are printed: undivided or in groups of three digits or more, which are not all years.
+CARD_GROUPS = r"^(?!(?:(?:1[5-9]|20)[0-9]{2}[ -]?)+$)[0-9]{4,}(?:[ -][0-9]{3,})*$"
+MOST_GROUPS = 6
 ROUNDS = 10
 #: Dates in the 73,000 days from 1900 on are permuted among themselves.
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)
@@ -46,6 +54,52 @@ def check_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add), F.lit(10))
 
 
+def is_card(text: Column) -> Column:
+    """Whether ``text`` has 13 to 19 digits that end in their Luhn digit."""
+
+    def check(digits: Column) -> Column:
+        right = check_digit(F.left(digits, F.length(digits) - 1)) == F.right(digits, F.lit(1)).cast("int")
+        return F.when(F.length(digits).between(13, 19), right).otherwise(False)
+
+    return let(F.regexp_replace(text, "[^0-9]", ""), check)
+
+
+def part_cards(run: Column) -> Column:
+    """A run of digit groups in parts, with every card number in a part of its own.
+
+    The longest number at the start is tried first, however it is grouped; then,
+    from each group on, the longest one that is printed like a card number.
+    """
+
+    def part(pieces: Column) -> Column:
+        """``pieces`` are groups at odd places and the separators between them."""
+
+        def join(start: Column, n: Column) -> Column:
+            return F.array_join(F.slice(pieces, start, n), "")
+
+        def longest_card(start: Column) -> Column:
+            most = F.least(F.lit(2 * MOST_GROUPS - 1), F.size(pieces) - start + 1)
+            sizes = F.sequence(most, F.lit(1), F.lit(-2))
+            return F.get(F.filter(sizes, lambda n: let(join(start, n), lambda text: text.rlike(CARD_GROUPS) & is_card(text))), F.lit(0))
+
+        def take(s: Column, card: Column) -> Column:
+            parts = F.array(join(s["at"], card["start"] - s["at"]), join(card["start"], card["n"]))
+            taken = F.struct((card["start"] + card["n"]).alias("at"), F.concat(s["parts"], parts).alias("parts"))
+            return F.when(card["start"] >= s["at"], taken).otherwise(s)
+
+        whole = F.regexp_extract(run, f"^{PATTERNS['card']}", 0)
+        first = F.when(is_card(whole), 2 * F.size(F.split(whole, "[ -]")) - 1)
+        cards = F.transform(
+            F.sequence(F.lit(1), F.size(pieces), F.lit(2)),
+            lambda start: F.struct(start.alias("start"), F.coalesce(F.when(start == 1, first), longest_card(start)).alias("n")),
+        )
+        none = F.struct(F.lit(1).alias("at"), F.array().cast("array<string>").alias("parts"))
+        found = F.filter(cards, lambda card: card["n"].isNotNull())
+        return F.aggregate(found, none, take, lambda s: F.concat(s["parts"], F.array(join(s["at"], F.size(pieces)))))
+
+    return let(F.regexp_extract_all(run, F.lit("[0-9]+|[ -]"), F.lit(0)), part)
+
+
 def power_of_ten(n: Column) -> Column:
     return F.rpad(F.lit("1"), (n + 1).cast("int"), F.lit("0")).cast("long")
 
@@ -158,15 +212,21 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``pii_kinds``, the kind of each replacement in order.
 
     Card numbers, social security numbers, IP addresses and dates must be
-    valid; other numbers stay. Equal values get equal pseudonyms under the same
+    valid; other numbers stay, also those beside a card number. Equal values get equal pseudonyms under the same
     ``key``, in every document and run, and different ones stay different
     (addresses: up to a 48-bit hash). NULL texts stay NULL, without kinds.
     """
-    found = F.transform(F.regexp_extract_all("text", F.lit(f"({ANY})"), F.lit(0)), lambda match: pseudonym(match, key))
+
+    def replace(match: Column) -> Column:
+        parts = F.when(match.rlike("^[0-9](?:[ -]?[0-9]){12}[0-9 -]*$"), part_cards(match)).otherwise(F.array(match))
+        shown = F.transform(parts, lambda part: pseudonym(part, key))
+        return let(shown, lambda made: F.struct(made["kind"].alias("kinds"), F.array_join(made["shown"], "").alias("shown")))
+
+    found = F.transform(F.regexp_extract_all("text", F.lit(f"({ANY})"), F.lit(0)), replace)
     between = F.split("text", ANY)
     replaced = docs.withColumn("pii_found", F.when(F.col("text").rlike("[0-9@]"), found))
     joined = F.array_join(F.flatten(F.zip_with(between, F.col("pii_found.shown"), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    kinds = F.filter(F.coalesce("pii_found.kind", F.array().cast("array<string>")), lambda kind: kind.isNotNull())
+    kinds = F.filter(F.coalesce(F.flatten("pii_found.kinds"), F.array().cast("array<string>")), lambda kind: kind.isNotNull())
     return replaced.select(
         *(F.when(F.size("pii_found") > 0, joined).otherwise(F.col("text")).alias("text") if c == "text" else c for c in docs.columns),
         kinds.alias("pii_kinds"),

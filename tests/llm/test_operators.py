@@ -103,6 +103,20 @@ def test_pseudonyms(spark, docs, nothing):
     assert pseudonyms.pseudonymise(nothing, "key").isEmpty()
 
 
+def test_cards_beside_other_digits(spark):
+    """The card numbers are made up for the test; ``#`` stands for one in the text."""
+    cards = ["4111 1111 1111 1111", "4111111111111111", "3782 822463 10005", "4111-1111-1111-1111"]
+    around = ["card # 12/27", "# 123", "1 #", "12 # 123 12/27", "12 34 56 #", "# 2021-02-30", "# 123.45", "# # 7", "1234 5678 # 99 x"]
+    rows = [(text, card) for text in around for card in cards] + [("2014 2015 2016 2017 2018", "none"), ("1 " * 20_000 + "#", cards[0])]
+    made = spark.createDataFrame([(k, text.replace("#", card)) for k, (text, card) in enumerate(rows)], "id long, text string")
+    for (text, card), row in zip(rows, pseudonyms.pseudonymise(made, "key").orderBy("id").collect(), strict=True):
+        shape = re.escape(text).replace(r"\#", "(" + re.sub("[0-9]", "[0-9]", re.escape(card)) + ")")
+        found = re.fullmatch(shape, row["text"])
+        assert row["pii_kinds"] == ["card"] * text.count("#") and found and card not in found.groups(), (text[-40:], card, row["text"][-60:])
+    both = spark.createDataFrame([("4111 1111 1111 1111 2021-02-28 123-45-6789 415-555-2671",)], "text string")
+    assert pseudonyms.pseudonymise(both, "key").first()["pii_kinds"] == ["card", "date", "ssn", "phone"]
+
+
 def test_pseudonyms_permute(spark):
     """All addresses of a small range keep different pseudonyms."""
     made = spark.range(3000).select("id", F.concat(F.lit("10.0."), F.floor(F.col("id") / 256), F.lit("."), F.col("id") % 256).alias("text"))
