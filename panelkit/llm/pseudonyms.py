@@ -29,8 +29,10 @@ ANY = f"{OTHERS}|{RUN}"
 CARD_GROUPS = r"^(?!(?:(?:1[5-9]|20)[0-9]{2}[ -]?)+$)[0-9]{4,}(?:[ -][0-9]{3,})*$"
 MOST_GROUPS = 6
 ROUNDS = 10
-#: Dates in the 73,000 days from 1900 on are permuted among themselves.
+#: Dates are permuted within spans of 73,000 days, counted from 1900 on both ways, so that they stay near their century.
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)
+#: The shorter spans at both ends of the four-digit years: first day and size.
+EARLIEST, LATEST = (-693_595, (65, 563)), (2_920_000, (64, 601))
 #: Area numbers, and group with serial numbers, that a social security number can have.
 SSN_PARTS = (898, 99 * 9999)
 
@@ -120,6 +122,9 @@ def read_number(match: Column) -> Column:
         octets = F.split(match, "[.]")
         ip = F.when(F.forall(octets, lambda o: o.cast("int") < 256), F.aggregate(octets, F.lit(0).cast("long"), lambda n, o: n * 256 + o.cast("int")))
         day = F.datediff(F.try_to_timestamp(match, date_format(match)).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("long")
+        span = F.floor(day / (DAYS[0] * DAYS[1])) * DAYS[0] * DAYS[1]
+        early, late = day < EARLIEST[0] + EARLIEST[1][0] * EARLIEST[1][1], day >= LATEST[0]
+        since = F.when(early, EARLIEST[0]).when(late, LATEST[0]).otherwise(span).cast("long")
         area, group, serial = (F.substring(digits, a, n).cast("long") for a, n in ((1, 3), (4, 2), (6, 4)))
         valid = (area > 0) & (area < 900) & (area != 666) & (group > 0) & (serial > 0)
         ssn = F.when(valid, (area - F.when(area > 666, 2).otherwise(1)) * SSN_PARTS[1] + (group - 1) * 9999 + serial - 1)
@@ -127,7 +132,7 @@ def read_number(match: Column) -> Column:
         card = F.when(check_digit(body) == F.right(digits, F.lit(1)).cast("int"), body.cast("long"))
         number = (
             F.when(kind == "ip", ip)
-            .when(kind == "date", F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), day))
+            .when(kind == "date", day - since)
             .when(kind == "ssn", ssn)
             .when(kind == "phone", F.right(digits, F.lit(10)).cast("long"))
             .when(kind == "card", card)
@@ -135,12 +140,14 @@ def read_number(match: Column) -> Column:
         width = F.when(kind == "phone", F.least(F.length(digits), F.lit(10))).otherwise(F.length(digits) - 1)
 
         def size(side: int, tens: Column) -> Column:
-            fixed = F.when(kind == "ip", 65536).when(kind == "date", DAYS[side]).when(kind == "ssn", SSN_PARTS[side])
+            days = F.when(early, EARLIEST[1][side]).when(late, LATEST[1][side]).otherwise(DAYS[side])
+            fixed = F.when(kind == "ip", 65536).when(kind == "date", days).when(kind == "ssn", SSN_PARTS[side])
             return fixed.when(kind.isin("phone", "card"), power_of_ten(tens)).otherwise(1).cast("long")
 
         return F.struct(
             match.alias("match"), kind.alias("kind"), digits.alias("digits"), number.alias("number"),
             size(0, F.floor(width / 2)).alias("high"), size(1, F.ceil(width / 2)).alias("low"),
+            since.alias("since"),
         )
 
     return let(F.struct(kind.alias("kind"), F.regexp_replace(match, "[^0-9]", "").alias("digits")), read)
@@ -182,7 +189,7 @@ def write_number(x: Column, new: Column) -> Column:
     """The number ``new`` in the format of the match it stands for."""
     kind, digits, match = x["kind"], x["digits"], x["match"]
     ip = F.concat_ws(".", *((F.shiftright(new, bits) % 256).cast("string") for bits in (24, 16, 8, 0)))
-    day = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new.cast("int")), "yyyy-MM-dd")
+    day = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (x["since"] + new).cast("int")), "yyyy-MM-dd")
     year, month, rest = F.substring(day, 1, 4), F.substring(day, 6, 2), F.substring(day, 9, 2)
     day = F.when(match.contains("-"), day).when(match.contains("."), F.concat_ws(".", rest, month, year)).otherwise(F.concat_ws("/", month, rest, year))
     area, serial = F.floor(new / SSN_PARTS[1]) + 1, new % SSN_PARTS[1]

@@ -3,6 +3,7 @@
 import os
 import re
 from collections import Counter
+from datetime import date
 
 import numpy as np
 import pytest
@@ -117,6 +118,14 @@ def test_cards_beside_other_digits(spark):
     assert pseudonyms.pseudonymise(both, "key").first()["pii_kinds"] == ["card", "date", "ssn", "phone"]
 
 
+def test_dates_of_all_years(spark):
+    """Dates of every four-digit year are replaced, by different dates for different ones."""
+    days = [date.fromordinal(n).isoformat() for n in (*range(1, 40_000, 40), *range(40_000, date.max.toordinal(), 5_003), date.max.toordinal())]
+    made = pseudonyms.pseudonymise(spark.createDataFrame([(day,) for day in days], "text string"), "key").collect()
+    assert all(r["pii_kinds"] == ["date"] and date.fromisoformat(r["text"]) for r in made)
+    assert len({r["text"] for r in made}) == len(days) and sum(r["text"] == day for r, day in zip(made, days, strict=True)) < 5
+
+
 def test_pseudonyms_permute(spark):
     """All addresses of a small range keep different pseudonyms."""
     made = spark.range(3000).select("id", F.concat(F.lit("10.0."), F.floor(F.col("id") / 256), F.lit("."), F.col("id") % 256).alias("text"))
