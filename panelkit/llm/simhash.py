@@ -38,15 +38,17 @@ def fingerprint(text: str | None, words_per_shingle: int) -> int:
     return int(np.packbits(majority, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a long) of every document."""
+def fingerprints(docs: DataFrame, words_per_shingle: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep`` and ``fingerprint`` (the 64 bits as a long) of every document."""
+    names = ["doc_id", *keep]
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(text.as_py(), words_per_shingle) for text in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(prints.view(np.int64))], names=[*names, "fingerprint"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), hash_texts, "doc_id long, fingerprint long")
+    texts = docs.select(F.col("doc_id").cast("long"), *keep, "text")
+    return map_batches(texts, hash_texts, texts.select(*names, F.lit(0).cast("long").alias("fingerprint")).schema)
 
 
 def signed(bits: int) -> int:
@@ -92,6 +94,13 @@ def links(prints: DataFrame) -> DataFrame:
     return met.select(F.array_min("near").alias("a"), F.explode("near").alias("b")).where("a <> b").distinct()
 
 
+def with_component(groups: DataFrame) -> DataFrame:
+    """Add ``component``, the same for all fingerprints that links connect, to one row per fingerprint."""
+    near = connected_components(links(with_company(groups)))
+    named = groups.join(near.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return named.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
 
@@ -103,14 +112,26 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     """
     hashed = store(fingerprints(docs, words_per_shingle), "fingerprints")
     groups = store(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-groups")
-    near = connected_components(links(with_company(groups)))
-    named = groups.join(near.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    named = named.withColumn("component", F.coalesce("component", "fingerprint"))
+    named = with_component(groups)
     firsts = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = named.join(firsts, "component").select("fingerprint", "component_id")
     return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
+    """One row of each near-duplicate group of ``docs``: the one with the smallest id.
+
+    Rows without an id come last. Rows with the same id are told apart by their
+    fingerprint and then by a digest of the whole row, so every run keeps the same.
+    """
+    marked = docs.withColumn("row_digest", F.sha2(F.to_json(F.struct(*docs.columns)), 256))
+    hashed = fingerprints(marked, words_per_shingle, ("row_digest",))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint", "row_digest")
+    groups = store(hashed.groupBy("fingerprint").agg(F.min(order).alias("first")), "fingerprint-groups")
+    kept = with_component(groups).groupBy("component").agg(F.min("first").alias("first")).select("first.row_digest")
+    return marked.join(kept, "row_digest", "left_semi").dropDuplicates(["row_digest"]).select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, with fingerprints in hexadecimal."""
     found = near_duplicates(read_table(spark, base_dir, "documents"))

@@ -198,6 +198,15 @@ def test_packing(docs, nothing):
     assert packing.pack_documents(nothing, tokenizer("byte_bpe_50k.json")).isEmpty()
 
 
+def test_one_document_of_each_group_stays(spark):
+    """Different texts may share an id, and copies may have none."""
+    first, second, third = (" ".join(np.random.default_rng(k).permutation(WORDS["en"] * 3)) for k in range(3))
+    rows = [(1, first), (1, second), (2, first), (None, third), (None, third), (None, second), (1, first)]
+    docs = spark.createDataFrame([(k, text, "en", "src0", None) for k, text in rows], DOCS).repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, first), (1, second), (None, third)])
+
+
 def test_pipeline_stages(spark, docs, nothing):
     """Columns with names that the operators use themselves pass through; repeated rows and NULL ids do no harm."""
     more = docs.withColumn("copies", F.lit(7)).withColumn("live", F.lit("y"))
