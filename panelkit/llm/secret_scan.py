@@ -1,4 +1,4 @@
-"""Secrets in documents, told from examples by how many owners use them."""
+"""Secrets in documents, told from examples by how many owners and documents use them."""
 
 from __future__ import annotations
 
@@ -71,33 +71,36 @@ def scan(docs: DataFrame, keep: list[str]) -> DataFrame:
     return map_batches(docs.select(*columns), search, schema)
 
 
-def live_secrets(found: DataFrame, most_owners: int) -> DataFrame:
-    """Per ``doc_id`` the digests (``live``) of its candidates that few owners use.
+def live_secrets(found: DataFrame, most_owners: int, most_documents: int) -> DataFrame:
+    """Per ``doc_id`` the digests (``live``) of its candidates that few owners and few documents use.
 
-    ``found`` has ``doc_id``, ``source`` and ``secret_spans``. Uses are first
+    ``found`` has ``doc_id``, ``source`` and ``secret_spans``. Documents are first
     counted per digest and source, so a value copied everywhere shrinks to one
     row per source before owners are counted.
     """
     uses = found.select("doc_id", "source", F.explode(F.array_distinct("secret_spans.secret")).alias("secret"))
-    owners = uses.groupBy("secret", "source").count().groupBy("secret").agg(F.count("*").alias("owners"))
-    live = uses.join(owners.where(F.col("owners") <= most_owners), "secret")
+    by_source = uses.distinct().groupBy("secret", "source").agg(F.count("*").alias("documents"))
+    spread = by_source.groupBy("secret").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents"))
+    few = spread.where((F.col("owners") <= most_owners) & (F.col("documents") <= most_documents))
+    live = uses.join(few, "secret")
     return live.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("secret").alias("live"))
 
 
-def find_secrets(docs: DataFrame, most_owners: int = 3) -> DataFrame:
+def find_secrets(docs: DataFrame, most_owners: int = 3, most_documents: int = 20) -> DataFrame:
     """``doc_id``, all candidate ``secret_spans`` and the ``live`` digests among them, for every document.
 
-    A value used in the documents of more than ``most_owners`` sources is a
-    copied example; others look live. NULL texts are empty, and NULL is a source
-    like any other. Repeated rows count once per source.
+    A value used in more than ``most_owners`` sources, or in more than
+    ``most_documents`` documents of any sources, is a copied example; others look
+    live. NULL texts are empty, and NULL is a source, and an id, like any other.
+    Repeated rows count once.
     """
     found = store(scan(docs, ["doc_id", "source"]), "secret-spans")
-    live = live_secrets(found.where(F.size("secret_spans") > 0), most_owners)
+    live = live_secrets(found.where(F.size("secret_spans") > 0), most_owners, most_documents)
     joined = found.join(live, F.col("doc_id").eqNullSafe(F.col("of")), "left")
     return joined.select("doc_id", "secret_spans", F.coalesce("live", F.array().cast("array<string>")).alias("live"))
 
 
-def redact_secrets(docs: DataFrame, most_owners: int = 3, mark: str = "[SECRET]") -> DataFrame:
+def redact_secrets(docs: DataFrame, most_owners: int = 3, most_documents: int = 20, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every live-looking secret replaced by ``mark``; copied examples and all other text stay.
 
     Only the documents with candidates are joined with the decisions.
@@ -105,7 +108,7 @@ def redact_secrets(docs: DataFrame, most_owners: int = 3, mark: str = "[SECRET]"
     names = docs.columns
     found = scan(docs, names)
     light = store(scan(docs, ["doc_id", "source"]).where(F.size("secret_spans") > 0), "secret-spans")
-    live = live_secrets(light, most_owners)
+    live = live_secrets(light, most_owners, most_documents)
     flagged = found.where(F.size("secret_spans") > 0).join(live, F.col("doc_id").eqNullSafe(F.col("of")), "left").drop("of")
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +139,7 @@ def describe(spans: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Secrets of every document: those found by form, and random-looking keys that few sources use."""
+    """Secrets of every document: those found by form, and random-looking keys that few sources and documents use."""
     found = find_secrets(read_table(spark, base_dir, "documents"))
     spans = F.col("secret_spans")
     by_form = F.filter(spans, lambda s: s["kind"] < BY_FORM)

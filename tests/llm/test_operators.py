@@ -81,6 +81,14 @@ def test_copied_examples_are_not_secrets(spark):
     assert {tuple(r["live"]) for r in secret_scan.find_secrets(docs).collect()} == {()}
 
 
+def test_examples_copied_within_one_source_are_not_secrets(spark):
+    """Both passwords are made up for the test."""
+    rows = [(k, "password: made-up-example-1" if k < 50 else "password: made-up-example-2", "en", "src0", None) for k in range(53)]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert {r["doc_id"] for r in secret_scan.find_secrets(docs).collect() if r["live"]} == {50, 51, 52}
+    assert sum("[SECRET]" in r["text"] for r in secret_scan.redact_secrets(docs).collect()) == 3
+
+
 def test_mix(docs, nothing):
     rows = mixing.mix(docs).collect()
     assert len(rows) == 68 and sum(r["size"] for r in rows) == sum(len(re.findall(r"[^ \t-\r]+", t or "")) for _, t, *_ in made_up())
