@@ -17,7 +17,6 @@ from panelkit.llm.storage import map_batches, read_table, store
 
 #: Runs of letters longer than this are scored in parts of this length.
 LONGEST_WORD = 32
-LONGEST_PIECE = 8
 #: Probability of a letter that no piece covers, in every language.
 UNKNOWN = 1e-7
 UNDETERMINED = "und"
@@ -50,33 +49,35 @@ class PieceModel:
 
     def __init__(self, pieces: dict[str, int], languages: list[str], probabilities: np.ndarray) -> None:
         self.pieces, self.languages = pieces, languages
-        self.probabilities = np.vstack([probabilities, np.full(len(languages), UNKNOWN), np.zeros(len(languages))])
+        self.probabilities = np.vstack([probabilities, np.full(len(languages), UNKNOWN)])
         self.key = uuid.uuid4().hex
         self.by_length = {}
-        for n in range(1, LONGEST_PIECE + 1):
+        for n in range(1, max(map(len, pieces), default=1) + 1):
             own = sorted((hash_piece(piece), k) for piece, k in pieces.items() if len(piece) == n) or [(0, 0)]
             self.by_length[n] = np.array([h for h, _ in own], np.uint64), np.array([k for _, k in own], np.int32)
 
-    def lattice(self, words: list[str]) -> dict[tuple[int, int], np.ndarray]:
-        """Piece between each two places of words of one length, nearest places first."""
+    def lattice(self, words: list[str]) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+        """Between each two places of words of one length, the words that have a piece there and their pieces, nearest places first."""
         length, found = len(words[0]), {}
         letters = np.array(words, f"<U{length}").view("<u4").reshape(-1, length).T.astype(np.uint64)
         for start in range(length):
             hashed = np.zeros(len(words), np.uint64)
-            for n in range(1, min(length - start, LONGEST_PIECE) + 1):
+            for n in range(1, min(length - start, len(self.by_length)) + 1):
                 hashed = hashed * HASH_BASE + letters[start + n - 1]
                 hashes, pieces = self.by_length[n]
                 at = np.minimum(np.searchsorted(hashes, hashed), len(hashes) - 1)
-                missing = len(self.pieces) + (n > 1)
-                found[start, start + n] = np.where(hashes[at] == hashed, pieces[at], missing)
+                known = hashes[at] == hashed
+                rows = np.flatnonzero(known | (n == 1))
+                if len(rows):
+                    found[start, start + n] = rows, np.where(known, pieces[at], len(self.pieces))[rows]
         return dict(sorted(found.items(), key=lambda item: item[0][1]))
 
-    def forward(self, lattice: dict[tuple[int, int], np.ndarray], words: int, length: int) -> np.ndarray:
+    def forward(self, lattice: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]], words: int, length: int) -> np.ndarray:
         """Probability of every beginning of every word, summed over its segmentations."""
         sums = np.zeros((length + 1, words, len(self.languages)))
         sums[0] = 1
-        for (start, end), pieces in lattice.items():
-            sums[end] += sums[start] * self.probabilities[pieces]
+        for (start, end), (rows, pieces) in lattice.items():
+            sums[end, rows] += sums[start, rows] * self.probabilities[pieces]
         return sums
 
     def score(self, words: list[str]) -> np.ndarray:
@@ -96,10 +97,10 @@ class PieceModel:
             forward = self.forward(lattice, len(some), len(some[0]))
             backward = np.zeros_like(forward)
             backward[-1] = counts[rows] / np.maximum(forward[-1], 1e-300)
-            for (start, end), pieces in reversed(lattice.items()):
-                through = self.probabilities[pieces] * backward[end]
-                backward[start] += through
-                np.add.at(uses, pieces, forward[start] * through)
+            for (start, end), (own, pieces) in reversed(lattice.items()):
+                through = self.probabilities[pieces] * backward[end, own]
+                backward[start, own] += through
+                np.add.at(uses, pieces, forward[start, own] * through)
         return uses[: len(self.pieces)]
 
 
@@ -119,7 +120,7 @@ def read_pieces(vocabulary_file: str) -> dict[str, int]:
 
     model = SentencePieceProcessor(model_file=vocabulary_file)
     pieces = (model.id_to_piece(k) for k in range(model.get_piece_size()))
-    fitting = (p for p in pieces if len(p) <= LONGEST_PIECE and (p == "▁" or p.removeprefix("▁").isalpha()) and p == p.lower())
+    fitting = (p for p in pieces if (p == "▁" or p.removeprefix("▁").isalpha()) and p == p.lower())
     return {piece: k for k, piece in enumerate(dict.fromkeys(fitting))}
 
 

@@ -56,6 +56,12 @@ def test_forward_sums_all_segmentations():
     assert np.exp(model.score(["▁ab"])[0, 0]) == pytest.approx(0.1 * 0.3 * 0.25 + 0.2 * 0.25 + 0.1 * 0.15)
 
 
+def test_long_pieces_count():
+    model = language.PieceModel({"▁": 0, "▁international": 1}, ["x"], np.array([[0.1], [0.2]]))
+    assert np.exp(model.score(["▁international"])[0, 0]) == pytest.approx(0.2)
+    assert max(map(len, language.read_pieces(tokenizer("piece_bpe_32k.model")))) > 8
+
+
 def test_repeated_passages(spark, docs, nothing):
     every, changed = repeats.remove_repeats(docs)
     kept = {r["doc_id"]: bytes(r["kept"]) for r in changed.collect()}
