@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from panelkit.llm import language, mixing, packing, secret_scan, simhash
 from panelkit.llm.storage import read_table, store
 
-#: A document stays if its language is at least this sure.
-LEAST_SCORE = 0.5
+#: Texts in a language that was not learned fit worse than this; those learned from fit 0 on average.
+LEAST_FIT = -1.2
+#: Shorter texts, in letters, are too short to tell and stay.
+FEWEST_LETTERS = 50
 
 
 #: Columns that the stages work on; others are set aside, whatever their names.
@@ -35,10 +37,13 @@ def put_back(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language is not sure."""
+    """Drop documents without letters and those in languages that no labelled document has."""
     model = language.learn_from_unheld(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("No language can be learned: label some documents in the column lang")
     scored = language.identify(set_aside(docs), model)
-    return put_back(scored.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE)), docs)
+    fits = (F.col("letters") < FEWEST_LETTERS) | (F.col("fit") >= LEAST_FIT)
+    return put_back(scored.where((F.col("lang_pred") != language.UNDETERMINED) & fits), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,6 +49,8 @@ class PieceModel:
 
     def __init__(self, pieces: dict[str, int], languages: list[str], probabilities: np.ndarray) -> None:
         self.pieces, self.languages = pieces, languages
+        #: Mean log-probability per letter of the texts learned from, by language.
+        self.usual = np.zeros(len(languages))
         self.probabilities = np.vstack([probabilities, np.full(len(languages), UNKNOWN)])
         self.key = uuid.uuid4().hex
         self.by_length = {}
@@ -175,6 +177,18 @@ def learn(docs: DataFrame, vocabulary_file: str, per_language: int = 400, rounds
         uses[totals["cell"].to_numpy()] += totals["uses"].to_numpy()
         uses = uses.reshape(len(pieces), len(languages))
         model = PieceModel(pieces, languages, uses / uses.sum(axis=0))
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, n = batch.column("word").to_pylist(), batch.column("n").to_numpy()
+            own = [model.languages.index(lang) for lang in batch.column("lang").to_pylist()]
+            rated = model.score(words)[range(len(words)), own] * n
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rated), pa.array(n * list(map(len, words)))], names=["lang", "rated", "letters"])
+
+    if languages:
+        rated = map_batches(counted, rate, "lang string, rated double, letters long").groupBy("lang")
+        usual = {row["lang"]: row["usual"] for row in rated.agg((F.sum("rated") / F.sum("letters")).alias("usual")).collect()}
+        model.usual = np.array([usual[lang] for lang in languages])
     return model
 
 
@@ -191,13 +205,15 @@ class ScoredWords:
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
             self.scores = np.vstack([self.scores, self.model.score(new).astype(np.float32)])
 
-    def predict(self, words: Counter[str]) -> tuple[str, float]:
+    def predict(self, words: Counter[str]) -> tuple[str, float, int, float]:
+        letters = sum(len(word) * n for word, n in words.items())
         if not words or not self.model.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, letters, 0.0
         rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
         total = np.fromiter(words.values(), float, len(words)) @ self.scores[rows]
         odds = np.exp(total - total.max())
-        return self.model.languages[int(total.argmax())], float(odds.max() / odds.sum())
+        best = int(total.argmax())
+        return self.model.languages[best], float(odds.max() / odds.sum()), letters, float(total[best] / letters - self.model.usual[best])
 
 
 _scored: dict[str, ScoredWords] = {}
@@ -206,6 +222,9 @@ _scored: dict[str, ScoredWords] = {}
 def identify(docs: DataFrame, model: PieceModel, most_words: int = 300_000) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language given the whole text.
 
+    ``score`` only compares the learned languages. ``fit`` tells texts in other
+    languages: the mean log-probability of the text's ``letters`` (with one mark
+    a word), less that of the texts learned from.
     NULL texts, texts without a letter and models without a language give
     ``und`` with score 0. Each worker remembers about ``most_words`` scored words.
     """
@@ -219,12 +238,11 @@ def identify(docs: DataFrame, model: PieceModel, most_words: int = 300_000) -> D
                 batch = whole.slice(at, DOCUMENTS_PER_STEP)
                 found = [count_words(text.as_py()) for text in batch.column("text")]
                 scored.learn(set().union(*found), most_words)
-                names, scores = zip(*map(scored.predict, found), strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(names), pa.array(scores)], names=[*batch.schema.names, "lang_pred", "score"]
-                )
+                made = map(pa.array, zip(*map(scored.predict, found), strict=True))
+                yield pa.RecordBatch.from_arrays([*batch.columns, *made], names=schema.names)
 
-    schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    added = {"lang_pred": F.lit(""), "score": F.lit(0.0), "letters": F.lit(0).cast("long"), "fit": F.lit(0.0)}
+    schema = docs.select("*", *(value.alias(name) for name, value in added.items())).schema
     return map_batches(docs, predict, schema)
 
 

@@ -212,6 +212,15 @@ def test_packing(docs, nothing):
     assert packing.pack_documents(nothing, tokenizer("byte_bpe_50k.json")).isEmpty()
 
 
+def test_only_learned_languages_stay(spark, docs):
+    polish = "wczoraj wieczorem poszliśmy nad rzekę żeby zobaczyć zachód słońca i odpocząć po długim dniu pracy"
+    more = docs.unionByName(spark.createDataFrame([(100, polish, None, "src0", None), (101, "fox", None, "src0", None)], DOCS))
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, more, "").collect()}
+    assert kept >= {*range(60), 101} and 100 not in kept
+    with pytest.raises(ValueError, match="label"):
+        corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+
+
 def test_one_document_of_each_group_stays(spark):
     """Different texts may share an id, and copies may have none."""
     first, second, third = (" ".join(np.random.default_rng(k).permutation(WORDS["en"] * 3)) for k in range(3))
