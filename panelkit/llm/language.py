@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.storage import map_batches, read_table, store
+from panelkit.llm.worker_cache import keep
 
-#: Runs of letters longer than this are scored in parts of this length.
-LONGEST_WORD = 32
+#: Longer runs of letters are summed one by one, in a scaled form, and learned from in parts of this length.
+SHORT_WORD = 32
 #: Probability of a letter that no piece covers, in every language.
 UNKNOWN = 1e-7
 UNDETERMINED = "und"
@@ -31,8 +32,7 @@ def count_words(text: str | None) -> Counter[str]:
     found: Counter[str] = Counter()
     for run, n in Counter(LETTERS.findall((text or "").lower())).items():
         word = run if run.isalpha() else "".join(filter(str.isalpha, run))
-        for at in range(0, len(word), LONGEST_WORD):
-            found[("▁" if not at else "") + word[at : at + LONGEST_WORD]] += n
+        found["▁" + word] += n
     return found
 
 
@@ -82,11 +82,36 @@ class PieceModel:
             sums[end, rows] += sums[start, rows] * self.probabilities[pieces]
         return sums
 
+    def score_long(self, word: str) -> np.ndarray:
+        """Log-probability of one word of any length; the sums are scaled up on the way before they vanish."""
+        letters, longest = np.array([word]).view("<u4").astype(np.uint64), len(self.by_length)
+        found = np.full((longest, len(word)), -1)  # the piece of each length that ends at each letter
+        hashed = np.zeros(len(word) + 1, np.uint64)
+        for n, (hashes, pieces) in self.by_length.items():
+            hashed = hashed[:-1] * HASH_BASE + letters[n - 1 :]
+            at = np.minimum(np.searchsorted(hashes, hashed), len(hashes) - 1)
+            found[n - 1, n - 1 :] = np.where(hashes[at] == hashed, pieces[at], len(self.pieces) if n == 1 else -1)
+            if n == len(word):
+                break
+        recent, scaled = np.zeros((longest, len(self.languages))), np.zeros(len(self.languages))
+        recent[0] = 1  # sums up to the last letter, the one before, and so on
+        for pieces in found.T:
+            lengths = np.flatnonzero(pieces >= 0)
+            total = (recent[lengths] * self.probabilities[pieces[lengths]]).sum(axis=0)
+            recent = np.vstack([total, recent[:-1]])
+            if total.min(initial=1) < 1e-100:
+                scaled += np.log(total)
+                recent /= total
+        return np.log(recent[0]) + scaled
+
     def score(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
         scores = np.empty((len(words), len(self.languages)))
         for rows in steps_of_one_length(words):
             some = [words[k] for k in rows]
+            if len(some[0]) > SHORT_WORD + 1:
+                scores[rows] = [self.score_long(word) for word in some]
+                continue
             scores[rows] = np.log(np.maximum(self.forward(self.lattice(some), len(some), len(some[0]))[-1], 1e-300))
         return scores
 
@@ -146,7 +171,8 @@ def learn(docs: DataFrame, vocabulary_file: str, per_language: int = 400, rounds
             found: Counter[tuple[str, str]] = Counter()
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 for word, n in count_words(text).items():
-                    found[lang, word] += n
+                    for at in range(0, len(word), SHORT_WORD + 1):
+                        found[lang, word[at : at + SHORT_WORD + 1]] += n
             rows = [(lang, word, n) for (lang, word), n in found.items()]
             columns = list(zip(*rows, strict=True)) or [[], [], []]
             types = (pa.string(), pa.string(), pa.int64())
@@ -216,9 +242,6 @@ class ScoredWords:
         return self.model.languages[best], float(odds.max() / odds.sum()), letters, float(total[best] / letters - self.model.usual[best])
 
 
-_scored: dict[str, ScoredWords] = {}
-
-
 def identify(docs: DataFrame, model: PieceModel, most_words: int = 300_000) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language given the whole text.
 
@@ -230,9 +253,7 @@ def identify(docs: DataFrame, model: PieceModel, most_words: int = 300_000) -> D
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if model.key not in _scored:
-            _scored.clear()
-        scored = _scored.setdefault(model.key, ScoredWords(model))
+        scored = keep(("words", model.key), lambda: ScoredWords(model))
         for whole in batches:
             for at in range(0, whole.num_rows, DOCUMENTS_PER_STEP):
                 batch = whole.slice(at, DOCUMENTS_PER_STEP)

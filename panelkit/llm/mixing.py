@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -17,13 +17,18 @@ DIGIT_BITS, LEVELS = 12, 4
 SEED = 17
 
 
+def hash_document() -> Column:
+    """The 48-bit hash that decides whether a document is used."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(SEED)), 64 - DIGIT_BITS * LEVELS)
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source``, ``size`` in words and a 48-bit ``hash`` of each document."""
     return docs.select(
         "doc_id",
         "source",
         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(SEED)), 64 - DIGIT_BITS * LEVELS).alias("hash"),
+        hash_document().alias("hash"),
     )
 
 
@@ -80,16 +85,24 @@ def find_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             F.min(F.struct("bucket", "words", "so_far")).alias("end")
         )
         left = F.col("budget") - F.col("end.so_far") + F.col("end.words")
-        state = state.join(ends.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").select(
+        refined = state.join(ends.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").select(
             "source", "source_size", "target", "rounds",
             F.coalesce(left, F.lit(0.0)).alias("budget"),
             F.coalesce("end.bucket", F.shiftleft("prefix", DIGIT_BITS)).alias("prefix"),
             F.col("end.words").alias("words"),
         )
+        state = store(refined, "mixing-thresholds")  # one row per source, so that no level works out the earlier ones again
     threshold = F.col("prefix") + F.when(2 * F.col("budget") >= F.col("words"), 1).otherwise(0)
     return state.select("source", "source_size", "target", "rounds", threshold.alias("threshold"))
 
 
+def with_copies(measured: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add to measured rows how often each goes into the mix: ``copies``, with its source's ``source_size`` and ``target``."""
+    copies = F.col("rounds") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
+    joined = measured.join(limits.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+    return joined.withColumn("copies", copies).drop("of", "rounds", "threshold", "hash")
+
+
 def mix(docs: DataFrame) -> DataFrame:
     """How often each document goes into the mix: ``copies``, with its ``size`` and its source's size and target.
 
@@ -98,11 +111,18 @@ def mix(docs: DataFrame) -> DataFrame:
     order. Rows with the same ``doc_id`` are used alike.
     """
     sizes = store(measure(docs), "mixing-sizes")
-    limits = store(find_thresholds(sizes, set_targets(sizes)), "mixing-thresholds").withColumnRenamed("source", "of")
-    return sizes.join(limits, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("rounds") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)).alias("copies"),
-    )
+    return with_copies(sizes, find_thresholds(sizes, set_targets(sizes))).select("doc_id", "size", "source_size", "target", "copies")
+
+
+def repeat_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` as often as the mix takes each, judged row by row as in ``mix``.
+
+    Only the few limits of the sources are joined, so the texts stay where they are.
+    """
+    sizes = store(measure(docs), "mixing-sizes")
+    limits = find_thresholds(sizes, set_targets(sizes))
+    mixed = with_copies(docs.withColumn("hash", hash_document()), limits).where("copies > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

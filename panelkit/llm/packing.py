@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelkit.llm.storage import map_batches, read_table, running_total, store
 from panelkit.llm.token_cache import token_cache
 
+DOCUMENTS_PER_STEP = 500
 PIECE_SCHEMA = "doc_id long, piece int, start long, length int, ids_crc32 long"
 
 
@@ -28,7 +29,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, end = token_cache(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in (whole.slice(at, DOCUMENTS_PER_STEP) for whole in batches for at in range(0, whole.num_rows, DOCUMENTS_PER_STEP)):
             rows = []
             encoded = cache.encode(batch.column("text").to_pylist())
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):

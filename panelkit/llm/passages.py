@@ -237,7 +237,7 @@ def earlier_passages(texts: DataFrame, places: DataFrame, most_stretches: int) -
     shards = max(1, forms.count() // STRETCHES_PER_SHARD)
     dealt = shown.repartition(shards, "gram").sortWithinPartitions(F.col("doc_id").asc_nulls_last(), "text_hash", "start")
     matched = store(map_batches(dealt, match_shard, "gram long, stretch long, earlier long"), "passage-matches")
-    known = matched.join(usual, ["gram", "stretch"]).select("gram", "stretch", "first", "earlier")
+    known = store(matched.join(usual, ["gram", "stretch"]).select("gram", "stretch", "first", "earlier"), "passage-matches")
     every = F.expr("shiftleft(1L, passages) - 1")
     found = places.join(known, ["gram", "stretch"]).select(
         *KEY, "start", F.when(order == F.col("first"), F.col("earlier")).otherwise(every).alias("earlier")

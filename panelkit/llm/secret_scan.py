@@ -103,13 +103,14 @@ def find_secrets(docs: DataFrame, most_owners: int = 3, most_documents: int = 20
 def redact_secrets(docs: DataFrame, most_owners: int = 3, most_documents: int = 20, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every live-looking secret replaced by ``mark``; copied examples and all other text stay.
 
-    Only the documents with candidates are joined with the decisions.
+    The texts are scanned once and stored with what was found. Only the
+    documents with candidates are joined with the decisions.
     """
     names = docs.columns
-    found = scan(docs, names)
-    light = store(scan(docs, ["doc_id", "source"]).where(F.size("secret_spans") > 0), "secret-spans")
-    live = live_secrets(light, most_owners, most_documents)
-    flagged = found.where(F.size("secret_spans") > 0).join(live, F.col("doc_id").eqNullSafe(F.col("of")), "left").drop("of")
+    found = store(scan(docs, names), "secret-texts")
+    suspect = found.where(F.size("secret_spans") > 0)
+    live = live_secrets(suspect.select("doc_id", "source", "secret_spans"), most_owners, most_documents)
+    flagged = suspect.join(live, F.col("doc_id").eqNullSafe(F.col("of")), "left").drop("of")
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import string
@@ -11,12 +10,16 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from panelkit.llm.worker_cache import keep
+
 #: Latin and Cyrillic letters, but for the one whose lower case ends in a mark instead of a letter.
 LETTER = "A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ԯ"
 #: A word with the white space before it; ASCII punctuation after letters starts a new chunk. Pre-tokenizers never
 #: join a word to the white space after it, nor letters to such punctuation, so the ids of a text are those of its
 #: chunks, one after the other.
 CHUNK = re.compile(rf"[ \t\r\n]*(?:[{LETTER}]++(?![^ \t\r\n!-/:-@\[-`{{-~])|[^ \t\r\n]+)|[ \t\r\n]+")
+#: Memory that an entry takes besides its letters and ids.
+ENTRY_BYTES = 190
 RARE_SPACE = re.compile(r"[^\S \t\r\n]")
 
 
@@ -27,18 +30,18 @@ def byte_letters() -> dict[int, str]:
 
 
 class TokenCache(dict):
-    """Encodes texts with a tokenizer file; maps up to about ``most`` chunks to their ids.
+    """Encodes texts with a tokenizer file; maps chunks to their ids, in up to about ``most_bytes`` of memory.
 
     Texts with white space other than blanks, tabs and line breaks are encoded
     in one piece, since tokenizers differ on what they count as white space.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 900_000) -> None:
+    def __init__(self, tokenizer_file: str, most_bytes: int = 100 << 20) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.most = most
+        self.most_bytes, self.held = most_bytes, 0
         self.letters = byte_letters()
         before = self.tokenizer.pre_tokenizer.pre_tokenize_str(" é") if self.tokenizer.pre_tokenizer else []
         #: What a blank before a word adds to it, or None if words are not written byte by byte.
@@ -56,8 +59,9 @@ class TokenCache(dict):
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; NULL counts as empty."""
         for text in texts:
-            if len(self) > self.most:
+            if self.held > self.most_bytes:
                 self.clear()
+                self.held = 0
             try:
                 yield b"".join(map(self.__getitem__, CHUNK.findall(text or "")))
             except TypeError:  # a chunk with rare white space has no ids of its own
@@ -69,6 +73,7 @@ class TokenCache(dict):
         Pre-tokenizers part letters from line breaks, and never split letters before the merges, so a word with at
         most a blank or line break before it goes straight to the merges, several times faster than a whole call.
         """
+        self.held += ENTRY_BYTES + 5 * len(chunk)
         word = chunk[1:] if chunk[0] in " \n" else chunk
         if self.blank is not None and word.isalpha():
             if word.isascii():
@@ -86,7 +91,6 @@ class TokenCache(dict):
         return ids
 
 
-@functools.lru_cache(maxsize=2)
 def token_cache(tokenizer_file: str) -> TokenCache:
     """The cache of this worker process, kept from task to task."""
-    return TokenCache(tokenizer_file)
+    return keep(("tokens", tokenizer_file), lambda: TokenCache(tokenizer_file))

@@ -56,6 +56,29 @@ def test_forward_sums_all_segmentations():
     assert np.exp(model.score(["▁ab"])[0, 0]) == pytest.approx(0.1 * 0.3 * 0.25 + 0.2 * 0.25 + 0.1 * 0.15)
 
 
+def test_runs_of_any_length_are_summed_whole():
+    """Beyond the short words, where plain sums would vanish, too."""
+    model = language.PieceModel({"▁": 0, "a": 1, "aa": 2, "aaa": 3}, ["x", "y"], np.array([[0.1, 0.2], [0.3, 0.01], [0.2, 0.02], [0.1, 0]]))
+    for n in (1, 31, 33, 40, 3000):
+        logs = []
+        for mark, one, two, three in ((0.1, 0.3, 0.2, 0.1), (0.2, 0.01, 0.02, 0)):
+            last, log = [mark, 0, 0], 0.0
+            for _ in range(n):
+                total = last[0] * one + last[1] * two + last[2] * three
+                log += np.log(total)
+                last = [1, last[0] / total, last[1] / total]
+            logs.append(log + np.log(last[0]))
+        assert model.score(["▁" + "a" * n])[0] == pytest.approx(logs)
+
+
+def test_held_out_accuracy(spark):
+    """Learned from one half of made-up documents, the other half is told right."""
+    docs = spark.createDataFrame(made_up(n=200), DOCS).where("doc_id < 200").drop("score")
+    model = language.learn(docs.where("doc_id % 4 < 2"), tokenizer("piece_bpe_32k.model"))
+    found = language.identify(docs.where("doc_id % 4 >= 2"), model)
+    assert found.where("lang = lang_pred").count() >= 0.97 * found.count() > 90
+
+
 def test_long_pieces_count():
     model = language.PieceModel({"▁": 0, "▁international": 1}, ["x"], np.array([[0.1], [0.2]]))
     assert np.exp(model.score(["▁international"])[0, 0]) == pytest.approx(0.2)
