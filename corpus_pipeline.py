@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from panelkit.llm import language, mixing, packing, secret_scan, simhash
 from panelkit.llm.storage import read_table, store
 
-#: Texts in a language that was not learned fit worse than this; those learned from fit 0 on average.
+#: Texts in a language that was not learned fit worse than this a letter; those learned from fit 0 on average.
 LEAST_FIT = -1.2
-#: Shorter texts, in letters, are too short to tell and stay.
-FEWEST_LETTERS = 50
-
+#: What a text may fall short of that in all. Short texts cannot be told for sure and stay within it.
+SLACK = 25.0
 
 #: Columns that the stages work on; others are set aside, whatever their names.
 USED = ("doc_id", "text", "lang", "source")
@@ -42,7 +41,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages and not docs.isEmpty():
         raise ValueError("No language can be learned: label some documents in the column lang")
     scored = language.identify(set_aside(docs), model)
-    fits = (F.col("letters") < FEWEST_LETTERS) | (F.col("fit") >= LEAST_FIT)
+    fits = F.col("letters") * (LEAST_FIT - F.col("fit")) <= SLACK
     return put_back(scored.where((F.col("lang_pred") != language.UNDETERMINED) & fits), docs)
 
 
@@ -58,10 +57,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that each source comes near its target size."""
-    copies = mixing.mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    copies = copies.select(F.col("doc_id").alias("mixed_id"), "copies")
-    used = set_aside(docs).join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return put_back(used.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))), docs)
+    return put_back(mixing.repeat_documents(set_aside(docs)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
