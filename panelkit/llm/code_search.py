@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.storage import read_table
-from panelkit.llm.vectors import Search, best_matches, best_rows, search_blocks, to_blocks, usable_vectors
+from panelkit.llm.vectors import Prepare, Search, best_matches, best_rows, search_blocks, to_blocks, usable_vectors
 
-BLOCK_ROWS = 16_384
+BLOCK_ROWS = 4_096
 #: XOR patterns of a byte, from none to all bits changed, and where each number of bits ends.
 PATTERNS = np.array(sorted(range(256), key=lambda x: (x.bit_count(), x)), np.uint8)
 PATTERNS_WITHIN = np.cumsum(np.bincount([x.bit_count() for x in range(256)]))
@@ -43,27 +43,48 @@ def learn_rotations(sample: np.ndarray, codes: int, rounds: int = 20, seed: int
     return centre, np.hstack(fitted)
 
 
-def nearest_by_codes(k: int, centre: np.ndarray, rotations: np.ndarray, least: int, share: float) -> Search:
+def nearest_by_codes(k: int, fitted: dict[int, tuple[np.ndarray, np.ndarray]], least: int, share: float) -> Prepare:
     """A search of one block through an index of every byte of its codes.
 
     If two codes of m bytes differ in fewer than m * (r + 1) bits, some byte
     differs in r bits at most. So probing each byte's index up to r changed bits
     retrieves every code within that radius. r grows until the radius holds
     ``least`` codes or the ``share`` of the block; those are ranked by the product of
-    the vectors themselves.
+    the vectors themselves. ``fitted`` has a centre and rotations for each width of vectors; blocks of
+    other widths are too rare for codes and ranked whole.
     """
 
-    def encode(vectors: np.ndarray) -> np.ndarray:
-        return np.packbits((vectors - centre) @ rotations > 0, axis=1)
-
-    def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray):
-        codes = encode(lift(vectors))
-        query_codes = encode(np.column_stack([queries / np.sqrt((queries**2).sum(axis=1, keepdims=True)), np.zeros(len(queries))]))
+    def prepare(ids: np.ndarray, vectors: np.ndarray) -> Search:
+        if vectors.shape[1] not in fitted:
+            return lambda query_ids, queries: rank_all(query_ids, queries, ids, vectors)
+        centre, rotations = fitted[vectors.shape[1]]
+        codes = np.packbits((lift(vectors) - centre) @ rotations > 0, axis=1)
         n, tables = codes.shape
         lists = np.argsort(codes, axis=0, kind="stable").T.ravel()
         keys = (codes + 256 * np.arange(tables)).T.ravel()
         ends = np.cumsum(np.bincount(keys, minlength=256 * tables))
         starts = ends - np.bincount(keys, minlength=256 * tables)
+        index = codes, lists, starts, ends
+
+        def search_index(query_ids: np.ndarray, queries: np.ndarray):
+            unit = np.column_stack([queries / np.sqrt((queries**2).sum(axis=1, keepdims=True)), np.zeros(len(queries))])
+            return search(query_ids, queries, np.packbits((unit - centre) @ rotations > 0, axis=1), ids, vectors, *index)
+
+        return search_index
+
+    def rank_all(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray):
+        best = []
+        for own, scores in zip(query_ids, queries @ vectors.T, strict=True):
+            others = np.flatnonzero(ids != own)
+            best.append(others[best_rows(ids[others], scores[others], k)])
+        rows, found = np.repeat(np.arange(len(best)), list(map(len, best))), np.concatenate(best)
+        return rows, ids[found], (queries[rows] * vectors[found]).sum(axis=1)
+
+    def search(
+        query_ids: np.ndarray, queries: np.ndarray, query_codes: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+        codes: np.ndarray, lists: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+    ):
+        n, tables = codes.shape
         wanted, changed = min(n, max(least, int(share * n)) + 1), 0
         rows, found, scores = [], [], []
         for row, code in enumerate(query_codes):
@@ -88,7 +109,7 @@ def nearest_by_codes(k: int, centre: np.ndarray, rotations: np.ndarray, least: i
             scores.append(products[best])
         return np.concatenate(rows), np.concatenate(found), np.concatenate(scores)
 
-    return search
+    return prepare
 
 
 def near_vectors(
@@ -98,17 +119,17 @@ def near_vectors(
 
     The rotations are learned from about ``fit_rows`` candidates, drawn by the
     hash of their ids; every candidate is indexed. Tables have ``vec_id`` and
-    ``embedding``, all of one width. A query does not match its own id;
-    incomplete, non-finite and zero vectors take no part.
+    ``embedding``; vectors of different widths never match. A query does not match its own id;
+    empty, incomplete, non-finite and zero vectors take no part.
     """
     queries, candidates = (
         usable_vectors(side).where(F.exists("embedding", lambda x: x != 0)) for side in (queries, candidates)
     )
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) * F.lit(candidates.count()) / (1 << 20)
     sample = candidates.where(draw < fit_rows).select("embedding").toPandas()["embedding"]
-    if not len(sample):
-        return best_matches(queries.select(F.col("vec_id").alias("query_id"), "vec_id", F.lit(0.0).alias("score")).where("false"), k)
-    search = nearest_by_codes(k, *learn_rotations(lift(np.stack(sample)), codes), least, share)
+    widths = sample.map(len)
+    fitted = {width: learn_rotations(lift(np.stack(sample[widths == width])), codes) for width, n in widths.value_counts().items() if n > width}
+    search = nearest_by_codes(k, fitted, least, share)
     return best_matches(search_blocks(*(to_blocks(side, BLOCK_ROWS) for side in (queries, candidates)), search), k)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from panelkit.llm.storage import map_batches, store
-from panelkit.llm.vectors import best_rows
+from panelkit.llm.vectors import best_rows, check_products
 
 #: Rows of a tile, about.
 TILE_ROWS = 1_024
@@ -47,9 +47,7 @@ def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     that overflow on the way cancel out again, so only results beyond 64 bits
     are lost; those raise an error.
     """
-    longest = [np.sqrt((side.astype(float) ** 2).sum(axis=1)).max(initial=0) for side in (a, b)]
-    if longest[0] * longest[1] >= 2.0**62 and np.abs(a.astype(float) @ b.T.astype(float)).max() >= 2.0**63 * (1 - 1e-9):
-        raise ValueError("An inner product is too large for 64 bits: scale the vectors down")
+    check_products(a, b)
     depth = (min(*a.shape, len(b)) // LEAF).bit_length()
     padded = (np.pad(side, [(0, -n % (1 << depth)) for n in side.shape]) for side in (a, b.T))
     return strassen(*padded, depth)[: len(a), : len(b)]

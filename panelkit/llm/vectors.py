@@ -6,23 +6,32 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from panelkit.llm.storage import map_batches, store
 
-BLOCK_SCHEMA = "width int, ids binary, vectors binary"
-MATCH_SCHEMA = "query_id long, vec_id long, score double"
-#: Query ids, query vectors, candidate ids, candidate vectors: to (query row, candidate id, score) of the local matches.
-Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+BLOCK_SCHEMA = "slot int, width int, ids binary, vectors binary"
+#: Query ids and query vectors: to (query row, candidate id, score) of the matches in one block.
+Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+#: Ids and vectors of a block, to the search of that block. What it needs is prepared once for all queries.
+Prepare = Callable[[np.ndarray, np.ndarray], Search]
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` (doubles) of the rows whose vector is complete and finite."""
+    """``vec_id`` and ``embedding`` (doubles) of the rows whose vector is complete, finite and not empty."""
     values = F.col("embedding").cast("array<double>")
     bad = F.exists(values, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return table.select(F.col("vec_id").cast("long"), values.alias("embedding")).where(F.col("embedding").isNotNull() & ~bad)
+    return table.select(F.col("vec_id").cast("long"), values.alias("embedding")).where((F.size("embedding") > 0) & ~bad)
+
+
+def check_products(a: np.ndarray, b: np.ndarray) -> None:
+    """Raise an error if an inner product of whole-number rows is beyond 64 bits."""
+    longest = [np.sqrt((side.astype(float) ** 2).sum(axis=1)).max(initial=0) for side in (a, b)]
+    if longest[0] * longest[1] >= 2.0**62 and np.abs(a.astype(float) @ b.T.astype(float)).max() >= 2.0**63 * (1 - 1e-9):
+        raise ValueError("An inner product is too large for 64 bits: scale the vectors down")
 
 
 def to_blocks(vectors: DataFrame, rows: int, change: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
@@ -48,39 +57,42 @@ def to_blocks(vectors: DataFrame, rows: int, change: Callable[[np.ndarray], np.n
             order = np.argsort(-lengths, kind="stable")
             for at in range(0, len(order), rows):
                 part = order[at : at + rows]
-                row = [[int(width)], [ids[chosen[part]].astype("<i8").tobytes()], [matrix[part].tobytes()]]
+                row = [[TaskContext.get().partitionId()], [int(width)], [ids[chosen[part]].astype("<i8").tobytes()], [matrix[part].tobytes()]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(row, (pa.int32(), pa.binary(), pa.binary()), strict=True)],
-                    names=["width", "ids", "vectors"],
+                    [pa.array(c, t) for c, t in zip(row, (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)],
+                    names=["slot", "width", "ids", "vectors"],
                 )
 
     parts = max(1, -(-vectors.count() // rows))
     return store(map_batches(vectors.repartition(parts, "vec_id"), pack, BLOCK_SCHEMA), "vector-blocks")
 
 
-def search_blocks(queries: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
-    """Run ``search`` on every query block with every candidate block of its width; a query never meets itself.
+def search_blocks(queries: DataFrame, candidates: DataFrame, prepare: Prepare, score: str = "double") -> DataFrame:
+    """Search every candidate block for every query block of its width; a query never meets itself.
 
-    Both sides are tables of blocks, so the product has few rows, each of them
-    one matrix product's worth of work.
+    Both sides are tables of blocks. Query blocks go to every slot, a slot being
+    a task with its own candidate blocks, so each pair is met once.
     """
-    left = queries.select(*(F.col(c).alias(f"query_{c}") for c in queries.columns))
-    pairs = left.crossJoin(candidates).where(F.col("query_width") == F.col("width"))
+    slots = (candidates.agg(F.max("slot")).first()[0] or 0) + 1
+    sent = queries.select(*(F.col(c).alias(f"query_{c}") for c in ("width", "ids", "vectors")), F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
+    pairs = candidates.repartition(slots, "slot").join(sent.repartition(slots, "slot"), "slot").where("query_width = width")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, search = None, None
         for batch in batches:
             for at in range(batch.num_rows):
                 row = {name: batch.column(name)[at] for name in batch.schema.names}
-                width = row["width"].as_py()
-                query_ids, ids = (np.frombuffer(row[c].as_buffer(), "<i8") for c in ("query_ids", "ids"))
-                sides = (np.frombuffer(row[c].as_buffer()).reshape(-1, width) for c in ("query_vectors", "vectors"))
-                rows, found, scores = search(query_ids, next(sides), ids, next(sides))
+                width, ids = row["width"].as_py(), np.frombuffer(row["ids"].as_buffer(), "<i8")
+                if block is None or not np.array_equal(block, ids):
+                    block, search = ids.copy(), prepare(ids.copy(), np.frombuffer(row["vectors"].as_buffer()).reshape(-1, width).copy())
+                query_ids = np.frombuffer(row["query_ids"].as_buffer(), "<i8")
+                rows, found, scores = search(query_ids, np.frombuffer(row["query_vectors"].as_buffer()).reshape(-1, width))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(query_ids[rows]), pa.array(found), pa.array(scores)], names=["query_id", "vec_id", "score"]
                 )
 
     used = pairs.select("width", "query_ids", "query_vectors", "ids", "vectors")
-    return map_batches(used, match, MATCH_SCHEMA)
+    return map_batches(used, match, f"query_id long, vec_id long, score {score}")
 
 
 def best_rows(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:

@@ -182,7 +182,7 @@ def test_vector_searches(spark):
     made, table = vectors(spark)
     queries = table.where("vec_id % 7 = 0")
     levels = exact_search.to_levels(made)
-    exact = exact_search.exact_top_k(queries, table, 5, exact_search.to_levels).collect()
+    exact = exact_search.exact_top_k(queries, table, 5, exact_search.to_levels, whole=True).collect()
     near = code_search.near_vectors(queries, table, 10, codes=8, least=100).collect()
     hits = 0
     for query in range(0, 700, 7):
@@ -197,6 +197,29 @@ def test_vector_searches(spark):
     assert exact_search.exact_top_k(none, none, 5).isEmpty() and code_search.near_vectors(none, none, 5).isEmpty()
 
 
+def test_vector_searches_on_odd_vectors(spark):
+    """Empty vectors take no part, widths are kept apart, and large whole numbers keep their last digits."""
+    big = 1 << 29
+    rows = [(0, [1.0, 2.0]), (1, [3.0, 1.0]), (2, []), (3, [1.0, 0.0, 2.0]), (4, [0.5, 0.5, 0.5]), (5, [float(big), 1.0]), (6, [big + 1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = exact_search.exact_top_k(table, table, 9, whole=True).where("query_id in (3, 5)").collect()
+    whole = {(r["query_id"], r["vec_id"]): r["score"] for r in found if r["query_id"] == 5}
+    assert whole == {(5, 0): big + 2, (5, 1): 3 * big + 1, (5, 6): big * (big + 1) + 1}
+    near = code_search.near_vectors(table, table, 9).collect()
+    assert {(r["query_id"], r["vec_id"]) for r in near} == {(a, b) for g in ((0, 1, 5, 6), (3, 4)) for a in g for b in g if a != b}
+
+
+def test_recall_with_the_settings_of_the_query(spark):
+    random = np.random.default_rng(8)
+    made = random.normal(size=(9000, 64))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(made)], "vec_id long, embedding array<double>")
+    rows, hits = code_search.near_vectors(table.where("vec_id % 100 = 0"), table, 20).collect(), 0
+    for query in range(0, 9000, 100):
+        best = [c for c in np.argsort(-(made @ made[query])).tolist() if c != query][:20]
+        hits += len(set(best) & {r["vec_id"] for r in rows if r["query_id"] == query})
+    assert hits >= 0.9 * 20 * 90
+
+
 def test_token_files_round_trip(spark, docs, nothing, tmp_path):
     path = f"file://{tmp_path}/tokens"
     token_files.write_token_files(docs, path, tokenizer("word_bpe_49k.json"), end_id=1)
