@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.storage import map_batches, read_table, store
@@ -78,7 +77,7 @@ def as_places(rows: list[np.ndarray]) -> pa.Array:
 
 
 def describe_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Length, digest and cores of each text."""
+    """The cores of each text."""
     for batch in batches:
         texts = [(text.as_py() or "").encode() for text in batch.column("text")]
         rows, run, size = [], [], 0
@@ -89,10 +88,7 @@ def describe_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 rows += place_cores(run)
                 run, size = [], 0
         rows += place_cores(run)
-        sizes, digests = pa.array(map(len, texts), pa.int64()), pa.array([hashlib.sha256(text).hexdigest() for text in texts])
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in KEY), sizes, digests, as_places(rows)], names=[*KEY, "n_bytes", "sha256", "places"]
-        )
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in KEY), as_places(rows)], names=[*KEY, "places"])
 
 
 def show_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,13 +100,19 @@ def show_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             data = text.encode()
             for p in places:
                 at, end = p["at"], p["at"] + CORE
-                rows.append((doc_id, text_hash, *p.values(), data[at - p["far"] : at], data[end : end + STEP - 1 - p["near"]]))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+                check = xxhash.xxh64_intdigest(data[at:end], 1) - (1 << 63)
+                rows.append((doc_id, text_hash, *p.values(), check, data[at - p["far"] : at], data[end : end + STEP - 1 - p["near"]]))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
         columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
-        names = [*KEY, "core", "at", "near", "far", "before", "after"]
+        names = [*KEY, "core", "at", "near", "far", "core_check", "before", "after"]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
+def hash_twice(*columns: str | Column) -> Column:
+    """128 bits that tell the columns apart, at any number of rows."""
+    return F.struct(F.xxhash64(*columns).alias("one"), F.xxhash64(F.lit(1), *columns).alias("two"))
+
+
 def repeated_windows(surroundings: DataFrame) -> DataFrame:
     """The bytes (from ``start`` to before ``stop``) of each document that are in windows which occur elsewhere too.
 
@@ -119,16 +121,15 @@ def repeated_windows(surroundings: DataFrame) -> DataFrame:
     compared with those of the other forms of its core, by a hash of what
     surrounds the core. Forms and windows are counted, never paired.
     """
-    form = F.xxhash64("core", "near", "far", "before", "after")
-    placed = surroundings.withColumn("form", form)
+    placed = surroundings.withColumn("form", hash_twice("core", "core_check", "near", "far", "before", "after"))
     forms = placed.groupBy("core", "form").agg(
-        F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("near", "far", "before", "after"))
+        F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("core_check", "near", "far", "before", "after"))
     )
     forms = store(forms, "passage-forms")
     mixed = store(forms.groupBy("core").agg(F.count("*").alias("forms")).where("forms > 1"), "passage-mixed")
     windows = forms.join(mixed, "core", "left_semi").withColumn("reach", F.explode(F.sequence("near", "far")))
-    inside = F.xxhash64(
-        "core", "reach", F.expr("substring(before, far - reach + 1, reach)"), F.expr(f"substring(after, 1, {STEP - 1} - reach)")
+    inside = hash_twice(
+        "core", "core_check", "reach", F.expr("substring(before, far - reach + 1, reach)"), F.expr(f"substring(after, 1, {STEP - 1} - reach)")
     )
     windows = store(windows.select("form", "n", "reach", inside.alias("window")), "passage-windows")
     shared = store(windows.groupBy("window").agg(F.count("*").alias("forms")).where("forms > 1"), "passage-shared")
@@ -136,61 +137,58 @@ def repeated_windows(surroundings: DataFrame) -> DataFrame:
     repeated = store(forms.where("n > 1").select("form", "near", "far").unionByName(partly), "passage-windows")
     found = placed.select(*KEY, "at", "form").join(repeated, "form")
     span = F.struct((F.col("at") - F.col("far")).alias("start"), (F.col("at") - F.col("near") + LENGTH).alias("stop"))
-    return found.groupBy(*KEY).agg(F.collect_list(span).alias("spans"))
+    return found.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
 
 
 def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove every byte of the spans, which may overlap; the kept bytes are given as well."""
+    """Remove every byte of the spans, which may overlap or be missing; the kept bytes are given as well."""
     for batch in batches:
         lists = batch.column("spans")
         starts, stops = (lists.values.field(side).to_numpy() for side in ("start", "stop"))
         offsets, rows = lists.offsets.to_numpy(), []
-        keys = (batch.column(c).to_pylist() for c in KEY)
-        for doc_id, text_hash, text, a, b in zip(*keys, batch.column("text"), offsets[:-1], offsets[1:], strict=True):
-            data = np.frombuffer(text.as_py().encode(), np.uint8)
+        for text, a, b in zip(batch.column("text"), offsets[:-1], offsets[1:], strict=True):
+            whole = (text.as_py() or "").encode()
+            if a == b:
+                rows.append((len(whole), 0, 0, whole))
+                continue
+            data = np.frombuffer(whole, np.uint8)
             edges = np.bincount(starts[a:b], minlength=len(data) + 1) - np.bincount(stops[a:b], minlength=len(data) + 1)
             covered = np.cumsum(edges[:-1]) > 0
             spans = int(np.count_nonzero(np.diff(covered.astype(np.int8), prepend=0) == 1))
-            rows.append((doc_id, text_hash, int(covered.sum()), spans, data[~covered].tobytes()))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            rows.append((len(data), int(covered.sum()), spans, data[~covered].tobytes()))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
-        names = [*KEY, "n_removed", "n_spans", "kept"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+        made = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *made], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove each byte covered by a string of LENGTH bytes that also starts anywhere else.
 
-    Returns all documents (``doc_id``, ``text_hash``, ``n_bytes``, ``sha256``)
-    and the changed ones (``doc_id``, ``text_hash``, ``n_removed``, ``n_spans``
-    and the ``kept`` bytes). NULL counts as an empty text. Repeated rows are
-    repeats of each other, so both lose their text if it is long enough.
+    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept``
+    bytes of every row. NULL counts as an empty text. Repeated rows are
+    repeats of each other, so all lose their text if it is long enough.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    schema = f"doc_id long, text_hash long, n_bytes long, sha256 string, places {PLACES}"
-    described = store(map_batches(keyed, describe_texts, schema), "passage-cores")
+    described = store(map_batches(keyed, describe_texts, f"doc_id long, text_hash long, places {PLACES}"), "passage-cores")
     places = described.select(*KEY, F.explode("places").alias("place"))
     repeated = store(places.groupBy(F.col("place.core").alias("core")).count().where("count > 1"), "passage-repeated")
     wanted = places.join(repeated, F.col("place.core") == F.col("core"), "left_semi")
-    wanted = wanted.groupBy(*KEY).agg(F.collect_list("place").alias("places"))
+    wanted = wanted.groupBy(*KEY).agg(F.collect_set("place").alias("places"))
     same = [F.col(f"texts.{c}").eqNullSafe(F.col(f"found.{c}")) for c in KEY]
-    distinct = keyed.alias("texts").join(wanted.alias("found"), same).select("texts.*", "places")
-    candidates = store(distinct, "passage-texts")
-    schema = "doc_id long, text_hash long, core long, at int, near int, far int, before binary, after binary"
+    candidates = keyed.alias("texts").join(wanted.alias("found"), same).select("texts.*", "places")
+    schema = "doc_id long, text_hash long, core long, at int, near int, far int, core_check long, before binary, after binary"
     spans = repeated_windows(store(map_batches(candidates, show_surroundings, schema), "passage-surroundings"))
-    joined = candidates.drop("places").alias("texts").join(spans.alias("found"), same).select("texts.*", "spans")
-    changed = map_batches(joined, cut_spans, "doc_id long, text_hash long, n_removed long, n_spans long, kept binary")
-    return described.drop("places"), changed
+    none = F.array().cast("array<struct<start: int, stop: int>>")
+    joined = keyed.alias("texts").join(spans.alias("found"), same, "left").select("texts.*", F.coalesce("spans", none).alias("spans"))
+    return map_batches(joined, cut_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What is left of each document once repeated passages are removed."""
-    every, changed = remove_repeats(read_table(spark, base_dir, "documents"))
-    changed = changed.select(*KEY, "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")).dropDuplicates(KEY)
-    same = [F.col(f"every.{c}").eqNullSafe(F.col(f"changed.{c}")) for c in KEY]
-    joined = every.alias("every").join(changed.alias("changed"), same, "left")
-    none = F.lit(0).cast("long")
-    return joined.select(
-        "every.doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
-        F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
-    )
+    """What is left of each document once repeated passages are removed, with the remaining ``text``.
+
+    A cut may part a character; its bytes count in ``kept_sha256`` and show as a replacement mark in ``text``.
+    """
+    left = remove_repeats(read_table(spark, base_dir, "documents"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", digest, F.col("kept").cast("string").alias("text"))

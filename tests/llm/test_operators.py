@@ -86,14 +86,20 @@ def test_long_pieces_count():
 
 
 def test_repeated_passages(spark, docs, nothing):
-    every, changed = repeats.remove_repeats(docs)
-    kept = {r["doc_id"]: bytes(r["kept"]) for r in changed.collect()}
+    rows = {r["doc_id"]: r for r in repeats.remove_repeats(docs).collect()}
     texts = {k: (text or "").encode() for k, text, *_ in made_up()}
     seen = Counter(text[i : i + 400] for text in texts.values() for i in range(len(text) - 399))
     for k, text in texts.items():
         covered = {i + j for i in range(len(text) - 399) if seen[text[i : i + 400]] > 1 for j in range(400)}
-        assert kept.get(k, text) == bytes(b for i, b in enumerate(text) if i not in covered), k
-    assert every.count() == len(texts) and repeats.remove_repeats(nothing)[1].isEmpty()
+        assert rows[k]["kept"] == bytes(b for i, b in enumerate(text) if i not in covered), k
+        assert (rows[k]["n_bytes"], rows[k]["n_removed"]) == (len(text), len(covered))
+    assert len(rows) == len(texts) and repeats.remove_repeats(nothing).isEmpty()
+
+
+def test_repeated_rows_lose_their_text(spark):
+    rows = [(1, "ab cd " * 3 + "".join(map(str, range(300))))] * 3 + [(None, "x" * 399)] * 2
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], len(r["kept"])) for r in found) == Counter({(1, 0): 3, (None, 399): 2})
 
 
 def test_secrets(docs, nothing):
