@@ -108,9 +108,9 @@ def show_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
-def hash_twice(*columns: str | Column) -> Column:
-    """128 bits that tell the columns apart, at any number of rows."""
-    return F.struct(F.xxhash64(*columns).alias("one"), F.xxhash64(F.lit(1), *columns).alias("two"))
+def hashes(name: str, *columns: str | Column) -> list[Column]:
+    """96 bits that tell the columns apart at any number of rows, as ``name`` and ``name_check``."""
+    return [F.xxhash64(*columns).alias(name), F.hash(*columns).alias(f"{name}_check")]
 
 
 def repeated_windows(surroundings: DataFrame) -> DataFrame:
@@ -118,24 +118,23 @@ def repeated_windows(surroundings: DataFrame) -> DataFrame:
 
     Cores with equal surroundings are one form. If a form occurs twice, all its
     windows are repeated. The windows of a form that occurs once are
-    compared with those of the other forms of its core, by a hash of what
+    compared with those of the other forms of its core, by hashes of what
     surrounds the core. Forms and windows are counted, never paired.
     """
-    placed = surroundings.withColumn("form", hash_twice("core", "core_check", "near", "far", "before", "after"))
-    forms = placed.groupBy("core", "form").agg(
+    form, window = ["form", "form_check"], ["window", "window_check"]
+    placed = surroundings.select("*", *hashes("form", "core", "core_check", "near", "far", "before", "after"))
+    forms = placed.groupBy("core", *form).agg(
         F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("core_check", "near", "far", "before", "after"))
     )
     forms = store(forms, "passage-forms")
     mixed = store(forms.groupBy("core").agg(F.count("*").alias("forms")).where("forms > 1"), "passage-mixed")
     windows = forms.join(mixed, "core", "left_semi").withColumn("reach", F.explode(F.sequence("near", "far")))
-    inside = hash_twice(
-        "core", "core_check", "reach", F.expr("substring(before, far - reach + 1, reach)"), F.expr(f"substring(after, 1, {STEP - 1} - reach)")
-    )
-    windows = store(windows.select("form", "n", "reach", inside.alias("window")), "passage-windows")
-    shared = store(windows.groupBy("window").agg(F.count("*").alias("forms")).where("forms > 1"), "passage-shared")
-    partly = windows.where("n = 1").join(shared, "window", "left_semi").select("form", F.col("reach").alias("near"), F.col("reach").alias("far"))
-    repeated = store(forms.where("n > 1").select("form", "near", "far").unionByName(partly), "passage-windows")
-    found = placed.select(*KEY, "at", "form").join(repeated, "form")
+    before, after = F.expr("substring(before, far - reach + 1, reach)"), F.expr(f"substring(after, 1, {STEP - 1} - reach)")
+    windows = store(windows.select(*form, "n", "reach", *hashes("window", "core", "core_check", "reach", before, after)), "passage-windows")
+    shared = store(windows.groupBy(*window).agg(F.count("*").alias("forms")).where("forms > 1").select(*window), "passage-shared")
+    partly = windows.where("n = 1").join(shared, window, "left_semi").select(*form, F.col("reach").alias("near"), F.col("reach").alias("far"))
+    repeated = store(forms.where("n > 1").select(*form, "near", "far").unionByName(partly), "passage-windows")
+    found = placed.select(*KEY, "at", *form).join(repeated, form)
     span = F.struct((F.col("at") - F.col("far")).alias("start"), (F.col("at") - F.col("near") + LENGTH).alias("stop"))
     return found.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
 
