@@ -138,6 +138,55 @@ def row_total_check_frame(cells: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- intake of new reports
+
+
+def cell_fingerprints(cells: DataFrame) -> DataFrame:
+    """Per file a ``fingerprint`` of its set of cells; neither order nor repeats change it.
+
+    Cells are reduced by combining two hashes each, so no file is gathered in one place.
+    """
+    cell = [*SHEET[1:], "row_idx", "col_idx", "value"]
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *cell)) for seed in (1, 2)]
+    return cells.dropDuplicates(["file", *cell]).groupBy("file").agg(F.struct(F.count(F.lit(1)), *hashes).alias("fingerprint"))
+
+
+def intake_check_frame(cells: DataFrame, long: DataFrame, rejects: DataFrame, history_clean: DataFrame) -> DataFrame:
+    """One row per report file: whether it can be appended, and what speaks against it.
+
+    A file is held back if it gives no long rows, brings industries or
+    occupations that the history lacks (a new spelling would split a series),
+    or has the same cells as a file before it (``copy_of``).
+    """
+    def unknown(column: str, name: str) -> DataFrame:
+        known = history_clean.select(column).distinct()
+        new = long.select("file", column).where(F.col(column).isNotNull()).distinct().join(known, column, "left_anti")
+        return new.groupBy("file").agg(F.count(F.lit(1)).alias(name))
+
+    prints = cell_fingerprints(cells)
+    firsts = prints.groupBy("fingerprint").agg(F.min("file").alias("first"))
+    checked = prints.join(firsts, "fingerprint").select("file", F.when(F.col("first") < F.col("file"), F.col("first")).alias("copy_of"))
+    for part in (
+        long.groupBy("file").agg(F.count(F.lit(1)).alias("long_rows")),
+        rejects.groupBy("file").agg(F.count(F.lit(1)).alias("rejected_cells")),
+        unknown("industry", "new_industries"),
+        unknown("minor_occupation", "new_occupations"),
+    ):
+        checked = checked.join(part, "file", "left").fillna(0, part.columns[1:])
+    fine = (F.col("long_rows") > 0) & (F.col("new_industries") == 0) & (F.col("new_occupations") == 0) & F.col("copy_of").isNull()
+    return checked.select("file", "long_rows", "rejected_cells", "new_industries", "new_occupations", "copy_of", fine.alias("accepted"))
+
+
+def held_back_frame(checked: DataFrame) -> DataFrame:
+    """The files that were not accepted, with all ``reasons``."""
+    reasons = {
+        "no rows": F.col("long_rows") == 0, "new industries": F.col("new_industries") > 0,
+        "new occupations": F.col("new_occupations") > 0, "copy": F.col("copy_of").isNotNull(),
+    }
+    listed = F.array_compact(F.array(*(F.when(found, F.lit(reason)) for reason, found in reasons.items())))
+    return checked.where(~F.col("accepted")).select("file", listed.alias("reasons"), "copy_of")
+
+
 # ---------------------------------------------------------------- history and append
 
 
@@ -271,6 +320,30 @@ def industry_growth_frame(appended: DataFrame, base: int = 2015, end: int = 2021
     )
 
 
+def shift_share_frame(appended: DataFrame, base: int = 2015, end: int = 2021) -> DataFrame:
+    """Why each occupation grew or shrank between two years.
+
+    ``expected`` is what it would employ had every industry kept its mix of
+    occupations while changing size as it did. So ``industry_effect`` is the
+    part due to the industries' size, and ``mix_effect`` the rest. Occupations
+    new to an industry, and industries without people in the first year, expect none.
+    """
+    def employed(year: int) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("year") == year, F.col("employ_n"))), F.lit(0)).cast("bigint")
+
+    years = _men_women(appended).where(F.col("year").isin(base, end))
+    cells = years.groupBy("industry", "minor_occupation").agg(employed(base).alias("cell_base"), employed(end).alias("cell_end"))
+    sizes = cells.groupBy("industry").agg(F.sum("cell_base").alias("size_base"), F.sum("cell_end").alias("size_end"))
+    same = cells["industry"].eqNullSafe(sizes["industry"])
+    grown = F.when(F.col("size_base") != 0, F.col("cell_base") * F.col("size_end") / F.col("size_base")).otherwise(F.lit(0.0))
+    sums = cells.join(sizes, same).groupBy("minor_occupation").agg(
+        F.sum("cell_base").alias("employed_base"), F.sum("cell_end").alias("employed_end"), F.sum(grown).alias("expected")
+    )
+    return sums.select(
+        "*", (F.col("expected") - F.col("employed_base")).alias("industry_effect"), (F.col("employed_end") - F.col("expected")).alias("mix_effect")
+    )
+
+
 def industry_count_frame(appended: DataFrame) -> DataFrame:
     """Distinct industry texts and rows per year of the combined table."""
     return appended.groupBy("year").agg(
@@ -402,3 +475,23 @@ def employment_group_share(spark: SparkSession, base_dir: str) -> DataFrame:
 def industry_name_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw industry spellings of history and reports mapped to their clean name."""
     return name_reconcile_frame(read_table(spark, base_dir, "employment"), sections_frame(_cells(spark, base_dir)))
+
+
+def occupation_shift_share(spark: SparkSession, base_dir: str, base: int = 2015, end: int = 2021) -> DataFrame:
+    """Growth of each occupation, split into the size of its industries and their mix of occupations."""
+    return shift_share_frame(_appended(spark, base_dir), base, end)
+
+
+def report_intake_check(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
+    """Check every report file before it is appended.
+
+    Stores the long rows of accepted files under ``report_rows`` and the files
+    held back, with reasons, under ``held_back`` (by default below the session's checkpoint location).
+    """
+    root = table_root or f"{work_root(spark)}/tables/report_intake"
+    cells, employment = _cells(spark, base_dir), read_table(spark, base_dir, "employment")
+    long = report_long_frame(cells).checkpoint(eager=True)
+    checked = intake_check_frame(cells, long, value_rejects_frame(cells), history_clean_frame(employment)).checkpoint(eager=True)
+    replace_table(long.join(checked.where("accepted").select("file"), "file", "left_semi"), f"{root}/report_rows")
+    replace_table(held_back_frame(checked), f"{root}/held_back")
+    return checked

@@ -247,3 +247,29 @@ SELECT n.source, n.industry, n.clean, n.rows, s.spellings
 FROM named n JOIN (SELECT clean, count(DISTINCT industry) AS spellings FROM named GROUP BY clean) s
   ON s.clean = n.clean
 """
+
+OCCUPATION_SHIFT_SHARE_SQL = _ALL + """,
+cells AS (
+  SELECT industry, minor_occupation, coalesce(sum(employ_n) FILTER (year = 2015), 0) AS b, coalesce(sum(employ_n) FILTER (year = 2021), 0) AS e
+  FROM appended WHERE race_gender IN ('Men', 'Women') AND year IN (2015, 2021) GROUP BY ALL),
+sized AS (SELECT *, sum(b) OVER (PARTITION BY industry) AS size_b, sum(e) OVER (PARTITION BY industry) AS size_e FROM cells),
+sums AS (
+  SELECT minor_occupation, sum(b) AS employed_base, sum(e) AS employed_end, sum(coalesce(b * size_e / nullif(size_b, 0), 0)) AS expected
+  FROM sized GROUP BY ALL)
+SELECT *, expected - employed_base AS industry_effect, employed_end - expected AS mix_effect FROM sums
+"""
+
+REPORT_INTAKE_CHECK_SQL = _ALL + """,
+prints AS (SELECT file, list_sort(list(DISTINCT (sheet, row_idx, col_idx, value))) AS cells FROM report_cells GROUP BY file),
+firsts AS (SELECT file, min(file) OVER (PARTITION BY cells) AS first FROM prints),
+counted AS (
+  SELECT f.file, (SELECT count(*) FROM report_long l WHERE l.file = f.file) AS long_rows,
+         (SELECT count(*) FROM value_cells v WHERE v.file = f.file AND NOT regexp_matches(v.value, '^[0-9]+(\\.[0-9]+)?$')) AS rejected_cells,
+         (SELECT count(DISTINCT industry) FROM report_long l WHERE l.file = f.file
+            AND industry NOT IN (SELECT industry FROM history_clean)) AS new_industries,
+         (SELECT count(DISTINCT minor_occupation) FROM report_long l WHERE l.file = f.file
+            AND minor_occupation NOT IN (SELECT minor_occupation FROM history_clean)) AS new_occupations,
+         CASE WHEN first < f.file THEN first END AS copy_of
+  FROM firsts f)
+SELECT *, long_rows > 0 AND new_industries = 0 AND new_occupations = 0 AND copy_of IS NULL AS accepted FROM counted
+"""

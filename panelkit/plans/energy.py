@@ -274,6 +274,34 @@ def share_shift_frame(production: DataFrame, base: int = 2000, end: int = 2020)
     )
 
 
+def share_shift_drivers_frame(panel: DataFrame, base: int = 2000, end: int = 2020) -> DataFrame:
+    """What each country adds to the change of its region's mix between two years.
+
+    ``own_effect`` comes from a country changing its own mix, ``size_effect``
+    from its gaining or losing weight in the region; both in percentage points.
+    Summed over a region's countries they give the change of each source's
+    share. A country without production in one year has no weight there and
+    the mix of the other year; regions without production in one of the years are left out.
+    """
+    years = [("base", base), ("end", end)]
+    parts = panel.where(F.col("year").isin(base, end) & (F.col("variable_ord") != TOTAL_LEVEL) & (F.col("region") != ""))
+    made = parts.groupBy("region", "country", "variable").agg(
+        *(F.coalesce(F.sum(F.when(F.col("year") == year, F.col("value"))), F.lit(0.0)).alias(name) for name, year in years)
+    )
+    countries = made.groupBy("region", "country").agg(*(F.sum(name).alias(f"country_{name}") for name, _ in years))
+    regions = countries.groupBy("region").agg(*(F.sum(f"country_{name}").alias(f"region_{name}") for name, _ in years))
+    joined = made.join(countries, ["region", "country"]).join(regions, "region")
+    joined = joined.where((F.col("region_base") != 0) & (F.col("region_end") != 0) & ((F.col("country_base") != 0) | (F.col("country_end") != 0)))
+    mixes = [percent(F.col(name), F.col(f"country_{name}")) for name, _ in years]
+    mix, later = F.coalesce(*mixes), F.coalesce(*reversed(mixes))
+    weight, grown = (F.col(f"country_{name}") / F.col(f"region_{name}") for name, _ in years)
+    return joined.select(
+        "region", "country", "variable",
+        ((later - mix) * (weight + grown) / 2).alias("own_effect"),
+        ((grown - weight) * (mix + later) / 2).alias("size_effect"),
+    )
+
+
 def _snapshot_years(df: DataFrame) -> DataFrame:
     return df.where(stepped_range(F.col("year"), SNAPSHOT_FIRST, SNAPSHOT_LAST, SNAPSHOT_STEP))
 
@@ -545,3 +573,8 @@ def technology_growth_between_years(spark: SparkSession, base_dir: str, base: in
 def indicator_label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indicator codes that carry more than one label."""
     return label_drift_frame(read_table(spark, base_dir, "technology"))
+
+
+def energy_share_shift_drivers(spark: SparkSession, base_dir: str, base: int = 2000, end: int = 2020) -> DataFrame:
+    """Countries behind the change of each region's electricity mix between two years."""
+    return share_shift_drivers_frame(_ingest_and_enriched(spark, base_dir)[1], base, end)

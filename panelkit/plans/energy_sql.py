@@ -165,6 +165,27 @@ SELECT c.region, c.variable, c.variable_ord, c.share, c.pp_chng,
 FROM changes c JOIN cumulative m ON m.region = c.region AND m.variable = c.variable
 """
 
+ENERGY_SHARE_SHIFT_DRIVERS_SQL = _BASE + """,
+years(year) AS (VALUES (2000), (2020)),
+parts AS (SELECT * FROM enriched WHERE variable_ord <> 9 AND region <> '' AND year IN (2000, 2020)),
+cells AS (
+  SELECT m.region, m.country, m.variable, y.year, coalesce(sum(p.value), 0) AS made
+  FROM (SELECT DISTINCT region, country, variable FROM parts) m CROSS JOIN years y
+  LEFT JOIN parts p ON p.region = m.region AND p.country = m.country AND p.variable = m.variable AND p.year = y.year
+  GROUP BY ALL),
+sizes AS (
+  SELECT *, sum(made) OVER (PARTITION BY region, country, year) AS country_made, sum(made) OVER (PARTITION BY region, year) AS region_made
+  FROM cells),
+wide AS (
+  SELECT b.region, b.country, b.variable, b.made / nullif(b.country_made, 0) * 100 AS mix_b, e.made / nullif(e.country_made, 0) * 100 AS mix_e,
+         b.country_made / nullif(b.region_made, 0) AS weight_b, e.country_made / nullif(e.region_made, 0) AS weight_e
+  FROM sizes b JOIN sizes e ON e.region = b.region AND e.country = b.country AND e.variable = b.variable AND b.year = 2000 AND e.year = 2020)
+SELECT region, country, variable,
+       (coalesce(mix_e, mix_b) - coalesce(mix_b, mix_e)) * (weight_b + weight_e) / 2 AS own_effect,
+       (weight_e - weight_b) * (coalesce(mix_b, mix_e) + coalesce(mix_e, mix_b)) / 2 AS size_effect
+FROM wide WHERE weight_b IS NOT NULL AND weight_e IS NOT NULL AND coalesce(mix_b, mix_e) IS NOT NULL
+"""
+
 STACKED_SNAPSHOTS_SQL = _BASE + """
 SELECT region, year, variable, variable_ord, label, total_prod,
        upper - total_prod AS lower, upper, stack_total FROM (

@@ -29,6 +29,7 @@ from panelkit.functions.labels import thousands
 from panelkit.functions.numbers import pct_change, percent
 from panelkit.functions.text import is_blank
 from panelkit.operators.panel import running_total
+from panelkit.operators.ranges import infer_levels
 from panelkit.session import work_root
 from panelkit.sources.sinks import replace_table
 
@@ -341,6 +342,32 @@ def daily_change_frame(current: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def unusual_days_frame(current: DataFrame, weeks: int = 8, least_weeks: int = 5) -> DataFrame:
+    """Days whose total lies outside the same weekday of the last ``weeks`` by more than their range.
+
+    ``state_airports`` counts the airports of the state that break the same
+    way that day: one points to a local fault, many to a wider event.
+    """
+    day = F.datediff("flt_date", F.lit("1970-01-01").cast("date"))
+    known = current.where(F.col("flt_tot_1").isNotNull()).withColumn("_day", day)
+    before = Window.partitionBy("apt_icao", F.pmod("_day", F.lit(7))).orderBy("_day").rangeBetween(-7 * weeks, -7)
+    judged = known.select(
+        "apt_icao", "flt_date", "state_name", "flt_tot_1", F.count("flt_tot_1").over(before).alias("_weeks"),
+        F.min("flt_tot_1").over(before).alias("usual_low"), F.max("flt_tot_1").over(before).alias("usual_high"),
+    ).where(F.col("_weeks") >= least_weeks)
+    low, high, total = (F.col(c) for c in ("usual_low", "usual_high", "flt_tot_1"))
+    kind = F.when(total - high > high - low, F.lit("high")).when(low - total > high - low, F.lit("low"))
+    found = judged.drop("_weeks").withColumn("kind", kind).where(F.col("kind").isNotNull())
+    return found.withColumn("state_airports", F.count(F.lit(1)).over(Window.partitionBy("state_name", "flt_date", "kind")))
+
+
+def encode_levels_frame(clean: DataFrame, levels: dict[str, DataFrame]) -> DataFrame:
+    """Feed rows with the texts of each column of ``levels`` replaced by their level."""
+    for column, table in levels.items():
+        clean = clean.join(table, column)
+    return clean.select(*(f"{column}_ord" for column in levels), "flt_date", "flt_tot_1", "reported_at")
+
+
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_rows_frame(valid_rows_frame(read_feed(spark, base_dir)))
 
@@ -455,3 +482,20 @@ def airport_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
 def airport_daily_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Day-over-day change per airport."""
     return daily_change_frame(_current(spark, base_dir))
+
+
+def flight_unusual_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which an airport's flights lie far outside its recent weeks."""
+    return unusual_days_frame(_current(spark, base_dir))
+
+
+def flight_level_encoding(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
+    """The clean feed with airport codes, airport names and states as ordered levels found in the data.
+
+    Each column's levels are stored with their texts under its name (by
+    default below the session's checkpoint location), so that rows can be decoded.
+    """
+    root = table_root or f"{work_root(spark)}/tables/flight_levels"
+    clean = clean_frame(read_feed(spark, base_dir))
+    levels = {c: replace_table(infer_levels(clean, c, f"{c}_ord"), f"{root}/{c}") for c in ("apt_icao", "apt_name", "state_name")}
+    return encode_levels_frame(clean, levels)

@@ -255,3 +255,21 @@ STATE_DAILY_STREAM_TOTALS_SQL = _BASE + _COUNTED_CURRENT.format(
 SELECT state_name, flt_date, CAST(sum(flt_tot_1) AS BIGINT) AS flights, count(*) AS airports
 FROM counted GROUP BY 1, 2
 """
+
+FLIGHT_UNUSUAL_DAYS_SQL = _BASE + """,
+compared AS (
+  SELECT c.apt_icao, c.flt_date, c.state_name, c.flt_tot_1, min(o.flt_tot_1) AS usual_low, max(o.flt_tot_1) AS usual_high
+  FROM current c JOIN current o ON o.apt_icao = c.apt_icao AND o.flt_tot_1 IS NOT NULL
+    AND c.flt_date - o.flt_date BETWEEN 7 AND 56 AND (c.flt_date - o.flt_date) % 7 = 0
+  WHERE c.flt_tot_1 IS NOT NULL GROUP BY ALL HAVING count(*) >= 5),
+judged AS (
+  SELECT *, CASE WHEN flt_tot_1 > 2 * usual_high - usual_low THEN 'high' WHEN flt_tot_1 < 2 * usual_low - usual_high THEN 'low' END AS kind
+  FROM compared)
+SELECT *, count(*) OVER (PARTITION BY state_name, flt_date, kind) AS state_airports FROM judged WHERE kind IS NOT NULL
+"""
+
+FLIGHT_LEVEL_ENCODING_SQL = _BASE + """
+SELECT CAST(dense_rank() OVER (ORDER BY apt_icao) AS INTEGER) AS apt_icao_ord, CAST(dense_rank() OVER (ORDER BY apt_name) AS INTEGER) AS apt_name_ord,
+       CAST(dense_rank() OVER (ORDER BY state_name) AS INTEGER) AS state_name_ord, flt_date, flt_tot_1, reported_at
+FROM clean
+"""

@@ -183,11 +183,13 @@ def ar1_frame(series: DataFrame) -> DataFrame:
         variance = ((1 - phi * phi) * (z1 - mean) * (z1 - mean) + squares) / n
         return F.struct((n * F.log(variance) - F.log(1 - phi * phi)).alias("loss"), phi.alias("phi"), mean.alias("mean"), variance.alias("variance"))
 
-    best = sums.withColumn("best", F.struct(F.lit(0.0).alias("phi")))
-    for width in (1.0, 0.02, 0.0004):
-        grid = F.transform(F.sequence(F.lit(-50), F.lit(50)), lambda i: F.col("best.phi") + i * F.lit(width / 50))
-        inside = F.filter(grid, lambda phi: F.abs(phi) < 0.99999)
-        best = best.withColumn("best", F.array_min(F.transform(inside, fit)))
+    def refine(best: Column, width: Column) -> Column:
+        grid = F.transform(F.sequence(F.lit(-50), F.lit(50)), lambda i: best["phi"] + i * width / 50)
+        return F.array_min(F.transform(F.filter(grid, lambda phi: F.abs(phi) < 0.99999), fit))
+
+    # One aggregate carries the best point on, so that each search runs once.
+    start = F.struct(*(F.lit(0.0).alias(name) for name in ("loss", "phi", "mean", "variance")))
+    best = sums.withColumn("best", F.aggregate(F.array(*map(F.lit, (1.0, 0.02, 0.0004))), start, refine))
     return best.select(
         KEY, F.col("best.phi").alias("ar1"), (F.col("centre") + F.col("best.mean")).alias("mean"),
         F.col("best.variance").alias("sigma2"), F.col("n").alias("n_obs"),
@@ -254,6 +256,12 @@ def _selected(monthly: DataFrame) -> DataFrame:
     return choose_models(series_frame(training_frame(monthly)))
 
 
+def _counterfactual(monthly: DataFrame) -> DataFrame:
+    """Forecasts of the chosen models; a series with fewer than three known months is too short for any."""
+    known = F.size(F.filter("values", lambda y: y.isNotNull()))
+    return forecast_points_frame(_selected(monthly).where(known >= 3))
+
+
 def _fixed(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
     return forecast_points_frame(series_frame(_training(spark, base_dir)), model).drop("whole")
 
@@ -280,7 +288,7 @@ def airport_ar1_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def airport_forecast_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """28 monthly forecasts per airport by its chosen model."""
-    return forecast_points_frame(_selected(_monthly(spark, base_dir))).drop("whole")
+    return _counterfactual(_monthly(spark, base_dir)).drop("whole")
 
 
 def flights_actual_vs_forecast(
@@ -288,7 +296,7 @@ def flights_actual_vs_forecast(
 ) -> DataFrame:
     """Actuals beside the counterfactual forecast, stored partitioned by airport name."""
     monthly = _monthly_materialised(spark, base_dir)
-    matched = actual_vs_forecast_frame(monthly, forecast_points_frame(_selected(monthly)), airports)
+    matched = actual_vs_forecast_frame(monthly, _counterfactual(monthly), airports)
     matched = matched.withColumn("prediction", F.col("prediction").try_cast("int"))
     root = table_root or f"{work_root(spark)}/tables/flights_actual_vs_forecast"
     return replace_table(matched, root, partition_by=[KEY])
@@ -306,7 +314,7 @@ def flights_actual_vs_selected_forecast(spark: SparkSession, base_dir: str) -> D
 def airport_lost_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flights lost against the counterfactual forecast, February 2020 to May 2022."""
     monthly = _monthly_materialised(spark, base_dir)
-    return lost_flights_frame(actual_vs_forecast_frame(monthly, forecast_points_frame(_selected(monthly))))
+    return lost_flights_frame(actual_vs_forecast_frame(monthly, _counterfactual(monthly)))
 
 
 def state_lost_flights(spark: SparkSession, base_dir: str) -> DataFrame:
