@@ -36,6 +36,7 @@ from panelkit.operators.panel import (
     stepped_range,
 )
 from panelkit.session import work_root
+from panelkit.sources.deliveries import load_wide
 from panelkit.sources.sinks import replace_table
 from panelkit.sources.tables import read_table
 
@@ -302,6 +303,12 @@ def share_shift_drivers_frame(panel: DataFrame, base: int = 2000, end: int = 202
     )
 
 
+def load_wide_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicator files with one column per year, each file with its own years, as one long panel."""
+    long = load_wide(spark, folder, ["category", "variable", "iso3c"], "year", "value")
+    return long.withColumns({"year": F.col("year").cast("int"), "value": F.col("value").cast("double")})
+
+
 def _snapshot_years(df: DataFrame) -> DataFrame:
     return df.where(stepped_range(F.col("year"), SNAPSHOT_FIRST, SNAPSHOT_LAST, SNAPSHOT_STEP))
 

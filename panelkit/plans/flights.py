@@ -29,8 +29,9 @@ from panelkit.functions.labels import thousands
 from panelkit.functions.numbers import pct_change, percent
 from panelkit.functions.text import is_blank
 from panelkit.operators.panel import running_total
-from panelkit.operators.ranges import infer_levels
+from panelkit.operators.ranges import carry_down, infer_levels
 from panelkit.session import work_root
+from panelkit.sources.deliveries import load_deliveries
 from panelkit.sources.sinks import replace_table
 
 # Declared layout of the raw daily feed.
@@ -368,6 +369,26 @@ def encode_levels_frame(clean: DataFrame, levels: dict[str, DataFrame]) -> DataF
     return clean.select(*(f"{column}_ord" for column in levels), "flt_date", "flt_tot_1", "reported_at")
 
 
+def restore_listing_frame(lines: DataFrame) -> DataFrame:
+    """A printed listing as a table again, with the flights ``carried`` from line to line.
+
+    ``lines`` has ``line``, ``day`` and ``flt_tot_1``, and ``apt_icao`` and ``month`` only where they change.
+    """
+    filled = carry_down(lines, "line", ["apt_icao", "month"], {"flt_tot_1": "carried"})
+    return filled.select("line", "apt_icao", F.date_add("month", F.col("day") - 1).alias("flt_date"), "flt_tot_1", "carried")
+
+
+def load_flight_deliveries(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+    """Load CSV deliveries of the feed, whatever the case and order of their columns.
+
+    Deliveries with faulty headers add no rows; they are stored with the
+    reason (by default below the session's checkpoint location).
+    """
+    rows, refused = load_deliveries(spark, folder, FEED_SCHEMA)
+    replace_table(refused, table_root or f"{work_root(spark)}/tables/refused_deliveries")
+    return rows
+
+
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_rows_frame(valid_rows_frame(read_feed(spark, base_dir)))
 
