@@ -167,31 +167,47 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: Sequ
     return True
 
 
+def _committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of the committed attempt of each batch."""
+    fs, hroot = _fs(spark, root)
+    names = [status.getPath().getName() for status in fs.listStatus(hroot)] if fs.exists(hroot) else []
+    found = {}
+    for name in names:
+        if name.startswith("batch-") and (attempts := _committed_attempts(spark, f"{root.rstrip('/')}/{name}")):
+            found[int(name.removeprefix("batch-"))] = attempts[0]
+    return found
+
+
+def last_committed_batch(spark: SparkSession, root: str) -> int | None:
+    """Number of the latest committed batch of the log at ``root``, or None."""
+    return max(_committed_batches(spark, root), default=None)
+
+
 def read_batches(
     spark: SparkSession,
     root: str,
     schema: T.StructType,
     exclude: int | None = None,
     partition_by: Sequence[str] = (),
+    after: int | None = None,
+    only: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """All committed micro-batches of the log at ``root`` (one attempt per batch).
 
     ``exclude`` leaves out one batch, so that a replayed batch can read what
-    earlier batches wrote without seeing its own earlier attempt. Files are
-    listed recursively, without partition inference across batches; the
-    values of ``partition_by`` columns come from their copies in the files.
+    earlier batches wrote without seeing its own earlier attempt; ``after``
+    leaves out that batch and all before it. Files are listed recursively,
+    without partition inference across batches; the values of ``partition_by``
+    columns come from their copies in the files. ``only`` maps the first
+    partition column to the values wanted; folders of other values are not read.
     """
-    fs, hroot = _fs(spark, root)
-    paths = []
-    if fs.exists(hroot):
-        for status in fs.listStatus(hroot):
-            name = status.getPath().getName()
-            if exclude is not None and name == f"batch-{exclude:012d}":
-                continue
-            if status.isDirectory() and name.startswith("batch-"):
-                attempts = _committed_attempts(spark, status.getPath().toString())
-                if attempts:
-                    paths.append(attempts[0])
+    batches = _committed_batches(spark, root)
+    paths = [path for number, path in sorted(batches.items()) if number != exclude and (after is None or number > after)]
+    for column, values in (only or {}).items():
+        fs, _ = _fs(spark, root)
+        wanted = {f"{column}={value}" for value in values}
+        folders = [status.getPath() for path in paths for status in fs.listStatus(_fs(spark, path)[1])]
+        paths = [folder.toString() for folder in folders if folder.getName() in wanted]
     if not paths:
         return spark.createDataFrame([], schema)
     stored = T.StructType(

@@ -8,12 +8,12 @@ nor double rows.
 
 * :func:`ingest_stream` -- clean table and quarantine. Exact repeats are
   dropped across batches by anti-joining each batch's row keys with the keys
-  already stored for the months the batch touches, so the table itself is the
+  already stored for the months the batch touches, whose folders alone are read, so the table itself is the
   deduplication state: it lives on shared storage and grows with the data,
   not in executor memory.
 * :func:`upsert_stream` -- merge deliveries into the current-row table. Each
-  batch appends its per-key best rows; readers reduce them with the same
-  associative ``max`` as the batch job, so replays and arrival order cannot
+  batch appends its per-key best rows; readers reduce the latest snapshot and the
+  batches after it with the same associative ``max`` as the batch job, so replays and arrival order cannot
   change the result.
 * :func:`closing_totals_stream` -- rollups that close a period a fixed time
   after it ends (months 45 days after, days 7 days after). A stateful
@@ -43,7 +43,7 @@ from panelkit.plans.flights import (
     rejects_frame,
     with_day,
 )
-from panelkit.sources.sinks import read_batches, write_batch_once
+from panelkit.sources.sinks import last_committed_batch, read_batches, write_batch_once
 
 ROW_KEY = "_row_key"
 
@@ -109,10 +109,11 @@ def _ingest_batch(clean_root: str, reject_root: str) -> Callable[[DataFrame, int
         # from the batch's source files.
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            months = rows.select("month").distinct()
-            stored = read_batches(spark, clean_root, CLEAN_STORED_SCHEMA, partition_by=["month"]).select("month", ROW_KEY)
-            seen = stored.join(months, "month", "left_semi")
-            fresh = rows.join(seen, ["month", ROW_KEY], "left_anti")
+            months = [str(r["month"]) for r in rows.select("month").distinct().collect()]
+            stored = read_batches(
+                spark, clean_root, CLEAN_STORED_SCHEMA, exclude=batch_id, partition_by=["month"], only={"month": months}
+            )
+            fresh = rows.join(stored.select("month", ROW_KEY), ["month", ROW_KEY], "left_anti")
             write_batch_once(fresh, clean_root, batch_id, partition_by=["month"])
         finally:
             rows.unpersist()
@@ -157,11 +158,22 @@ CURRENT_SCHEMA = T.StructType(
 )
 
 
-def _merge_batch(target_root: str) -> Callable[[DataFrame, int], None]:
+def compact_current_rows(spark: SparkSession, work_dir: str, batch_id: int) -> bool:
+    """Reduce all merged deliveries up to ``batch_id`` to one snapshot, which readers then start from.
+
+    A snapshot counts once it is complete. Until then, and if it is broken off, readers use
+    the one before; the deliveries stay where they are.
+    """
+    return write_batch_once(read_current_rows(spark, work_dir), f"{work_dir}/snapshots", batch_id)
+
+
+def _merge_batch(work_dir: str, compact_every: int) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = with_day(batch).where(F.col("_day").isNotNull())
         rows = valid.select(*[F.col("_day").alias("flt_date") if c == "flt_date" else F.col(c) for c in CLEAN_COLUMNS])
-        write_batch_once(current_rows_frame(rows), target_root, batch_id)
+        write_batch_once(current_rows_frame(rows), f"{work_dir}/merged", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_current_rows(batch.sparkSession, work_dir, batch_id)
 
     return handle
 
@@ -172,35 +184,41 @@ def upsert_stream(
     work_dir: str,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Merge every delivery of the feed folder into the current-row table.
 
     Each delivery contributes its best row per airport and day; the table read
     back keeps the best of all deliveries, so merging a delivery twice or in
-    another order changes nothing. Returns the current rows.
+    another order changes nothing. Every ``compact_every`` deliveries the table is
+    reduced to a snapshot, so reads do not slow down with its age. Returns the current rows.
     """
-    target_root = f"{work_dir}/merged"
     stream = read_feed_stream(spark, source_dir, glob, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(_merge_batch(target_root)), f"{work_dir}/checkpoint")
+    _run(stream.writeStream.foreachBatch(_merge_batch(work_dir, compact_every)), f"{work_dir}/checkpoint")
     return read_current_rows(spark, work_dir)
 
 
 def read_current_rows(spark: SparkSession, work_dir: str) -> DataFrame:
     """One current row per airport and day over all merged deliveries."""
-    merged = read_batches(spark, f"{work_dir}/merged", CURRENT_SCHEMA)
+    snapshot = last_committed_batch(spark, f"{work_dir}/snapshots")
+    merged = read_batches(spark, f"{work_dir}/merged", CURRENT_SCHEMA, after=snapshot)
+    if snapshot is not None:
+        merged = merged.unionByName(read_batches(spark, f"{work_dir}/snapshots", CURRENT_SCHEMA, after=snapshot - 1))
     return current_rows_frame(merged.select(*CLEAN_COLUMNS))
 
 
 # ---------------------------------------------------------------- closing rollups
 
-_CLOSED_ROW = T.StructType(
+_DAY_ROW = T.StructType(
     [
         T.StructField("apt_icao", T.StringType()),
         T.StructField("flt_date", T.DateType()),
         T.StructField("state_name", T.StringType()),
         T.StructField("flt_tot_1", T.LongType()),
+        T.StructField("closed", T.BooleanType()),
     ]
 )
+_OPEN_ROW = T.StructType([*_DAY_ROW.fields, T.StructField("batch", T.LongType())])
 _OPEN_DAYS_STATE = T.StructType(
     [
         T.StructField("day", T.ArrayType(T.LongType())),
@@ -214,13 +232,25 @@ _OPEN_DAYS_STATE = T.StructType(
 )
 
 
-def _closing_batch(out_root: str, rollup: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def _closing_batch(work_dir: str, rollup: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(rollup(batch), out_root, batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # read twice; the state must only be updated once
+        try:
+            write_batch_once(batch.withColumn("batch", F.lit(batch_id).cast("long")), f"{work_dir}/open", batch_id)
+            write_batch_once(rollup(batch.where("closed")), f"{work_dir}/closed", batch_id)
+        finally:
+            batch.unpersist()
 
     return handle
 
 
+def open_days(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Days of periods that have not closed yet: what each airport's latest batch with news left open."""
+    days = read_batches(spark, f"{work_dir}/open", _OPEN_ROW)
+    latest = days.groupBy("apt_icao").agg(F.max("batch").alias("batch"))
+    return days.where(~F.col("closed")).join(latest, ["apt_icao", "batch"], "left_semi")
+
+
 def closing_totals_stream(
     spark: SparkSession,
     source_dir: str,
@@ -234,6 +264,8 @@ def closing_totals_stream(
     """Stream the feed, keep rows published before their period closes, pick the
     current row per airport and day, and append each closed period's rollup once.
 
+    The result also has the periods still open, as they stand; those are worked out when it is read.
+
     ``close_after(flt_date)`` gives the close timestamp of a row's period;
     rows published at or after it are dropped as too late. The stream must
     arrive in publication order: the watermark on ``reported_at`` decides when
@@ -258,11 +290,10 @@ def closing_totals_stream(
         F.unix_millis(close).alias("close_ms"),
     )
     closed = counted.groupBy("apt_icao").applyInPandasWithState(
-        state_fns.keep_open_days, _CLOSED_ROW, _OPEN_DAYS_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        state_fns.keep_open_days, _DAY_ROW, _OPEN_DAYS_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-    out_root = f"{work_dir}/closed"
-    _run(closed.writeStream.foreachBatch(_closing_batch(out_root, rollup)), f"{work_dir}/checkpoint")
-    return read_batches(spark, out_root, out_schema)
+    _run(closed.writeStream.foreachBatch(_closing_batch(work_dir, rollup)), f"{work_dir}/checkpoint")
+    return read_batches(spark, f"{work_dir}/closed", out_schema).unionByName(rollup(open_days(spark, work_dir)))
 
 
 def month_close(days_after: int = 45) -> Callable[[F.Column], F.Column]:

@@ -3,9 +3,10 @@
 The stream reads a folder where each arriving file holds the cells of one
 report workbook (``file, sheet, row_idx, col_idx, value``), one file per
 micro-batch. Each batch is turned into long rows exactly as the batch job
-does, with the industry total taken over the TOTAL rows of the same year and
-industry in all files seen so far, and appended once (see
-:mod:`panelkit.sources.sinks`). The cleaned history is the starting table.
+does and appended once (see :mod:`panelkit.sources.sinks`). The cleaned history is the starting table.
+
+Industry totals cover all files of a year, also those that arrive later, so
+rows are stored without them; they are attached when the table is read.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ TOTALS_SCHEMA = T.StructType(
         T.StructField("total", T.LongType()),
     ]
 )
+#: Appended rows, whose totals may still grow.
+ROWS_SCHEMA = T.StructType([f for f in EMPLOYMENT_SCHEMA.fields if f.name != "industry_total"])
 #: Reports appended so far, by the name that their cells carry.
 REPORTS_SCHEMA = T.StructType([T.StructField("file", T.StringType())])
 
@@ -40,10 +43,7 @@ def _append_batch(totals_root: str, appended_root: str, reports_root: str):
             .groupBy("year", "industry")
             .agg(F.sum("employ_n").alias("total"))
         )
-        earlier = read_batches(spark, totals_root, TOTALS_SCHEMA, exclude=batch_id)
-        totals = earlier.unionByName(mine).groupBy("year", "industry").agg(F.sum("total").alias("industry_total"))
-        rows = long.drop("industry_total").join(totals, ["year", "industry"], "left")
-        kept = rows.where(F.col("race_gender") != TOTAL_SECTION).select(*EMPLOYMENT_COLUMNS)
+        kept = long.where(F.col("race_gender") != TOTAL_SECTION).select(*ROWS_SCHEMA.names)
         write_batch_once(kept, appended_root, batch_id)
         write_batch_once(mine, totals_root, batch_id)
         write_batch_once(batch.select("file").distinct(), reports_root, batch_id)
@@ -74,4 +74,6 @@ def append_reports_stream(spark: SparkSession, cells_dir: str, history: DataFram
     query.awaitTermination()
     like = spark.createDataFrame([], EMPLOYMENT_SCHEMA)
     base = read_current(spark, base_root, like=like)
-    return base.unionByName(read_batches(spark, appended_root, EMPLOYMENT_SCHEMA))
+    totals = read_batches(spark, totals_root, TOTALS_SCHEMA).groupBy("year", "industry").agg(F.sum("total").alias("industry_total"))
+    appended = read_batches(spark, appended_root, ROWS_SCHEMA).join(totals, ["year", "industry"], "left")
+    return base.unionByName(appended.select(*EMPLOYMENT_COLUMNS))

@@ -23,11 +23,12 @@ def _best_per_day(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def keep_open_days(key, batches, state):
-    """Hold the current row of each open day of one airport; emit days whose period closed.
+    """Hold the current row of each open day of one airport; emit its days, ``closed`` or not.
 
     A day's period is closed once the watermark has passed its close time;
     every airport sees the same watermark in a micro-batch, so all days of a
-    period are emitted in the same batch. The state holds only open days.
+    period are emitted as closed in the same batch, and never again. Open days are emitted as they
+    stand whenever the airport has news. The state holds only open days.
     """
     watermark = state.getCurrentWatermarkMs()
     parts = []
@@ -47,7 +48,6 @@ def keep_open_days(key, batches, state):
          "flt_tot_1": "Int64", "flt_dep_1": "Int64", "flt_arr_1": "Int64"}
     )
     best = _best_per_day(rows)
-    closed = best[best["close_ms"] < watermark]
     still_open = best[best["close_ms"] >= watermark]
     if len(still_open):
         state.update(tuple(
@@ -58,12 +58,12 @@ def keep_open_days(key, batches, state):
         state.setTimeoutTimestamp(int(still_open["close_ms"].min()))
     else:
         state.remove()
-    if len(closed):
-        yield pd.DataFrame(
-            {
-                "apt_icao": key[0],
-                "flt_date": pd.to_datetime(closed["day"], unit="D").dt.date.to_numpy(),
-                "state_name": closed["state_name"].to_numpy(),
-                "flt_tot_1": closed["flt_tot_1"].to_numpy(),
-            }
-        )
+    yield pd.DataFrame(
+        {
+            "apt_icao": key[0],
+            "flt_date": pd.to_datetime(best["day"], unit="D").dt.date.to_numpy(),
+            "state_name": best["state_name"].to_numpy(),
+            "flt_tot_1": best["flt_tot_1"].to_numpy(),
+            "closed": (best["close_ms"] < watermark).to_numpy(),
+        }
+    )

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from panelkit.plans import employment as emp
 from panelkit.plans.flights import FEED_SCHEMA, clean_frame, current_rows_frame, valid_rows_frame
+from panelkit.sources.csv import EMPLOYMENT_SCHEMA
+from panelkit.sources.sinks import last_committed_batch, read_batches
 from panelkit.streaming import feed
 from panelkit.streaming.reports import append_reports_stream
 
@@ -72,6 +74,33 @@ def test_upsert_stream_keeps_latest_publication(spark, scratch):
     assert tot[("BBBB", dt.date(2019, 1, 1))] == 5
 
 
+def test_ingest_only_reads_the_months_of_a_batch(spark, scratch):
+    src, work = f"{scratch}/feed", f"{scratch}/work"
+    rows = [_row("AAAA", f"2019-{month:02}-01", month, dt.datetime(2019, 12, 1)) for month in range(1, 9)]
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(f"{src}/d-0")
+    feed.ingest_stream(spark, f"{src}/*", work)
+    stored = read_batches(
+        spark, f"{work}/clean", feed.CLEAN_STORED_SCHEMA, partition_by=["month"], only={"month": ["2019-03-01", "2031-01-01"]}
+    )
+    assert {r["flt_tot_1"] for r in stored.collect()} == {3} and all("month=2019-03-01" in f for f in stored.inputFiles())
+
+
+def test_snapshots_change_nothing_even_if_broken_off(spark, scratch):
+    src, work = f"{scratch}/feed", f"{scratch}/work"
+    expected = _as_set(current_rows_frame(valid_rows_frame(_all(spark))))
+    _write(spark, src, 0)
+    _write(spark, src, 1)
+    feed.upsert_stream(spark, f"{src}/*", work, max_files_per_trigger=1, compact_every=2)
+    # A snapshot without its marker stands for one that was broken off.
+    spark.createDataFrame([], feed.CURRENT_SCHEMA).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{work}/snapshots/batch-{9:012d}/attempt-broken"
+    )
+    _write(spark, src, 2)
+    merged = feed.upsert_stream(spark, f"{src}/*", work, max_files_per_trigger=1, compact_every=2)
+    assert _as_set(merged) == expected and last_committed_batch(spark, f"{work}/snapshots") == 1
+    assert not any("/merged/batch-000000000000/" in f or "/merged/batch-000000000001/" in f for f in merged.inputFiles())
+
+
 def test_monthly_stream_closes_months_and_drops_late_rows(spark, scratch):
     src, work = f"{scratch}/feed", f"{scratch}/work"
     batches = [
@@ -92,7 +121,13 @@ def test_monthly_stream_closes_months_and_drops_late_rows(spark, scratch):
         ("AAAA", dt.date(2019, 1, 1), 15, 2),
         ("AAAA", dt.date(2019, 3, 1), 1, 1),
         ("BBBB", dt.date(2019, 1, 1), 2, 1),
+        ("CCCC", dt.date(2019, 6, 1), 1, 1),  # still open
     ]
+    spark.createDataFrame([_row("CCCC", "2019-06-02", 5, dt.datetime(2019, 7, 2))], FEED_SCHEMA).coalesce(1).write.parquet(f"{src}/d-9")
+    again = feed.closing_totals_stream(
+        spark, f"{src}/*", work, feed.month_close(45), feed.monthly_rollup, feed.MONTHLY_SCHEMA, max_files_per_trigger=1
+    )
+    assert sorted(tuple(r) for r in again.collect()) == [*got[:3], ("CCCC", dt.date(2019, 6, 1), 6, 2)]
 
 
 def test_report_stream_appends_each_file_once(spark, scratch):
@@ -122,6 +157,24 @@ def test_report_stream_appends_each_file_once(spark, scratch):
     assert final.where(F.col("year") == 2022).collect()[0]["industry_total"] == 6000
 
 
+def test_later_reports_of_a_year_raise_the_totals_of_earlier_rows(spark, scratch):
+    """Two made-up reports of one year give the same table in either order, equal to the batch append."""
+    def cells(file, value):
+        raw = [(5, 3, "G"), (6, 3, "Occ"), (7, 1, "TOTAL"), (8, 1, "Ind"), (8, 3, value), (9, 1, "Men"), (10, 1, "Ind"), (10, 3, value)]
+        return [(f"annual/2021/{file}.xlsx", "S", r, c, v) for r, c, v in raw]
+
+    schema = "file string, sheet string, row_idx int, col_idx int, value string"
+    history = spark.createDataFrame([("Ind", "G", "Occ", "Men", 1000, 500, 2015)], EMPLOYMENT_SCHEMA)
+    parts = [cells("a", "4"), cells("b", "6")]
+    expected = emp.append_frame(emp.report_long_frame(spark.createDataFrame(parts[0] + parts[1], schema)), history)
+    for name, order in (("one", parts), ("other", parts[::-1])):
+        for k, part in enumerate(order):
+            spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{scratch}/{name}/f-{k}")
+            final = append_reports_stream(spark, f"{scratch}/{name}/*", history, f"{scratch}/{name}-work")
+        assert _as_set(final) == _as_set(expected.select(*emp.EMPLOYMENT_COLUMNS))
+        assert {r["industry_total"] for r in final.where("year = 2021").collect()} == {10_000}
+
+
 def test_streams_read_a_feed_of_many_files(spark, data_root, scratch):
     """The same rows arrive from one file and from a folder of three."""
     base = str(data_root / "sf0.001")
