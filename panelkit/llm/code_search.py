@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from panelkit.llm.storage import read_table
+from panelkit.llm.storage import read_table, store
 from panelkit.llm.vectors import Prepare, Search, best_matches, best_rows, search_blocks, to_blocks, usable_vectors
 
 BLOCK_ROWS = 4_096
@@ -56,7 +57,7 @@ def nearest_by_codes(k: int, fitted: dict[int, tuple[np.ndarray, np.ndarray]], l
 
     def prepare(ids: np.ndarray, vectors: np.ndarray) -> Search:
         if vectors.shape[1] not in fitted:
-            return lambda query_ids, queries: rank_all(query_ids, queries, ids, vectors)
+            return lambda query_ids, queries, floors: rank_all(query_ids, queries, ids, vectors)
         centre, rotations = fitted[vectors.shape[1]]
         codes = np.packbits((lift(vectors) - centre) @ rotations > 0, axis=1)
         n, tables = codes.shape
@@ -66,9 +67,9 @@ def nearest_by_codes(k: int, fitted: dict[int, tuple[np.ndarray, np.ndarray]], l
         starts = ends - np.bincount(keys, minlength=256 * tables)
         index = codes, lists, starts, ends
 
-        def search_index(query_ids: np.ndarray, queries: np.ndarray):
+        def search_index(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray):
             unit = np.column_stack([queries / np.sqrt((queries**2).sum(axis=1, keepdims=True)), np.zeros(len(queries))])
-            return search(query_ids, queries, np.packbits((unit - centre) @ rotations > 0, axis=1), ids, vectors, *index)
+            return search(query_ids, queries, floors, np.packbits((unit - centre) @ rotations > 0, axis=1), ids, vectors, *index)
 
         return search_index
 
@@ -81,7 +82,7 @@ def nearest_by_codes(k: int, fitted: dict[int, tuple[np.ndarray, np.ndarray]], l
         return rows, ids[found], (queries[rows] * vectors[found]).sum(axis=1)
 
     def search(
-        query_ids: np.ndarray, queries: np.ndarray, query_codes: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+        query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, query_codes: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
         codes: np.ndarray, lists: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     ):
         n, tables = codes.shape
@@ -103,6 +104,7 @@ def nearest_by_codes(k: int, fitted: dict[int, tuple[np.ndarray, np.ndarray]], l
             near = near[distances <= radius]
             near = near[ids[near] != query_ids[row]]
             products = vectors[near] @ queries[row]
+            near, products = near[products >= floors[row]], products[products >= floors[row]]
             best = best_rows(ids[near], products, k)
             rows.append(np.full(len(best), row))
             found.append(ids[near][best])
@@ -112,25 +114,42 @@ def nearest_by_codes(k: int, fitted: dict[int, tuple[np.ndarray, np.ndarray]], l
     return prepare
 
 
+def without_spare_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors, the ``k`` + 1 with the smallest ids: no other can be among the ``k`` best of any query."""
+    copies = Window.partitionBy("embedding").orderBy("vec_id")
+    return vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+
+
 def near_vectors(
     queries: DataFrame, candidates: DataFrame, k: int, codes: int = 2, fit_rows: int = 10_000, least: int = 500, share: float = 0.08
 ) -> DataFrame:
     """About the ``k`` candidates with the largest inner product for each query, nearest first.
 
     The rotations are learned from about ``fit_rows`` candidates, drawn by the
-    hash of their ids; every candidate is indexed. Tables have ``vec_id`` and
+    hash of their ids; every candidate is indexed, but for copies that cannot be a result. Tables have ``vec_id`` and
     ``embedding``; vectors of different widths never match. A query does not match its own id;
     empty, incomplete, non-finite and zero vectors take no part.
     """
     queries, candidates = (
         usable_vectors(side).where(F.exists("embedding", lambda x: x != 0)) for side in (queries, candidates)
     )
+    candidates = store(without_spare_copies(candidates, k), "near-candidates")
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) * F.lit(candidates.count()) / (1 << 20)
     sample = candidates.where(draw < fit_rows).select("embedding").toPandas()["embedding"]
     widths = sample.map(len)
     fitted = {width: learn_rotations(lift(np.stack(sample[widths == width])), codes) for width, n in widths.value_counts().items() if n > width}
     search = nearest_by_codes(k, fitted, least, share)
-    return best_matches(search_blocks(*(to_blocks(side, BLOCK_ROWS) for side in (queries, candidates)), search), k)
+
+    def reach(matrix: np.ndarray) -> np.ndarray:
+        """Scores that the ``k`` best reach, by the sample alone; one sampled vector may be the query itself."""
+        same = sample[widths == matrix.shape[1]]
+        if len(same) <= k:
+            return np.full(len(matrix), -np.inf)
+        least = np.partition(matrix @ np.stack(same).T, -k - 1, axis=1)[:, -k - 1]
+        return least - 1e-9 * np.abs(least)
+
+    blocks = to_blocks(queries, BLOCK_ROWS, least=reach), to_blocks(candidates, BLOCK_ROWS)
+    return best_matches(search_blocks(*blocks, search), k)
 
 
 def near_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -51,11 +51,11 @@ def best_by_buckets(k: int, whole: bool = False) -> Prepare:
     """
 
     def prepare(ids: np.ndarray, vectors: np.ndarray) -> Search:
-        return lambda query_ids, queries: search(query_ids, queries, ids, vectors, np.sqrt((vectors**2).sum(axis=1)))
+        lengths = np.sqrt((vectors**2).sum(axis=1))
+        return lambda query_ids, queries, floors: search(query_ids, queries, floors.copy(), ids, vectors, lengths)
 
-    def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray):
+    def search(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray):
         own = np.sqrt((queries**2).sum(axis=1))
-        floors = np.full(len(queries), -np.inf)
         found = [(np.empty(0, np.int64), np.empty(0, np.int64 if whole else float))] * len(queries)
 
         def offer(row: int, new_ids: np.ndarray, scores: np.ndarray) -> None:
@@ -65,7 +65,8 @@ def best_by_buckets(k: int, whole: bool = False) -> Prepare:
                 new_ids, scores = np.append(old_ids, new_ids[fit]), np.append(old_scores, scores[fit])
                 best = best_rows(new_ids, scores, k)
                 found[row] = new_ids[best], scores[best]
-                floors[row] = scores[best[-1]] if len(best) == k else -np.inf
+                if len(best) == k:
+                    floors[row] = scores[best[-1]]
 
         for at in range(0, len(ids), BUCKET_ROWS):
             bucket, part = vectors[at : at + BUCKET_ROWS], slice(at, at + BUCKET_ROWS)

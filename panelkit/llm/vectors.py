@@ -13,9 +13,9 @@ from pyspark.sql.window import Window
 
 from panelkit.llm.storage import map_batches, store
 
-BLOCK_SCHEMA = "slot int, width int, ids binary, vectors binary"
-#: Query ids and query vectors: to (query row, candidate id, score) of the matches in one block.
-Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+BLOCK_SCHEMA = "slot int, width int, ids binary, vectors binary, floors binary"
+#: Query ids, query vectors and the least scores of use: to (query row, candidate id, score) of the matches in one block.
+Search = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 #: Ids and vectors of a block, to the search of that block. What it needs is prepared once for all queries.
 Prepare = Callable[[np.ndarray, np.ndarray], Search]
 
@@ -34,11 +34,14 @@ def check_products(a: np.ndarray, b: np.ndarray) -> None:
         raise ValueError("An inner product is too large for 64 bits: scale the vectors down")
 
 
-def to_blocks(vectors: DataFrame, rows: int, change: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+def to_blocks(
+    vectors: DataFrame, rows: int, change: Callable[[np.ndarray], np.ndarray] | None = None, least: Callable[[np.ndarray], np.ndarray] | None = None
+) -> DataFrame:
     """Pack vectors into matrices of about ``rows`` rows, so that one row holds a block.
 
     Each block is sorted from the longest vector down. ``change`` is applied to
-    each matrix. Vectors of different widths go to different blocks, since they
+    each matrix. For blocks of queries, ``least`` may give a score for each row
+    that its best matches are known to reach. Vectors of different widths go to different blocks, since they
     have no product.
     """
 
@@ -57,10 +60,11 @@ def to_blocks(vectors: DataFrame, rows: int, change: Callable[[np.ndarray], np.n
             order = np.argsort(-lengths, kind="stable")
             for at in range(0, len(order), rows):
                 part = order[at : at + rows]
-                row = [[TaskContext.get().partitionId()], [int(width)], [ids[chosen[part]].astype("<i8").tobytes()], [matrix[part].tobytes()]]
+                floors = least(matrix[part]) if least else np.full(len(part), -np.inf)
+                row = [[TaskContext.get().partitionId()], [int(width)], [ids[chosen[part]].astype("<i8").tobytes()], [matrix[part].tobytes()], [floors.tobytes()]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(row, (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)],
-                    names=["slot", "width", "ids", "vectors"],
+                    [pa.array(c, t) for c, t in zip(row, (pa.int32(), pa.int32(), *[pa.binary()] * 3), strict=True)],
+                    names=["slot", "width", "ids", "vectors", "floors"],
                 )
 
     parts = max(1, -(-vectors.count() // rows))
@@ -74,7 +78,7 @@ def search_blocks(queries: DataFrame, candidates: DataFrame, prepare: Prepare, s
     a task with its own candidate blocks, so each pair is met once.
     """
     slots = (candidates.agg(F.max("slot")).first()[0] or 0) + 1
-    sent = queries.select(*(F.col(c).alias(f"query_{c}") for c in ("width", "ids", "vectors")), F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
+    sent = queries.select(*(F.col(c).alias(f"query_{c}") for c in ("width", "ids", "vectors", "floors")), F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
     pairs = candidates.repartition(slots, "slot").join(sent.repartition(slots, "slot"), "slot").where("query_width = width")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,12 +90,13 @@ def search_blocks(queries: DataFrame, candidates: DataFrame, prepare: Prepare, s
                 if block is None or not np.array_equal(block, ids):
                     block, search = ids.copy(), prepare(ids.copy(), np.frombuffer(row["vectors"].as_buffer()).reshape(-1, width).copy())
                 query_ids = np.frombuffer(row["query_ids"].as_buffer(), "<i8")
-                rows, found, scores = search(query_ids, np.frombuffer(row["query_vectors"].as_buffer()).reshape(-1, width))
+                query_vectors, floors = (np.frombuffer(row[c].as_buffer()) for c in ("query_vectors", "query_floors"))
+                rows, found, scores = search(query_ids, query_vectors.reshape(-1, width), floors)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(query_ids[rows]), pa.array(found), pa.array(scores)], names=["query_id", "vec_id", "score"]
                 )
 
-    used = pairs.select("width", "query_ids", "query_vectors", "ids", "vectors")
+    used = pairs.select("width", "query_ids", "query_vectors", "query_floors", "ids", "vectors")
     return map_batches(used, match, f"query_id long, vec_id long, score {score}")
 
 

@@ -215,6 +215,15 @@ def test_vector_searches_on_odd_vectors(spark):
     assert {(r["query_id"], r["vec_id"]) for r in near} == {(a, b) for g in ((0, 1, 5, 6), (3, 4)) for a in g for b in g if a != b}
 
 
+def test_many_equal_vectors(spark):
+    """The copies with the smallest ids are found, whether or not the query is one of them."""
+    rows = [(k, [1.0, 1.0]) for k in range(100, 400)] + [(k, [0.1 * k, -1.0]) for k in range(9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(5)
+    found = code_search.near_vectors(table.where("vec_id in (8, 100, 399)"), table, 3).orderBy("query_id", "rank").collect()
+    near = {q: [r["vec_id"] for r in found if r["query_id"] == q] for q in (8, 100, 399)}
+    assert near == {8: [7, 6, 5], 100: [101, 102, 103], 399: [100, 101, 102]}
+
+
 def test_recall_with_the_settings_of_the_query(spark):
     random = np.random.default_rng(8)
     made = random.normal(size=(9000, 64))
