@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from panelkit.llm.storage import read_table, store
+from panelkit.llm.storage import map_batches, read_table, store
 from panelkit.llm.vectors import Prepare, Search, best_matches, best_rows, search_blocks, to_blocks, usable_vectors
 
 BLOCK_ROWS = 4_096
@@ -135,21 +138,27 @@ def near_vectors(
     )
     candidates = store(without_spare_copies(candidates, k), "near-candidates")
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) * F.lit(candidates.count()) / (1 << 20)
-    sample = candidates.where(draw < fit_rows).select("embedding").toPandas()["embedding"]
-    widths = sample.map(len)
-    fitted = {width: learn_rotations(lift(np.stack(sample[widths == width])), codes) for width, n in widths.value_counts().items() if n > width}
+    sample = candidates.where(draw < fit_rows).toPandas()
+    widths = sample["embedding"].map(len)
+    groups = {width: (own["vec_id"].to_numpy(), np.stack(own["embedding"])) for width, own in sample.groupby(widths)}
+    fitted = {width: learn_rotations(lift(vectors), codes) for width, (_, vectors) in groups.items() if len(vectors) > width}
     search = nearest_by_codes(k, fitted, least, share)
 
-    def reach(matrix: np.ndarray) -> np.ndarray:
-        """Scores that the ``k`` best reach, by the sample alone; one sampled vector may be the query itself."""
-        same = sample[widths == matrix.shape[1]]
-        if len(same) <= k:
-            return np.full(len(matrix), -np.inf)
-        least = np.partition(matrix @ np.stack(same).T, -k - 1, axis=1)[:, -k - 1]
-        return least - 1e-9 * np.abs(least)
-
-    blocks = to_blocks(queries, BLOCK_ROWS, least=reach), to_blocks(candidates, BLOCK_ROWS)
-    return best_matches(search_blocks(*blocks, search), k)
+    def search_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexes = {width: search(*group) for width, group in groups.items()}
+        for batch in batches:
+            for width, ids, vectors in zip(*(batch.column(c).to_pylist() for c in ("width", "ids", "vectors")), strict=True):
+                if width in indexes:
+                    query_ids = np.frombuffer(ids, "<i8")
+                    rows, found, scores = indexes[width](query_ids, np.frombuffer(vectors).reshape(-1, width), np.full(len(query_ids), -np.inf))
+                    yield pa.RecordBatch.from_arrays([pa.array(query_ids[rows]), pa.array(found), pa.array(scores)], names=["query_id", "vec_id", "score"])
+
+    # What the index finds in the sample bounds what other blocks need to report.
+    first = store(map_batches(to_blocks(queries, BLOCK_ROWS), search_sample, "query_id long, vec_id long, score double"), "near-sampled")
+    floors = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
+    bounded = queries.join(floors, F.col("vec_id") == F.col("query_id"), "left").select("vec_id", "embedding", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
+    found = search_blocks(to_blocks(bounded, BLOCK_ROWS), to_blocks(candidates, BLOCK_ROWS), search)
+    return best_matches(first.unionByName(found).dropDuplicates(["query_id", "vec_id"]), k)
 
 
 def near_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

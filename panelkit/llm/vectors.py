@@ -34,14 +34,12 @@ def check_products(a: np.ndarray, b: np.ndarray) -> None:
         raise ValueError("An inner product is too large for 64 bits: scale the vectors down")
 
 
-def to_blocks(
-    vectors: DataFrame, rows: int, change: Callable[[np.ndarray], np.ndarray] | None = None, least: Callable[[np.ndarray], np.ndarray] | None = None
-) -> DataFrame:
+def to_blocks(vectors: DataFrame, rows: int, change: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """Pack vectors into matrices of about ``rows`` rows, so that one row holds a block.
 
     Each block is sorted from the longest vector down. ``change`` is applied to
-    each matrix. For blocks of queries, ``least`` may give a score for each row
-    that its best matches are known to reach. Vectors of different widths go to different blocks, since they
+    each matrix. Queries may have a column ``floor``, a score that their best
+    matches are known to reach. Vectors of different widths go to different blocks, since they
     have no product.
     """
 
@@ -51,7 +49,7 @@ def to_blocks(
             return
         lists = table["embedding"].combine_chunks()
         ids, widths = table["vec_id"].to_numpy(), lists.value_lengths().to_numpy()
-        starts = lists.offsets.to_numpy()[:-1]
+        starts, floors = lists.offsets.to_numpy()[:-1], table["floor"].to_numpy()
         for width in np.unique(widths):
             chosen = np.flatnonzero(widths == width)
             matrix = lists.values.to_numpy()[starts[chosen][:, None] + np.arange(width)].astype(float)
@@ -60,13 +58,14 @@ def to_blocks(
             order = np.argsort(-lengths, kind="stable")
             for at in range(0, len(order), rows):
                 part = order[at : at + rows]
-                floors = least(matrix[part]) if least else np.full(len(part), -np.inf)
-                row = [[TaskContext.get().partitionId()], [int(width)], [ids[chosen[part]].astype("<i8").tobytes()], [matrix[part].tobytes()], [floors.tobytes()]]
+                row = [[TaskContext.get().partitionId()], [int(width)], [ids[chosen[part]].astype("<i8").tobytes()], [matrix[part].tobytes()], [floors[chosen[part]].tobytes()]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(row, (pa.int32(), pa.int32(), *[pa.binary()] * 3), strict=True)],
                     names=["slot", "width", "ids", "vectors", "floors"],
                 )
 
+    if "floor" not in vectors.columns:
+        vectors = vectors.withColumn("floor", F.lit(float("-inf")))
     parts = max(1, -(-vectors.count() // rows))
     return store(map_batches(vectors.repartition(parts, "vec_id"), pack, BLOCK_SCHEMA), "vector-blocks")
 

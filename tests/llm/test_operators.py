@@ -228,7 +228,8 @@ def test_recall_with_the_settings_of_the_query(spark):
     random = np.random.default_rng(8)
     made = random.normal(size=(9000, 64))
     table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(made)], "vec_id long, embedding array<double>")
-    rows, hits = code_search.near_vectors(table.where("vec_id % 100 = 0"), table, 20).collect(), 0
+    rows, hits = code_search.near_vectors(table.where("vec_id % 100 = 0"), table, 20, fit_rows=5000).collect(), 0
+    assert len(rows) == len({(r["query_id"], r["vec_id"]) for r in rows}) == 20 * 90
     for query in range(0, 9000, 100):
         best = [c for c in np.argsort(-(made @ made[query])).tolist() if c != query][:20]
         hits += len(set(best) & {r["vec_id"] for r in rows if r["query_id"] == query})
