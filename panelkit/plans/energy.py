@@ -429,6 +429,27 @@ def label_drift_frame(technology: DataFrame) -> DataFrame:
     return ranked.where(F.col("_labels") >= 2).select("variable", "label", "rows", "label_rank")
 
 
+def mix_peers_frame(by_country: DataFrame, year: int = 2020, peers: int = 5, blocks: int = 16) -> DataFrame:
+    """The ``peers`` countries whose electricity mix of ``year`` is nearest to each country's own.
+
+    ``distance`` is the part of production, in percentage points, that would
+    have to change source to turn one mix into the other. Countries that ask
+    are dealt into ``blocks``, each of which meets every country, so the
+    comparisons spread over tasks and only the nearest leave them.
+    """
+    levels = [F.coalesce(F.sum(F.when(F.col("variable_ord") == k, F.col("share"))), F.lit(0.0)) for k in range(1, TOTAL_LEVEL)]
+    mixes = by_country.where(F.col("year") == year).groupBy("iso3c").agg(F.array(*levels).alias("mix"))
+    asking = mixes.withColumn("block", F.pmod(F.hash("iso3c"), F.lit(blocks)))
+    asked = mixes.select(
+        F.col("iso3c").alias("peer"), F.col("mix").alias("peer_mix"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    )
+    moved = F.zip_with("mix", "peer_mix", lambda own, other: F.abs(own - other))
+    distance = F.round(F.aggregate(moved, F.lit(0.0), lambda total, part: total + part) / 2, 6)
+    pairs = asking.join(asked, "block").where("iso3c <> peer").select("iso3c", "peer", distance.alias("distance"))
+    nearest = Window.partitionBy("iso3c").orderBy("distance", "peer")
+    return pairs.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= peers).select("iso3c", "rank", "peer", "distance")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -585,3 +606,8 @@ def indicator_label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def energy_share_shift_drivers(spark: SparkSession, base_dir: str, base: int = 2000, end: int = 2020) -> DataFrame:
     """Countries behind the change of each region's electricity mix between two years."""
     return share_shift_drivers_frame(_ingest_and_enriched(spark, base_dir)[1], base, end)
+
+
+def energy_mix_peers(spark: SparkSession, base_dir: str, year: int = 2020) -> DataFrame:
+    """Five peers of each country: those with the electricity mix most like its own."""
+    return mix_peers_frame(energy_composition_by_country(spark, base_dir), year)

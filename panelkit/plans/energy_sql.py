@@ -258,3 +258,17 @@ SELECT variable, label, rows, label_rank FROM (
   FROM (SELECT variable, label, count(*) AS rows FROM technology GROUP BY variable, label))
 WHERE labels >= 2
 """
+
+ENERGY_MIX_PEERS_SQL = f"""
+WITH mixes AS (SELECT iso3c, variable, sum(share) AS share FROM ({ENERGY_COMPOSITION_BY_COUNTRY_SQL}) WHERE year = 2020 GROUP BY ALL),
+entities AS (SELECT DISTINCT iso3c FROM mixes),
+sources AS (SELECT DISTINCT variable FROM mixes),
+pairs AS (
+  SELECT a.iso3c, b.iso3c AS peer, round(sum(abs(coalesce(x.share, 0) - coalesce(y.share, 0))) / 2, 6) AS distance
+  FROM entities a JOIN entities b ON a.iso3c <> b.iso3c CROSS JOIN sources s
+  LEFT JOIN mixes x ON x.iso3c = a.iso3c AND x.variable = s.variable
+  LEFT JOIN mixes y ON y.iso3c = b.iso3c AND y.variable = s.variable
+  GROUP BY ALL)
+SELECT iso3c, CAST(row_number() OVER (PARTITION BY iso3c ORDER BY distance, peer) AS INTEGER) AS rank, peer, distance
+FROM pairs QUALIFY rank <= 5
+"""

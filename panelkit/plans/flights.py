@@ -20,6 +20,8 @@ airports of a state).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,6 +64,9 @@ CLEAN_COLUMNS = [
     "flt_dep_ifr_2", "flt_arr_ifr_2", "flt_tot_ifr_2", "reported_at",
 ]
 COUNT_COLUMNS = ["flt_dep_1", "flt_arr_1", "flt_tot_1", "flt_dep_ifr_2", "flt_arr_ifr_2", "flt_tot_ifr_2"]
+#: What tells rows apart that may replace each other, and their publications.
+AIRPORT_DAY = ("apt_icao", "flt_date")
+PUBLICATION = (*AIRPORT_DAY, "reported_at")
 REJECT_COLUMNS = ["apt_icao", "flt_date_text", "year", "month_num", "reported_at", "reason"]
 
 
@@ -124,18 +129,34 @@ def current_order() -> list[Column]:
     return keys
 
 
-def current_rows_frame(valid: DataFrame) -> DataFrame:
-    """One current row per airport and day, chosen by :func:`current_order`.
+def current_rows_frame(valid: DataFrame, keys: Sequence[str] = AIRPORT_DAY) -> DataFrame:
+    """One current row per airport and day (or other ``keys``), chosen by :func:`current_order`.
 
     A window partitioned by airport and day holds the few deliveries of one
     day, so it is bounded whatever the skew of states or airports; the choice
     depends only on the rows, not on their arrival order or batching.
     """
-    w = Window.partitionBy("apt_icao", "flt_date").orderBy(*current_order())
+    w = Window.partitionBy(*keys).orderBy(*current_order())
     ranked = valid.withColumn("_rank", F.row_number().over(w))
     return ranked.where(F.col("_rank") == 1).select(*CLEAN_COLUMNS)
 
 
+def versions_frame(published: DataFrame) -> DataFrame:
+    """Every version of each airport day's counts with the time span in which it was current.
+
+    ``published`` has one row per :data:`PUBLICATION`. A publication that
+    repeats the counts before it is no version of its own.
+    """
+    counts = ["flt_dep_1", "flt_arr_1", "flt_tot_1"]
+    in_order = Window.partitionBy(*AIRPORT_DAY).orderBy("reported_at")
+    held = F.struct(*counts)
+    changed = published.withColumn("_new", ~F.lag(held).over(in_order).eqNullSafe(held)).where("_new")
+    return changed.select(
+        *AIRPORT_DAY, F.row_number().over(in_order).alias("version"), *counts,
+        F.col("reported_at").alias("valid_from"), F.lead("reported_at").over(in_order).alias("valid_to"),
+    )
+
+
 def first_and_current_frame(clean: DataFrame) -> DataFrame:
     """Per airport and day, ``flt_tot_1`` of the first and of the current row."""
     first_key = [F.col("reported_at")]

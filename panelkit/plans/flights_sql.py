@@ -273,3 +273,17 @@ SELECT CAST(dense_rank() OVER (ORDER BY apt_icao) AS INTEGER) AS apt_icao_ord, C
        CAST(dense_rank() OVER (ORDER BY state_name) AS INTEGER) AS state_name_ord, flt_date, flt_tot_1, reported_at
 FROM clean
 """
+
+FLIGHT_VERSION_HISTORY_SQL = _BASE + """,
+published AS (
+  SELECT *, lag(apt_icao) OVER w IS NULL AS first, lag(flt_dep_1) OVER w AS dep, lag(flt_arr_1) OVER w AS arr, lag(flt_tot_1) OVER w AS tot
+  FROM (SELECT * FROM valid QUALIFY row_number() OVER (
+          PARTITION BY apt_icao, flt_date, reported_at
+          ORDER BY flt_tot_1 DESC NULLS LAST, flt_dep_1 DESC NULLS LAST, flt_arr_1 DESC NULLS LAST) = 1)
+  WINDOW w AS (PARTITION BY apt_icao, flt_date ORDER BY reported_at))
+SELECT apt_icao, flt_date, CAST(row_number() OVER w AS INTEGER) AS version, flt_dep_1, flt_arr_1, flt_tot_1,
+       reported_at AS valid_from, lead(reported_at) OVER w AS valid_to
+FROM published
+WHERE first OR flt_dep_1 IS DISTINCT FROM dep OR flt_arr_1 IS DISTINCT FROM arr OR flt_tot_1 IS DISTINCT FROM tot
+WINDOW w AS (PARTITION BY apt_icao, flt_date ORDER BY reported_at)
+"""

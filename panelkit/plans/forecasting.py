@@ -224,6 +224,51 @@ def forecast_accuracy_frame(training: DataFrame, holdout: int = HOLDOUT) -> Data
 # ---------------------------------------------------------------- jobs
 
 
+def daily_forecast_frame(current: DataFrame, cutoff: dt.date = CUTOFF, days: int = 28, years: int = 4) -> DataFrame:
+    """Daily flights expected on the ``days`` days from ``cutoff`` on, per airport code that reported in the 28 days before.
+
+    The expectation is the mean of those 28 days, times what the weekday usually has of
+    the airport's mean, times how its traffic changed at this time of earlier years.
+    ``naive`` repeats the latest known count of the same weekday. Everything comes
+    from one aggregate per airport over the days before the cut-off.
+    """
+    recent, week, year = 28, 7, 364  # whole weeks, so that weekdays weigh alike
+    ahead = F.datediff("flt_date", F.lit(cutoff))
+    known = current.where((ahead < 0) & F.col("flt_tot_1").isNotNull()).withColumn("ahead", ahead)
+
+    def mean(first: int, length: int, weekday: int | None = None) -> Column:
+        inside = F.col("ahead").between(first, first + length - 1)
+        if weekday is not None:
+            inside &= F.pmod("ahead", F.lit(week)) == weekday
+        return F.avg(F.when(inside, F.col("flt_tot_1")))
+
+    def latest(weekday: int) -> Column:
+        same = (F.col("ahead") >= -recent) & (F.pmod("ahead", F.lit(week)) == weekday)
+        return F.max_by("flt_tot_1", F.when(same, F.col("ahead")))
+
+    seasons = [F.struct(mean(-year * k - recent, recent).alias("before"), mean(-year * k, days).alias("after")) for k in range(1, years + 1)]
+    learned = known.groupBy("apt_icao").agg(
+        mean(-recent, recent).alias("level"),
+        mean(-year, year).alias("usual"),
+        F.array(*(mean(-year, year, weekday) for weekday in range(week))).alias("weekdays"),
+        F.array(*(latest(weekday) for weekday in range(week))).alias("latest"),
+        F.array(*seasons).alias("seasons"),
+    ).where(F.col("level").isNotNull())
+
+    complete = F.filter("seasons", lambda s: s["before"].isNotNull() & s["after"].isNotNull())
+    sums = [F.aggregate(complete[part], F.lit(0.0), lambda total, value: total + value) for part in ("after", "before")]
+    season = F.coalesce(F.try_divide(*sums), F.lit(1.0))
+    steps = learned.withColumn("season", season).withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    weekday = F.col("step") % week
+    share = F.coalesce(F.try_divide(F.get("weekdays", weekday), F.col("usual")), F.lit(1.0))
+    expected = steps.select(
+        "apt_icao", F.date_add(F.lit(cutoff), F.col("step")).alias("flt_date"), F.get("latest", weekday).alias("naive"),
+        F.greatest(F.col("level") * share * F.col("season"), F.lit(0.0)).alias("prediction"),
+    )
+    reported = current.where(ahead.between(0, days - 1)).select("apt_icao", "flt_date", F.col("flt_tot_1").alias("actual"))
+    return expected.join(reported, ["apt_icao", "flt_date"], "left").select("apt_icao", "flt_date", "actual", "naive", "prediction")
+
+
 def _monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_by_name_frame(current_rows_frame(valid_rows_frame(read_feed(spark, base_dir))))
 
@@ -323,6 +368,11 @@ def state_lost_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     return state_lost_flights_frame(airport_lost_flights(spark, base_dir), current)
 
 
+def airport_daily_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected flights of every active airport on each of the 28 days after the pre-pandemic cut-off."""
+    return daily_forecast_frame(current_rows_frame(valid_rows_frame(read_feed(spark, base_dir))))
+
+
 def airport_forecast_accuracy(spark: SparkSession, base_dir: str, holdout: int = HOLDOUT) -> DataFrame:
     """Held-out MAE, RMSE and MAPE of each forecast model per airport.
 

@@ -25,7 +25,7 @@ nor double rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +36,14 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from panelkit.functions.dates import month_start
 from panelkit.streaming import state_fns
 from panelkit.plans.flights import (
+    AIRPORT_DAY,
     CLEAN_COLUMNS,
     FEED_COLUMNS,
     FEED_SCHEMA,
+    PUBLICATION,
     current_rows_frame,
     rejects_frame,
+    versions_frame,
     with_day,
 )
 from panelkit.sources.sinks import last_committed_batch, read_batches, write_batch_once
@@ -158,22 +161,22 @@ CURRENT_SCHEMA = T.StructType(
 )
 
 
-def compact_current_rows(spark: SparkSession, work_dir: str, batch_id: int) -> bool:
+def compact_current_rows(spark: SparkSession, work_dir: str, batch_id: int, keys: Sequence[str] = AIRPORT_DAY) -> bool:
     """Reduce all merged deliveries up to ``batch_id`` to one snapshot, which readers then start from.
 
     A snapshot counts once it is complete. Until then, and if it is broken off, readers use
     the one before; the deliveries stay where they are.
     """
-    return write_batch_once(read_current_rows(spark, work_dir), f"{work_dir}/snapshots", batch_id)
+    return write_batch_once(read_current_rows(spark, work_dir, keys), f"{work_dir}/snapshots", batch_id)
 
 
-def _merge_batch(work_dir: str, compact_every: int) -> Callable[[DataFrame, int], None]:
+def _merge_batch(work_dir: str, compact_every: int, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = with_day(batch).where(F.col("_day").isNotNull())
         rows = valid.select(*[F.col("_day").alias("flt_date") if c == "flt_date" else F.col(c) for c in CLEAN_COLUMNS])
-        write_batch_once(current_rows_frame(rows), f"{work_dir}/merged", batch_id)
+        write_batch_once(current_rows_frame(rows, keys), f"{work_dir}/merged", batch_id)
         if (batch_id + 1) % compact_every == 0:
-            compact_current_rows(batch.sparkSession, work_dir, batch_id)
+            compact_current_rows(batch.sparkSession, work_dir, batch_id, keys)
 
     return handle
 
@@ -185,26 +188,28 @@ def upsert_stream(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
     compact_every: int = 50,
+    keys: Sequence[str] = AIRPORT_DAY,
 ) -> DataFrame:
     """Merge every delivery of the feed folder into the current-row table.
 
     Each delivery contributes its best row per airport and day; the table read
     back keeps the best of all deliveries, so merging a delivery twice or in
     another order changes nothing. Every ``compact_every`` deliveries the table is
-    reduced to a snapshot, so reads do not slow down with its age. Returns the current rows.
+    reduced to a snapshot, so reads do not slow down with its age. Returns the current rows,
+    one per airport and day or per other ``keys``, which must stay the same for one ``work_dir``.
     """
     stream = read_feed_stream(spark, source_dir, glob, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(_merge_batch(work_dir, compact_every)), f"{work_dir}/checkpoint")
-    return read_current_rows(spark, work_dir)
+    _run(stream.writeStream.foreachBatch(_merge_batch(work_dir, compact_every, keys)), f"{work_dir}/checkpoint")
+    return read_current_rows(spark, work_dir, keys)
 
 
-def read_current_rows(spark: SparkSession, work_dir: str) -> DataFrame:
-    """One current row per airport and day over all merged deliveries."""
+def read_current_rows(spark: SparkSession, work_dir: str, keys: Sequence[str] = AIRPORT_DAY) -> DataFrame:
+    """One current row per airport and day (or other ``keys``) over all merged deliveries."""
     snapshot = last_committed_batch(spark, f"{work_dir}/snapshots")
     merged = read_batches(spark, f"{work_dir}/merged", CURRENT_SCHEMA, after=snapshot)
     if snapshot is not None:
         merged = merged.unionByName(read_batches(spark, f"{work_dir}/snapshots", CURRENT_SCHEMA, after=snapshot - 1))
-    return current_rows_frame(merged.select(*CLEAN_COLUMNS))
+    return current_rows_frame(merged.select(*CLEAN_COLUMNS), keys)
 
 
 # ---------------------------------------------------------------- closing rollups
@@ -365,6 +370,16 @@ def flight_latest_upsert(spark: SparkSession, base_dir: str, work_dir: str | Non
     return upsert_stream(spark, _feed_path(base_dir), _work_dir(spark, "flight_latest_upsert", work_dir))
 
 
+def flight_version_history(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every published version of each airport day, so that any past state of the feed can be reported again.
+
+    Each delivery is merged into the stored publications. All of them are kept, also
+    those that changed nothing: a late row may come to lie before them and make them a version.
+    """
+    root = _work_dir(spark, "flight_version_history", work_dir)
+    return versions_frame(upsert_stream(spark, _feed_path(base_dir), root, keys=PUBLICATION))
+
+
 def flight_stream_monthly(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Streaming monthly flights per airport code; a month closes 45 days after it ends."""
     return closing_totals_stream(

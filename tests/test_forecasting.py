@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.plans import forecasting as fc
+from panelkit.plans.flights import current_rows_frame, read_feed, valid_rows_frame
 
 
 def monthly(spark, series):
@@ -95,3 +96,27 @@ def test_selected_forecast_covers_actuals(spark, data_root):
     months = fc._monthly(spark, base)
     assert matched.where("actual is not null").count() == months.where("tot is not null").count()
     assert matched.where("prediction is not null and model is null").isEmpty()
+
+
+def test_daily_forecast(spark, data_root):
+    """At least a fifth nearer than the last same weekday, and blind to what is reported from the cut-off on."""
+    current = current_rows_frame(valid_rows_frame(read_feed(spark, str(data_root / "sf0.01")))).cache()
+    found = fc.daily_forecast_frame(current)
+    off = {c: F.sum(F.when(F.col("naive").isNotNull(), F.abs(F.col("actual") - F.col(c)))) for c in ("naive", "prediction")}
+    sums = found.agg(*(error.alias(c) for c, error in off.items())).first()
+    assert 0 < sums["prediction"] <= 0.8 * sums["naive"]
+    later = F.col("flt_date") >= F.lit(fc.CUTOFF)
+    blind = fc.daily_forecast_frame(current.withColumn("flt_tot_1", F.when(~later, F.col("flt_tot_1"))))
+    kept = [{(r["apt_icao"], r["flt_date"]): (r["naive"], r["prediction"]) for r in rows.collect()} for rows in (found, blind)]
+    assert kept[0] == kept[1] and len(kept[0]) % 28 == 0
+
+
+def test_daily_forecast_of_short_and_broken_series(spark):
+    """Made-up airports: new, without flights, reporting again after a gap, and gone before the last weeks."""
+    days = [("NEW", "2020-01-30", 8), ("NEW", "2020-01-31", None), ("NIL", "2020-01-25", 0), ("GONE", "2020-01-03", 5), ("BACK", "2019-02-02", 4), ("BACK", "2020-01-25", 6)]
+    rows = spark.createDataFrame(days, "apt_icao string, day string, flt_tot_1 long").withColumn("flt_date", F.to_date("day"))
+    found = fc.daily_forecast_frame(rows).collect()
+    assert {r["apt_icao"] for r in found} == {"NEW", "NIL", "BACK"} and len(found) == 3 * 28
+    assert all(r["prediction"] is not None and r["prediction"] >= 0 and r["actual"] is None for r in found)
+    assert {r["flt_date"].day for r in found if r["apt_icao"] == "NEW" and r["naive"] == 8} == {6, 13, 20, 27}
+    assert fc.daily_forecast_frame(rows.where("false")).isEmpty()

@@ -74,6 +74,27 @@ def test_upsert_stream_keeps_latest_publication(spark, scratch):
     assert tot[("BBBB", dt.date(2019, 1, 1))] == 5
 
 
+def test_any_past_state_can_be_reported_again(spark, scratch):
+    """Whatever the order of deliveries, with late rows between stored versions and a delivery that comes twice."""
+    rows = [_row("AAAA", "2019-01-01", tot, T0 + dt.timedelta(days=day)) for day, tot in ((0, 5), (1, 5), (2, 5), (3, None), (4, None), (5, 9), (5, 8))]
+    late = [_row("AAAA", "2019-01-01", 7, T0 + dt.timedelta(hours=30)), _row("BBBB", "2019-01-01", 1, T0)]
+    results = []
+    for order in ((rows, late, rows), (late, rows[::-1])):
+        src = f"{scratch}/feed-{len(results)}"
+        for k, delivery in enumerate(order):
+            spark.createDataFrame(delivery, FEED_SCHEMA).coalesce(1).write.parquet(f"{src}/{k}/flight_counts.parquet")
+            history = feed.flight_version_history(spark, f"{src}/*", f"{src}-work")
+        results.append(_as_set(history))
+    assert results[0] == results[1] and [r[5] for r in results[0] if r[0] == "AAAA"] == [5, 7, 5, None, 9]
+    everything = spark.createDataFrame(rows + late, FEED_SCHEMA)
+    for hours in (0, 29, 30, 48, 80, 130):
+        at = F.lit(T0 + dt.timedelta(hours=hours)).cast("timestamp_ntz")
+        shown = history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+        current = current_rows_frame(valid_rows_frame(everything.where(F.col("reported_at") <= at)))
+        columns = ["apt_icao", "flt_date", "flt_dep_1", "flt_arr_1", "flt_tot_1"]
+        assert _as_set(shown.select(columns)) == _as_set(current.select(columns)), hours
+
+
 def test_ingest_only_reads_the_months_of_a_batch(spark, scratch):
     src, work = f"{scratch}/feed", f"{scratch}/work"
     rows = [_row("AAAA", f"2019-{month:02}-01", month, dt.datetime(2019, 12, 1)) for month in range(1, 9)]
