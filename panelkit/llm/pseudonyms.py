@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -241,7 +242,14 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def document_pseudonyms(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents with pseudonyms for personal data; the key is the setting ``spark.panelkit.pseudonymKey``."""
-    key = spark.conf.get("spark.panelkit.pseudonymKey", "unset")
+    """All documents with pseudonyms for personal data.
+
+    The key is the setting ``spark.panelkit.pseudonymKey``. Where it is unset, a random
+    key is drawn and kept for this session, so nobody can undo the pseudonyms later.
+    """
+    key = spark.conf.get("spark.panelkit.pseudonymKey", None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set("spark.panelkit.pseudonymKey", key)
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return pseudonymise(docs, key)

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
@@ -19,6 +19,8 @@ SEED = 42
 #: Groups of axes of the embedding; close fingerprints agree on all but two of them.
 AXIS_GROUPS = 6
 LOW_BITS = 0x5555555555555555
+#: Cells of the grid with more fingerprints than this are linked without comparing their members.
+MOST_MEMBERS = 64
 
 
 def fingerprint(text: str | None, words_per_shingle: int) -> int:
@@ -62,26 +64,47 @@ def grid_masks(axis_groups: int) -> list[int]:
     return [signed(~(groups[i] | groups[j]) & (1 << 64) - 1) for i, j in combinations(range(axis_groups), 2)]
 
 
-def with_company(prints: DataFrame, axis_groups: int = AXIS_GROUPS) -> DataFrame:
-    """Fingerprints that may have another one within two bits.
+def embed(bits: Column) -> Column:
+    """The number of ones in each of the 32 two-bit segments, two bits each."""
+    second = F.shiftrightunsigned(bits, 1)
+    one, two = (pair.bitwiseAND(F.lit(LOW_BITS)) for pair in (bits.bitwiseXOR(second), bits.bitwiseAND(second)))
+    return one.bitwiseOR(F.shiftleft(two, 1))
 
-    Each fingerprint is embedded as the number of ones in each of its 32
-    two-bit segments. The Manhattan distance of two embeddings is never more
-    than the distance in bits, so fingerprints within two bits differ on two
-    axes at most and share a grid cell that leaves out the groups of those
-    axes. A cell is only asked for its smallest and largest fingerprint.
+
+def manhattan(a: Column, b: Column) -> Column:
+    """The Manhattan distance of two embeddings, never more than the distance in bits of what they embed."""
+    differ = a.bitwiseXOR(b)
+    by_two = F.shiftrightunsigned(differ, 1).bitwiseAND(F.bitwise_not(differ)).bitwiseAND(F.lit(LOW_BITS))
+    return F.bit_count(differ.bitwiseAND(F.lit(LOW_BITS))) + 2 * F.bit_count(by_two)
+
+
+def links(prints: DataFrame, axis_groups: int = AXIS_GROUPS, most_members: int = MOST_MEMBERS) -> DataFrame:
+    """Edges (``a``, ``b``) that connect exactly the fingerprints within two bits of each other.
+
+    ``prints`` has each fingerprint once. Those within two bits are within a
+    Manhattan distance of two in the embedding, so they differ on two axes at most and
+    share a grid cell that leaves out the groups of those axes. The members of a cell are
+    compared by that distance and then bit by bit; only links leave the cell.
+    Fingerprints of cells with more than ``most_members`` are linked by
+    :func:`crowded_links`, whose work does not grow with the square of a cell.
     """
-    first, second = F.col("fingerprint"), F.shiftrightunsigned("fingerprint", 1)
-    one, two = (pair.bitwiseAND(F.lit(LOW_BITS)) for pair in (first.bitwiseXOR(second), first.bitwiseAND(second)))
-    embedded = one.bitwiseOR(F.shiftleft(two, 1))
-    cells = F.array(*(F.struct(F.lit(k).alias("grid"), embedded.bitwiseAND(F.lit(mask)).alias("counts")) for k, mask in enumerate(grid_masks(axis_groups))))
+    counts = embed(F.col("fingerprint"))
+    cells = F.array(*(F.struct(F.lit(k).alias("grid"), counts.bitwiseAND(F.lit(mask)).alias("counts")) for k, mask in enumerate(grid_masks(axis_groups))))
     placed = prints.select("fingerprint", F.explode(cells).alias("cell"))
-    crowded = placed.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low <> high")
-    return placed.join(crowded, "cell", "left_semi").select("fingerprint").distinct()
+    shared = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = store(placed.join(shared, "cell"), "fingerprint-cells")
+    together = members.where(F.col("n") <= most_members).groupBy("cell").agg(F.collect_list("fingerprint").alias("near"))
 
+    def linked(b: Column) -> Column:
+        a = F.col("a")
+        return (a < b) & (manhattan(embed(a), embed(b)) <= 2) & (F.bit_count(a.bitwiseXOR(b)) <= 2)
 
-def links(prints: DataFrame) -> DataFrame:
-    """Edges (``a``, ``b``) that connect exactly the fingerprints within two bits of each other.
+    pairs = together.select(F.explode("near").alias("a"), "near").select("a", F.explode(F.filter("near", linked)).alias("b"))
+    return pairs.union(crowded_links(members.where(F.col("n") > most_members).select("fingerprint").distinct())).distinct()
+
+
+def crowded_links(prints: DataFrame) -> DataFrame:
+    """Edges that connect the fingerprints within two bits of each other, however many there are.
 
     Two of them are within two bits if and only if some 64-bit code is within
     one bit of both. At most 65 fingerprints are within one bit of a code, so
@@ -91,12 +114,12 @@ def links(prints: DataFrame) -> DataFrame:
     codes = prints.select("fingerprint", F.explode(flips).alias("flip"))
     codes = codes.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("code"))
     met = codes.groupBy("code").agg(F.collect_set("fingerprint").alias("near")).where(F.size("near") > 1)
-    return met.select(F.array_min("near").alias("a"), F.explode("near").alias("b")).where("a <> b").distinct()
+    return met.select(F.array_min("near").alias("a"), F.explode("near").alias("b")).where("a <> b")
 
 
 def with_component(groups: DataFrame) -> DataFrame:
     """Add ``component``, the same for all fingerprints that links connect, to one row per fingerprint."""
-    near = connected_components(links(with_company(groups)))
+    near = connected_components(links(groups.select("fingerprint")))
     named = groups.join(near.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return named.withColumn("component", F.coalesce("component", "fingerprint"))
 
