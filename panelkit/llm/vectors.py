@@ -14,6 +14,8 @@ from pyspark.sql.window import Window
 from panelkit.llm.storage import map_batches, store
 
 BLOCK_SCHEMA = "slot int, width int, ids binary, vectors binary, floors binary"
+#: Most slots that blocks are dealt over. Each gets all queries, so what is sent grows with the queries alone.
+MOST_SLOTS = 256
 #: Query ids, query vectors and the least scores of use: to (query row, candidate id, score) of the matches in one block.
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 #: Ids and vectors of a block, to the search of that block. What it needs is prepared once for all queries.
@@ -70,6 +72,19 @@ def to_blocks(vectors: DataFrame, rows: int, change: Callable[[np.ndarray], np.n
     return store(map_batches(vectors.repartition(parts, "vec_id"), pack, BLOCK_SCHEMA), "vector-blocks")
 
 
+def pair_blocks(dealt: DataFrame, sent: DataFrame, slots: int) -> DataFrame:
+    """Every row of ``dealt`` beside every row of ``sent``; both are tables of blocks.
+
+    The rows of ``dealt`` share ``slots`` slots, or :data:`MOST_SLOTS` if those
+    are fewer. A copy of ``sent`` goes to each slot. The copies are merged with
+    the slots' own rows and never broadcast: together they are far larger than the table they come from.
+    """
+    slots = min(slots, MOST_SLOTS)
+    own = dealt.withColumn("slot", F.col("slot") % slots)
+    copies = sent.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    return own.repartition(slots, "slot").join(copies.repartition(slots, "slot").hint("merge"), "slot")
+
+
 def search_blocks(queries: DataFrame, candidates: DataFrame, prepare: Prepare, score: str = "double") -> DataFrame:
     """Search every candidate block for every query block of its width; a query never meets itself.
 
@@ -77,8 +92,8 @@ def search_blocks(queries: DataFrame, candidates: DataFrame, prepare: Prepare, s
     a task with its own candidate blocks, so each pair is met once.
     """
     slots = (candidates.agg(F.max("slot")).first()[0] or 0) + 1
-    sent = queries.select(*(F.col(c).alias(f"query_{c}") for c in ("width", "ids", "vectors", "floors")), F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
-    pairs = candidates.repartition(slots, "slot").join(sent.repartition(slots, "slot"), "slot").where("query_width = width")
+    sent = queries.select(*(F.col(c).alias(f"query_{c}") for c in ("width", "ids", "vectors", "floors")))
+    pairs = pair_blocks(candidates, sent, slots).where("query_width = width")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, search = None, None
