@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from panelkit.llm.storage import map_batches, store
-from panelkit.llm.vectors import best_rows, check_products
+from panelkit.llm.vectors import best_rows, check_products, pair_blocks
 
 #: Rows of a tile, about.
 TILE_ROWS = 1_024
@@ -81,8 +81,8 @@ def match_tiles(anchors: DataFrame, tiles: DataFrame, slots: int, pick: Pick, na
 
     Anchor tiles go to every slot; each slot is a task with its own tiles.
     """
-    sent = anchors.select(*(F.col(c).alias(f"own_{c}") for c in anchors.columns if c != "slot"), F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
-    pairs = sent.repartition(slots, "slot").join(tiles.repartition(slots, "slot"), "slot").where("own_width = width")
+    sent = anchors.select(*(F.col(c).alias(f"own_{c}") for c in anchors.columns if c != "slot"))
+    pairs = pair_blocks(tiles, sent, slots).where("own_width = width")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

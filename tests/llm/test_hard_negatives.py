@@ -32,6 +32,14 @@ def test_equals_a_plain_search(spark, monkeypatch):
     assert hard_negatives.mine_hard_negatives(table.where("false"), F.lit(True)).isEmpty()
 
 
+def test_anchors_reach_all_tiles_without_a_broadcast(spark, capsys):
+    tiles = hard_negatives.to_tiles(spark.range(9).selectExpr("id as vec_id", "id % 2 as label", "array(id) as levels", "cast(array() as array<bigint>) as positives"), 3)
+    found = hard_negatives.match_tiles(tiles, tiles, 3, lambda own, label, chosen, ids, labels, scores: ((own, int(k)) for k in ids), ["own", "other"])
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(tuple(r) for r in found.collect()) == [(own, other) for own in range(9) for other in range(9)]
+
+
 def test_products_are_exact():
     random = np.random.default_rng(4)
     for shape, width in (((70, 90), 33), ((1, 5), 3), ((64, 64), 64), ((40, 0), 7)):
