@@ -83,17 +83,31 @@ def with_day(feed: DataFrame) -> DataFrame:
     return feed.withColumn("_day", parse_ymd(F.col("flt_date")))
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A 128-bit digest of the values of ``columns``, NULLs and all digits of times included."""
+    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns]))))
+
+
+def distinct_by_month(valid: DataFrame) -> DataFrame:
+    """Distinct rows with their ``month``, in one shuffle that gathers a month's rows in at most eight tasks."""
+    keyed = valid.withColumn("month", month_start(F.col("flt_date"))).withColumn("_part", F.pmod(F.hash("apt_icao"), F.lit(8)))
+    return keyed.repartition("month", "_part").distinct().drop("_part")
+
+
 def clean_frame(feed: DataFrame) -> DataFrame:
-    """Distinct valid feed rows in the clean layout (``flt_date`` a DATE)."""
-    valid = with_day(feed).where(F.col("_day").isNotNull())
-    distinct = valid.dropDuplicates(FEED_COLUMNS)
-    return distinct.select(*[F.col("_day").alias("flt_date") if c == "flt_date" else F.col(c) for c in CLEAN_COLUMNS])
+    """Distinct valid feed rows in the clean layout (``flt_date`` a DATE), gathered by month.
+
+    The columns that the layout leaves out still tell rows apart; a digest stands for them.
+    """
+    left_out = [c for c in FEED_COLUMNS if c not in CLEAN_COLUMNS or c == "flt_date"]
+    valid = valid_rows_frame(feed.withColumn("_rest", row_digest(left_out)), "_rest")
+    return distinct_by_month(valid).select(*CLEAN_COLUMNS)
 
 
-def valid_rows_frame(feed: DataFrame) -> DataFrame:
-    """Valid feed rows in the clean layout, repeats not removed."""
+def valid_rows_frame(feed: DataFrame, *more: str) -> DataFrame:
+    """Valid feed rows in the clean layout and the columns ``more``, repeats not removed."""
     valid = with_day(feed).where(F.col("_day").isNotNull())
-    return valid.select(*[F.col("_day").alias("flt_date") if c == "flt_date" else F.col(c) for c in CLEAN_COLUMNS])
+    return valid.select(*[F.col("_day").alias("flt_date") if c == "flt_date" else F.col(c) for c in CLEAN_COLUMNS], *more)
 
 
 def rejects_frame(feed: DataFrame) -> DataFrame:

@@ -56,11 +56,15 @@ def write_version(
     root: str,
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
+    gathered: bool = False,
 ) -> str:
-    """Write ``df`` as the newest version of the table at ``root``; return its path."""
+    """Write ``df`` as the newest version of the table at ``root``; return its path.
+
+    ``gathered`` says that the rows of a partition already meet in few tasks, so they are not shuffled again.
+    """
     path = f"{root.rstrip('/')}/{new_version_name()}"
     # Rows of a partition meet in as few files as their size asks for; large partitions are split.
-    out = df.hint("rebalance", *partition_by) if partition_by else df
+    out = df.hint("rebalance", *partition_by) if partition_by and not gathered else df
     for col in partition_by:
         out = out.withColumn(_EXACT + col, F.col(col))
     writer = out.write.mode("errorifexists").format(fmt)
@@ -102,10 +106,10 @@ def read_current(
 
 
 def replace_table(
-    df: DataFrame, root: str, partition_by: Sequence[str] = (), fmt: str = "parquet"
+    df: DataFrame, root: str, partition_by: Sequence[str] = (), fmt: str = "parquet", gathered: bool = False
 ) -> DataFrame:
     """Write ``df`` as the new current version of ``root`` and return the table read back."""
-    write_version(df, root, partition_by, fmt)
+    write_version(df, root, partition_by, fmt, gathered)
     return read_current(df.sparkSession, root, like=df, partition_by=partition_by, fmt=fmt)
 
 
@@ -146,18 +150,18 @@ def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     return bool(_committed_attempts(spark, _batch_dir(root, batch_id)))
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
+def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = (), gathered: bool = False) -> bool:
     """Append ``df`` as micro-batch ``batch_id`` unless that batch is already committed.
 
     Partition columns give the folder layout; their exact values are also
-    kept in the data files, which is what :func:`read_batches` reads.
+    kept in the data files, which is what :func:`read_batches` reads. ``gathered`` is as in :func:`write_version`.
     """
     spark = df.sparkSession
     if batch_committed(spark, root, batch_id):
         return False
     path = f"{_batch_dir(root, batch_id)}/attempt-{uuid.uuid4().hex}"
     # Rows of a partition meet in as few files as their size asks for; large partitions are split.
-    out = df.hint("rebalance", *partition_by) if partition_by else df
+    out = df.hint("rebalance", *partition_by) if partition_by and not gathered else df
     for col in partition_by:
         out = out.withColumn(_EXACT + col, F.col(col))
     writer = out.write.mode("errorifexists").format("parquet")

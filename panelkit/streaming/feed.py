@@ -42,7 +42,10 @@ from panelkit.plans.flights import (
     FEED_SCHEMA,
     PUBLICATION,
     current_rows_frame,
+    distinct_by_month,
     rejects_frame,
+    row_digest,
+    valid_rows_frame,
     versions_frame,
     with_day,
 )
@@ -71,17 +74,12 @@ def _run(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def row_key(columns: list[str]) -> F.Column:
-    """A 256-bit digest of the whole source row, NULLs included."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
-
-
 # ---------------------------------------------------------------- clean table
 
 
 CLEAN_STORED_SCHEMA = T.StructType(
     [f for f in FEED_SCHEMA.fields if f.name in CLEAN_COLUMNS and f.name != "flt_date"]
-    + [T.StructField("flt_date", T.DateType()), T.StructField(ROW_KEY, T.StringType()), T.StructField("month", T.DateType())]
+    + [T.StructField("flt_date", T.DateType()), T.StructField(ROW_KEY, T.BinaryType()), T.StructField("month", T.DateType())]
 )
 REJECT_SCHEMA = T.StructType(
     [
@@ -99,27 +97,18 @@ def _ingest_batch(clean_root: str, reject_root: str) -> Callable[[DataFrame, int
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch_once(rejects_frame(batch), reject_root, batch_id)
-        valid = with_day(batch).where(F.col("_day").isNotNull())
-        keyed = valid.withColumn(ROW_KEY, row_key(FEED_COLUMNS)).dropDuplicates([ROW_KEY])
-        rows = keyed.select(
-            *[F.col("_day").alias("flt_date") if c == "flt_date" else F.col(c) for c in CLEAN_COLUMNS],
-            ROW_KEY,
-            month_start(F.col("_day")).alias("month"),
+        keyed = valid_rows_frame(batch.withColumn(ROW_KEY, row_digest(FEED_COLUMNS)), ROW_KEY)
+        if last_committed_batch(spark, clean_root) in (None, batch_id):  # nothing to compare with
+            write_batch_once(distinct_by_month(keyed), clean_root, batch_id, partition_by=["month"], gathered=True)
+            return
+        rows = keyed.withColumn("month", month_start(F.col("flt_date")))
+        months = [str(r["month"]) for r in rows.select("month").distinct().collect()]
+        stored = read_batches(
+            spark, clean_root, CLEAN_STORED_SCHEMA, exclude=batch_id, partition_by=["month"], only={"month": months}
         )
-        # The batch's rows feed both the month list and the anti-join; keep
-        # them (one micro-batch, bounded by the trigger) instead of parsing,
-        # hashing and deduplicating the files twice. A lost block is rebuilt
-        # from the batch's source files.
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            months = [str(r["month"]) for r in rows.select("month").distinct().collect()]
-            stored = read_batches(
-                spark, clean_root, CLEAN_STORED_SCHEMA, exclude=batch_id, partition_by=["month"], only={"month": months}
-            )
-            fresh = rows.join(stored.select("month", ROW_KEY), ["month", ROW_KEY], "left_anti")
-            write_batch_once(fresh, clean_root, batch_id, partition_by=["month"])
-        finally:
-            rows.unpersist()
+        distinct = rows.repartition("month", ROW_KEY).distinct()
+        fresh = distinct.join(stored.select("month", ROW_KEY), ["month", ROW_KEY], "left_anti")
+        write_batch_once(fresh, clean_root, batch_id, partition_by=["month"])
 
     return handle
 

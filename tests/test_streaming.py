@@ -205,3 +205,12 @@ def test_streams_read_a_feed_of_many_files(spark, data_root, scratch):
         one, many = job(spark, base), job(spark, scratch)
         assert one.count() == many.count() > 0
         assert one.exceptAll(many).isEmpty()
+
+
+def test_publications_a_microsecond_apart_are_no_repeats(spark, scratch):
+    rows = [_row("AAAA", "2019-01-01", 10, T0 + dt.timedelta(microseconds=k)) for k in (0, 1, 1)]
+    for name, order in (("one", [rows]), ("two", [rows[:1], rows])):
+        for k, delivery in enumerate(order):
+            spark.createDataFrame(delivery, FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/{name}/{k}")
+            found = feed.ingest_stream(spark, f"{scratch}/{name}/*", f"{scratch}/{name}-work")
+        assert sorted(r["reported_at"].microsecond for r in found.collect()) == [0, 1]
