@@ -32,8 +32,12 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+#: A file with line breaks inside quotes is read by one task, so none gets more rows than this.
+ROWS_PER_FILE = 500_000
+
 WRITE_OPTIONS = {
     "header": "true",
+    "maxRecordsPerFile": str(ROWS_PER_FILE),
     "nullValue": "NA",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",

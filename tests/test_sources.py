@@ -112,3 +112,12 @@ def test_versioned_sink_replaces_and_keeps_exact_partition_values(spark, scratch
     assert sorted(r["v"] for r in second.collect()) == [0, 1]
     again = read_current(spark, root, like=df, partition_by=["name"])
     assert sorted(r["name"] for r in again.collect()) == ["A/B, C", "Zürich (Nord)"]
+
+
+def test_long_tables_are_written_as_several_csv_files(spark, scratch):
+    """One task reads a whole file, so a file must not grow with the table."""
+    from panelkit.sources.csv import read_csv, write_csv
+
+    write_csv(spark.range(0, 1_200_000, 1, 1), f"{scratch}/long")
+    found = read_csv(spark, f"{scratch}/long")
+    assert len(found.inputFiles()) == 3 and found.distinct().count() == 1_200_000
