@@ -67,7 +67,8 @@ def read_layouts(spark: SparkSession, path: str, headers: DataFrame) -> DataFram
     schema = T.StructType([T.StructField(f"c{k}", T.StringType()) for k in range(width)])
     cells = spark.read.options(**DELIVERY_OPTIONS | ALL_FILES | {"mode": "PERMISSIVE"}).schema(schema).csv(path)
     rows = cells.select(F.col("_metadata.file_path").alias("file"), F.array(*cells.columns).alias("cells"))
-    return rows.join(headers.select("file", "header"), "file").select("header", "cells")
+    # One short row per file: the cells stay where they are read.
+    return rows.join(F.broadcast(headers.select("file", "header")), "file").select("header", "cells")
 
 
 def load_deliveries(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import types as T
 
-from panelkit.sources.deliveries import load_deliveries, load_wide
+from panelkit.sources.deliveries import load_deliveries, load_wide, write_delivery
 
 SCHEMA = T.StructType([T.StructField("code", T.StringType()), T.StructField("n", T.LongType()), T.StructField("note", T.StringType())])
 
@@ -38,3 +38,11 @@ def test_files_of_different_widths_become_one_long_table(spark, scratch):
     assert {tuple(r) for r in rows} == {("a", "2001", "1.5"), ("a", "2003", "2"), ("b,c", "2003", ""), ("a", "2001", "4"), ("a", "2002", "5")}
     with pytest.raises(ValueError, match="missing: name"):
         load_wide(spark, path, ["name"], "year", "value")
+
+
+def test_cells_are_not_shuffled_to_find_their_header(spark, scratch, capsys):
+    write_delivery(spark.range(5), f"{scratch}/one")
+    rows, _ = load_deliveries(spark, scratch, spark.range(1).schema)
+    rows.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(r["id"] for r in rows.collect()) == list(range(5))
