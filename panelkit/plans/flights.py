@@ -440,7 +440,7 @@ def flight_ingest(spark: SparkSession, base_dir: str, table_root: str | None = N
     feed = read_feed(spark, base_dir)
     replace_table(rejects_frame(feed), f"{root}/flight_rejects")
     clean = clean_frame(feed).withColumn("month", month_start(F.col("flt_date")))
-    stored = replace_table(clean, f"{root}/flight_clean", partition_by=["month"])
+    stored = replace_table(clean, f"{root}/flight_clean", partition_by=["month"], gathered=True)
     return stored.drop("month")
 
 
