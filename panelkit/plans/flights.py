@@ -225,8 +225,13 @@ def name_history_frame(clean: DataFrame) -> DataFrame:
 
 
 def feed_quality_frame(feed: DataFrame, late_days: int = 30) -> DataFrame:
-    """Rows, repeats, invalid days, late rows and corrections per publication month."""
-    groups = with_day(feed).groupBy(*FEED_COLUMNS, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    """Rows, repeats, invalid days, late rows and corrections per publication month.
+
+    Rows are shuffled once, by airport and day, with a digest in place of all other columns.
+    """
+    keys = ["apt_icao", "_day", "reported_at", "_row"]
+    rows = with_day(feed).withColumn("_row", row_digest(FEED_COLUMNS)).select(*keys)
+    groups = rows.repartition("apt_icao", "_day").groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     valid = F.col("_day").isNotNull()
     earliest = F.min(F.when(valid, F.col("reported_at"))).over(Window.partitionBy("apt_icao", "_day"))
     flagged = groups.withColumn(

@@ -10,3 +10,8 @@ def test_distinct_rows_of_a_month_are_written_without_another_shuffle(spark, scr
     path = write_version(clean.withColumn("month", flights.month_start(clean["flt_date"])), f"{scratch}/clean", ["month"], gathered=True)
     stored = spark.read.parquet(path)
     assert stored.count() == 56 and len(stored.inputFiles()) == 2
+
+
+def test_delivery_quality_shuffles_rows_once(spark, capsys):
+    flights.feed_quality_frame(spark.createDataFrame([], flights.FEED_SCHEMA)).explain()
+    assert capsys.readouterr().out.count("hashpartitioning") == 2  # the rows, and their sums per month
