@@ -16,25 +16,22 @@ nor double rows.
   batches after it with the same associative ``max`` as the batch job, so replays and arrival order cannot
   change the result.
 * :func:`closing_totals_stream` -- rollups that close a period a fixed time
-  after it ends (months 45 days after, days 7 days after). A stateful
-  operator keyed by airport keeps the best row of each still-open day (at
-  most the days of the lateness window) until the watermark on the
-  publication time passes the day's close, then emits it once; each closed
+  after it ends (months 45 days after, days 7 days after). Each batch stores
+  the current row of each still-open day (at most the days of the lateness window)
+  for the next one, until a publication after the day's close has been seen; each closed
   period is aggregated and appended once.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from panelkit.functions.dates import month_start
-from panelkit.streaming import state_fns
 from panelkit.plans.flights import (
     AIRPORT_DAY,
     CLEAN_COLUMNS,
@@ -53,9 +50,6 @@ from panelkit.sources.sinks import last_committed_batch, read_batches, write_bat
 
 ROW_KEY = "_row_key"
 
-# Executors import the state function from the pickled function itself.
-cloudpickle.register_pickle_by_value(state_fns)
-
 
 def read_feed_stream(
     spark: SparkSession, source_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None
@@ -203,46 +197,57 @@ def read_current_rows(spark: SparkSession, work_dir: str, keys: Sequence[str] =
 
 # ---------------------------------------------------------------- closing rollups
 
-_DAY_ROW = T.StructType(
+_OPEN_DAY = T.StructType(
     [
         T.StructField("apt_icao", T.StringType()),
         T.StructField("flt_date", T.DateType()),
         T.StructField("state_name", T.StringType()),
         T.StructField("flt_tot_1", T.LongType()),
-        T.StructField("closed", T.BooleanType()),
-    ]
-)
-_OPEN_ROW = T.StructType([*_DAY_ROW.fields, T.StructField("batch", T.LongType())])
-_OPEN_DAYS_STATE = T.StructType(
-    [
-        T.StructField("day", T.ArrayType(T.LongType())),
-        T.StructField("reported", T.ArrayType(T.LongType())),
-        T.StructField("flt_tot_1", T.ArrayType(T.LongType())),
-        T.StructField("flt_dep_1", T.ArrayType(T.LongType())),
-        T.StructField("flt_arr_1", T.ArrayType(T.LongType())),
-        T.StructField("state_name", T.ArrayType(T.StringType())),
-        T.StructField("close_ms", T.ArrayType(T.LongType())),
+        T.StructField("flt_dep_1", T.LongType()),
+        T.StructField("flt_arr_1", T.LongType()),
+        T.StructField("reported_at", T.TimestampNTZType()),
     ]
 )
+_SEEN = T.StructType([_OPEN_DAY["reported_at"]])
 
 
-def _closing_batch(work_dir: str, rollup: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def _current_days(rows: DataFrame) -> DataFrame:
+    """The current row of each airport and day: latest publication, then larger counts (NULL lowest)."""
+    order = [F.col(c).desc_nulls_last() for c in ("reported_at", "flt_tot_1", "flt_dep_1", "flt_arr_1", "state_name")]
+    ranked = rows.repartition(*AIRPORT_DAY).withColumn("_rank", F.row_number().over(Window.partitionBy(*AIRPORT_DAY).orderBy(*order)))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
+def _closing_batch(
+    work_dir: str, close_after: Callable[[F.Column], F.Column], rollup: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # read twice; the state must only be updated once
-        try:
-            write_batch_once(batch.withColumn("batch", F.lit(batch_id).cast("long")), f"{work_dir}/open", batch_id)
-            write_batch_once(rollup(batch.where("closed")), f"{work_dir}/closed", batch_id)
-        finally:
-            batch.unpersist()
+        spark = batch.sparkSession
+        # A replayed batch starts from what the one before it left, like the first attempt.
+        before = {"exclude": batch_id, "after": batch_id - 2}
+        seen = read_batches(spark, f"{work_dir}/seen", _SEEN, **before)
+        times = [df.agg(F.max("reported_at")).first()[0] for df in (seen, batch)]
+        latest = max((t for t in times if t is not None), default=None)
+        write_batch_once(spark.createDataFrame([(latest,)], _SEEN), f"{work_dir}/seen", batch_id)
+
+        def closed_by(time: dt.datetime | None) -> F.Column:
+            passed = close < F.lit(None if time is None else str(time)).cast("timestamp_ntz").cast("timestamp")
+            return F.coalesce(passed, F.lit(False))
+
+        close = close_after(F.col("flt_date"))
+        valid = valid_rows_frame(batch).select(*_OPEN_DAY.names)
+        counted = valid.where((F.col("reported_at").cast("timestamp") < close) & ~closed_by(times[0]))
+        days = counted.unionByName(read_batches(spark, f"{work_dir}/open", _OPEN_DAY, **before))
+        write_batch_once(rollup(_current_days(days.where(closed_by(latest)))), f"{work_dir}/closed", batch_id)
+        write_batch_once(_current_days(days.where(~closed_by(latest))), f"{work_dir}/open", batch_id)
 
     return handle
 
 
 def open_days(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Days of periods that have not closed yet: what each airport's latest batch with news left open."""
-    days = read_batches(spark, f"{work_dir}/open", _OPEN_ROW)
-    latest = days.groupBy("apt_icao").agg(F.max("batch").alias("batch"))
-    return days.where(~F.col("closed")).join(latest, ["apt_icao", "batch"], "left_semi")
+    """Current rows of the days whose periods the latest batch left open."""
+    latest = last_committed_batch(spark, f"{work_dir}/open")
+    return read_batches(spark, f"{work_dir}/open", _OPEN_DAY, after=None if latest is None else latest - 1)
 
 
 def closing_totals_stream(
@@ -262,31 +267,11 @@ def closing_totals_stream(
 
     ``close_after(flt_date)`` gives the close timestamp of a row's period;
     rows published at or after it are dropped as too late. The stream must
-    arrive in publication order: the watermark on ``reported_at`` decides when
-    a period is closed and emitted.
+    arrive in publication order: a period is closed and emitted once any
+    publication after its close has been seen, late ones included.
     """
     stream = read_feed_stream(spark, source_dir, glob, max_files_per_trigger)
-    # The watermark follows every publication, late ones included, so a
-    # period closes once anything published after its close has been seen.
-    watched = stream.withColumn("_event", F.col("reported_at").cast("timestamp")).withWatermark("_event", "0 seconds")
-    valid = with_day(watched).where(F.col("_day").isNotNull())
-    close = close_after(F.col("_day"))
-    event = F.col("_event")
-    counted = valid.where(event < close).select(
-        "apt_icao",
-        F.datediff(F.col("_day"), F.lit("1970-01-01").cast("date")).cast("long").alias("day"),
-        "state_name",
-        "flt_tot_1",
-        "flt_dep_1",
-        "flt_arr_1",
-        "_event",
-        F.unix_micros(event).alias("reported"),
-        F.unix_millis(close).alias("close_ms"),
-    )
-    closed = counted.groupBy("apt_icao").applyInPandasWithState(
-        state_fns.keep_open_days, _DAY_ROW, _OPEN_DAYS_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    _run(closed.writeStream.foreachBatch(_closing_batch(work_dir, rollup)), f"{work_dir}/checkpoint")
+    _run(stream.writeStream.foreachBatch(_closing_batch(work_dir, close_after, rollup)), f"{work_dir}/checkpoint")
     return read_batches(spark, f"{work_dir}/closed", out_schema).unionByName(rollup(open_days(spark, work_dir)))
 
 

@@ -214,3 +214,16 @@ def test_publications_a_microsecond_apart_are_no_repeats(spark, scratch):
             spark.createDataFrame(delivery, FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/{name}/{k}")
             found = feed.ingest_stream(spark, f"{scratch}/{name}/*", f"{scratch}/{name}-work")
         assert sorted(r["reported_at"].microsecond for r in found.collect()) == [0, 1]
+
+
+def _out_of_order(spark, scratch, close, rollup, schema):
+    """Totals of a day whose second airport is published earlier, but delivered later, than the first."""
+    for k, row in enumerate([_row("AAAA", "2019-01-05", 10, dt.datetime(2019, 1, 8)), _row("BBBB", "2019-01-05", 4, dt.datetime(2019, 1, 6))]):
+        spark.createDataFrame([row], FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/{k}")
+        out = feed.closing_totals_stream(spark, f"{scratch}/feed/*", f"{scratch}/work", close, rollup, schema)
+    return sorted(tuple(r) for r in out.collect())
+
+
+def test_open_days_of_states_take_rows_out_of_order(spark, scratch):
+    found = _out_of_order(spark, scratch, feed.day_close(7), feed.state_daily_rollup, feed.STATE_DAILY_SCHEMA)
+    assert found == [("S1", dt.date(2019, 1, 5), 14, 2)]
