@@ -227,3 +227,8 @@ def _out_of_order(spark, scratch, close, rollup, schema):
 def test_open_days_of_states_take_rows_out_of_order(spark, scratch):
     found = _out_of_order(spark, scratch, feed.day_close(7), feed.state_daily_rollup, feed.STATE_DAILY_SCHEMA)
     assert found == [("S1", dt.date(2019, 1, 5), 14, 2)]
+
+
+def test_open_months_take_rows_out_of_order(spark, scratch):
+    found = _out_of_order(spark, scratch, feed.month_close(45), feed.monthly_rollup, feed.MONTHLY_SCHEMA)
+    assert found == [("AAAA", dt.date(2019, 1, 1), 10, 1), ("BBBB", dt.date(2019, 1, 1), 4, 1)]
