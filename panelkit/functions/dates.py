@@ -13,12 +13,17 @@ def parse_ymd(text: Column) -> Column:
     separated by '-' or '/' (``2019-03-07``, ``2019/3/7``), or eight digits
     (``20190307``). Anything else -- day-first text, blanks, impossible dates
     such as ``2019-02-30`` -- gives NULL. The whole expression stays inside
-    generated code: no Python runs per row.
+    generated code: no Python runs per row. Text that is already written as
+    dates are (``2019-03-07``) is told by a cast there and back, which takes a
+    fraction of the time of the patterns.
     """
+    day = text.try_cast("date")
+    plain = (F.length(text) == 10) & (day.cast("string") == text)
     separated = text.rlike(r"^[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}$")
     compact = text.rlike(r"^[0-9]{8}$")
     return (
-        F.when(separated, F.try_to_date(F.regexp_replace(text, "/", "-"), "yyyy-M-d"))
+        F.when(plain, day)
+        .when(separated, F.try_to_date(F.regexp_replace(text, "/", "-"), "yyyy-M-d"))
         .when(compact, F.try_to_date(text, "yyyyMMdd"))
     )
 

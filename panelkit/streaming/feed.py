@@ -211,10 +211,18 @@ _OPEN_DAY = T.StructType(
 _SEEN = T.StructType([_OPEN_DAY["reported_at"]])
 
 
+def _with_month(days: DataFrame) -> DataFrame:
+    return days.withColumn("month", month_start(F.col("flt_date")))
+
+
 def _current_days(rows: DataFrame) -> DataFrame:
-    """The current row of each airport and day: latest publication, then larger counts (NULL lowest)."""
+    """The current row of each airport and day, with its month: latest publication, then larger counts (NULL lowest).
+
+    An airport's month stays together, so that totals by ``apt_icao`` and ``month`` need no further shuffle.
+    """
     order = [F.col(c).desc_nulls_last() for c in ("reported_at", "flt_tot_1", "flt_dep_1", "flt_arr_1", "state_name")]
-    ranked = rows.repartition(*AIRPORT_DAY).withColumn("_rank", F.row_number().over(Window.partitionBy(*AIRPORT_DAY).orderBy(*order)))
+    gathered = _with_month(rows).repartition("apt_icao", "month")
+    ranked = gathered.withColumn("_rank", F.row_number().over(Window.partitionBy("apt_icao", "month", "flt_date").orderBy(*order)))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -235,11 +243,11 @@ def _closing_batch(
             return F.coalesce(passed, F.lit(False))
 
         close = close_after(F.col("flt_date"))
-        valid = valid_rows_frame(batch).select(*_OPEN_DAY.names)
+        valid = batch.where(F.col("flt_date").isNotNull())
         counted = valid.where((F.col("reported_at").cast("timestamp") < close) & ~closed_by(times[0]))
         days = counted.unionByName(read_batches(spark, f"{work_dir}/open", _OPEN_DAY, **before))
         write_batch_once(rollup(_current_days(days.where(closed_by(latest)))), f"{work_dir}/closed", batch_id)
-        write_batch_once(_current_days(days.where(~closed_by(latest))), f"{work_dir}/open", batch_id)
+        write_batch_once(_current_days(days.where(~closed_by(latest))).drop("month"), f"{work_dir}/open", batch_id)
 
     return handle
 
@@ -265,14 +273,18 @@ def closing_totals_stream(
 
     The result also has the periods still open, as they stand; those are worked out when it is read.
 
+    ``rollup`` gets the current rows with their ``month``.
     ``close_after(flt_date)`` gives the close timestamp of a row's period;
     rows published at or after it are dropped as too late. The stream must
     arrive in publication order: a period is closed and emitted once any
     publication after its close has been seen, late ones included.
     """
     stream = read_feed_stream(spark, source_dir, glob, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(_closing_batch(work_dir, close_after, rollup)), f"{work_dir}/checkpoint")
-    return read_batches(spark, f"{work_dir}/closed", out_schema).unionByName(rollup(open_days(spark, work_dir)))
+    # A batch reads whatever the stream selects, each time that it is used: so only the needed columns, days parsed.
+    # Rows without a valid day stay, since their publications count as seen.
+    dated = with_day(stream).withColumn("flt_date", F.col("_day")).select(*_OPEN_DAY.names)
+    _run(dated.writeStream.foreachBatch(_closing_batch(work_dir, close_after, rollup)), f"{work_dir}/checkpoint")
+    return read_batches(spark, f"{work_dir}/closed", out_schema).unionByName(rollup(_with_month(open_days(spark, work_dir))))
 
 
 def month_close(days_after: int = 45) -> Callable[[F.Column], F.Column]:
@@ -305,7 +317,7 @@ STATE_DAILY_SCHEMA = T.StructType(
 
 def monthly_rollup(closed: DataFrame) -> DataFrame:
     """Flights and reporting days per airport code and closed month."""
-    return closed.groupBy("apt_icao", month_start(F.col("flt_date")).alias("month")).agg(
+    return closed.groupBy("apt_icao", "month").agg(
         F.sum("flt_tot_1").alias("flights"), F.count(F.lit(1)).alias("days")
     )
 

@@ -72,6 +72,12 @@ def test_parse_ymd_forms(spark):
     assert _col(df.select(parse_ymd(F.col("v")).alias("d")), "d") == [day, day, day, None, None, None, None, day, None]
 
 
+def test_parse_ymd_takes_no_other_text_that_casts_to_a_date(spark):
+    texts = ["2016", "2016-01", "2016-01-05T", "2016-01-05 ", "2016-01-5 ", "2016-1-05\n", "+10000-01-01", "-999-01-01", "0999-01-01"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    assert _col(df.select(parse_ymd(F.col("v")).alias("d")), "d") == [None] * 8 + [dt.date(999, 1, 1)]
+
+
 def test_truncated_thousands(spark):
     df = spark.createDataFrame([("7.9",), ("12",), ("-",), ("1,234.5",), ("0.4",)], "v string")
     assert _col(df.select(truncated_thousands(F.col("v")).alias("n")), "n") == [7000, 12000, None, None, 0]

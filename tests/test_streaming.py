@@ -151,6 +151,16 @@ def test_monthly_stream_closes_months_and_drops_late_rows(spark, scratch):
     assert sorted(tuple(r) for r in again.collect()) == [*got[:3], ("CCCC", dt.date(2019, 6, 1), 6, 2)]
 
 
+def test_publications_without_a_valid_day_close_months_too(spark, scratch):
+    rows = [_row("AAAA", "2019-01-05", 10, dt.datetime(2019, 1, 6)), _row("AAAA", None, 1, dt.datetime(2019, 4, 1))]
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/0")
+    feed.closing_totals_stream(
+        spark, f"{scratch}/feed/*", f"{scratch}/work", feed.month_close(45), feed.monthly_rollup, feed.MONTHLY_SCHEMA
+    )
+    closed = read_batches(spark, f"{scratch}/work/closed", feed.MONTHLY_SCHEMA)
+    assert _as_set(closed) == [("AAAA", dt.date(2019, 1, 1), 10, 1)]
+
+
 def test_report_stream_appends_each_file_once(spark, scratch):
     # made-up report cells for two yearly files
     def cells(year, value):
