@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import types as T
 
-from panelkit.sources.deliveries import load_deliveries, load_wide, write_delivery
+from panelkit.sources.deliveries import load_deliveries, load_wide, read_headers, write_delivery
 
 SCHEMA = T.StructType([T.StructField("code", T.StringType()), T.StructField("n", T.LongType()), T.StructField("note", T.StringType())])
 
@@ -46,3 +46,20 @@ def test_cells_are_not_shuffled_to_find_their_header(spark, scratch, capsys):
     rows.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert sorted(r["id"] for r in rows.collect()) == list(range(5))
+
+
+def test_headers_are_found_without_reading_the_rows(spark, scratch, capsys):
+    path = write(scratch, {"a b/1%20é[x].csv": '\ufeffid,"a ""b"""\r\n1,2\r\n', "empty.csv": "", "blank.csv": "\n1\n", "notes.txt": "id\n"})
+    headers = read_headers(spark, path)
+    headers.explain()
+    assert "FileScan" not in capsys.readouterr().out
+    assert sorted(r["header"] for r in headers.collect()) == [[""], ["id", 'a "b"']]
+
+
+def test_files_of_refused_deliveries_are_not_opened(spark, scratch):
+    """The refused file is no longer there when the rows are read."""
+    path = write(scratch, {"good 1.csv": "note,N,code\n,5,AA\n", "faulty 1.csv": "code\nBB\n"})
+    rows, refused = load_deliveries(spark, path, SCHEMA)
+    (Path(path) / "faulty 1.csv").unlink()
+    assert [tuple(r) for r in rows.collect()] == [("AA", 5, None)]
+    assert [r["reason"] for r in refused.collect()] == ["columns missing: n, note"]
